@@ -39,7 +39,7 @@ def scoped_agg(
     grouped = df.groupingSets(sets, store_col, *keys).agg(
         *aggs,
         gid_store.alias("_all"),
-        *([F.greatest(*key_total).alias("_key_total")] if (extra_sets and keys) else []),
+        *([(key_total[0] if len(key_total) == 1 else F.greatest(*key_total)).alias("_key_total")] if (extra_sets and keys) else []),
     )
     out = grouped.filter((F.col("_all") == 1) | F.col(store_col).isNotNull()).select(
         F.when(F.col("_all") == 1, F.lit("all")).otherwise(F.lit("store")).alias("scope"),

@@ -105,9 +105,9 @@ def equal_width_histogram(
     maximum; when min = max the range is widened by 0.5 each way. ``n_bins``
     is a number or a function of (min, max) giving one per scope.
     """
-    values = df.filter(F.col(value_col).isNotNull())
+    values = df
     stats = scoped_agg(values, list(group_cols), [F.min(value_col).alias("min_v"), F.max(value_col).alias("max_v")])
-    edges = _histogram_edges(stats, n_bins)
+    edges = _histogram_edges(stats.filter(F.col("min_v").isNotNull()), n_bins)
     keys = ["scope", "store_id", *group_cols]
     cond = [F.col(f"v.{k}").eqNullSafe(F.col(f"e.{k}")) for k in keys]
     # One row per scope on the right: Spark's adaptive planner broadcasts it
@@ -119,7 +119,7 @@ def equal_width_histogram(
     bin_no = F.least(F.greatest(raw, F.lit(0)), n - 1).cast("int")
     counts = tagged.groupBy(*[F.col(f"v.{k}").alias(k) for k in keys], bin_no.alias("bin")).agg(
         F.count(F.lit(1)).alias(count_name)
-    )
+    ).filter(F.col("bin").isNotNull())
     all_bins = edges.select(*keys, "h_lo", "h_hi", "h_n", F.explode(F.sequence(F.lit(0), F.col("h_n") - 1)).alias("bin"))
     width = (F.col("h_hi") - F.col("h_lo")) / F.col("h_n")
     out = all_bins.join(counts, [*[all_bins[k].eqNullSafe(counts[k]) for k in keys], all_bins["bin"] == counts["bin"]], "left")
@@ -159,20 +159,23 @@ def bracket_counts(
 
     Scopes appear when they hold at least one non-null value.
     """
-    values = df.filter(F.col(value_col).isNotNull()).withColumn("bracket_no", bracket_number(F.col(value_col), edges))
-    counts = scoped_agg(values, ["bracket_no"], [F.count(F.lit(1)).alias(count_name)])
-    scopes = counts.select("scope", "store_id").distinct()
+    values = df.withColumn("bracket_no", bracket_number(F.col(value_col), edges))
+    counts = scoped_agg(values, ["bracket_no"], [F.count(F.lit(1)).alias(count_name), F.count(value_col).alias("_known")])
+    scopes = counts.groupBy("scope", "store_id").agg(F.sum("_known").alias("_known")).filter(F.col("_known") > 0)
     brackets = F.array(*[F.struct(F.lit(i + 1).alias("bracket_no"), F.lit(lbl).alias("bracket")) for i, lbl in enumerate(labels)])
-    grid = scopes.select("scope", "store_id", F.inline(brackets))
-    hits = counts.filter(F.col("bracket_no").isNotNull())
-    out = grid.join(
-        hits,
-        (grid["scope"] == hits["scope"]) & grid["store_id"].eqNullSafe(hits["store_id"]) & (grid["bracket_no"] == hits["bracket_no"]),
-        "left",
+    grid = scopes.select("scope", "store_id", F.inline(brackets)).alias("g")
+    hits = counts.filter(F.col("bracket_no").isNotNull()).alias("h")
+    cond = (
+        (F.col("g.scope") == F.col("h.scope"))
+        & F.col("g.store_id").eqNullSafe(F.col("h.store_id"))
+        & (F.col("g.bracket_no") == F.col("h.bracket_no"))
     )
-    return out.select(
-        grid["scope"], grid["store_id"], grid["bracket_no"].cast("int").alias("bracket_no"), grid["bracket"],
-        F.coalesce(hits[count_name], F.lit(0)).cast("bigint").alias(count_name),
+    return grid.join(hits, cond, "left").select(
+        F.col("g.scope").alias("scope"),
+        F.col("g.store_id").alias("store_id"),
+        F.col("g.bracket_no").cast("int").alias("bracket_no"),
+        F.col("g.bracket").alias("bracket"),
+        F.coalesce(F.col(f"h.{count_name}"), F.lit(0)).cast("bigint").alias(count_name),
     )
 
 
@@ -191,8 +194,9 @@ def exact_quantiles(
     Returns ``scope, store_id, *group_cols, n, <names>``.
     """
     keys = ["scope", "store_id", *group_cols]
-    values = df.filter(F.col(value_col).isNotNull())
-    counts = scoped_agg(values, [*group_cols, value_col], [F.count(F.lit(1)).alias("c")])
+    counts = scoped_agg(df, [*group_cols, value_col], [F.count(F.lit(1)).alias("c")]).filter(
+        F.col(value_col).isNotNull()
+    )
     w_all = Window.partitionBy(*keys)
     w_run = w_all.orderBy(value_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = (
@@ -231,13 +235,14 @@ def approx_quantiles(
     accuracy: int = 10000,
 ) -> DataFrame:
     """Quantiles from a mergeable sketch: memory per scope is fixed by ``accuracy``."""
-    values = df.filter(F.col(value_col).isNotNull())
     agg = scoped_agg(
-        values,
+        df,
         [],
-        [F.count(F.lit(1)).alias("n"), F.percentile_approx(value_col, list(probs), accuracy).alias("_q")],
+        [F.count(value_col).alias("n"), F.percentile_approx(value_col, list(probs), accuracy).alias("_q")],
+    )
+    return agg.filter(F.col("n") > 0).select(
+        "scope", "store_id", "n", *[F.col("_q")[i].alias(nm) for i, nm in enumerate(names)]
     )
-    return agg.select("scope", "store_id", "n", *[F.col("_q")[i].alias(nm) for i, nm in enumerate(names)])
 
 
 def share(part: str, whole: str) -> Column:

@@ -87,11 +87,13 @@ def read_matches(
     """
     raw = spark.read.format(fmt).load(path)
     store = F.col(store_column) if store_column else F.lit(None).cast("string")
-    return spread(raw).select(
-        F.col(id_column).cast("bigint").alias("record_id"),
-        F.col(email_column).cast("string").alias("email"),
-        F.col(payload_column).cast("string").alias("payload"),
-        store.cast("string").alias("external_store_id"),
+    return spread(
+        raw.select(
+            F.col(id_column).cast("bigint").alias("record_id"),
+            F.col(email_column).cast("string").alias("email"),
+            F.col(payload_column).cast("string").alias("payload"),
+            store.cast("string").alias("external_store_id"),
+        )
     )
 
 
