@@ -35,14 +35,15 @@ def build_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Raises when it is unset: lineage cuts and job outputs must land on storage
-    every executor can reach, never on a machine-local temporary folder.
+    When the session names none, a ``_checkpoints`` folder under the session's
+    warehouse directory (the cluster's shared table location) is set and used,
+    so lineage cuts and job outputs never land on a machine-local temporary
+    folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        path = ensure_checkpoint_dir(spark, f"{warehouse}/_checkpoints")
     return path.rstrip("/")
 
 
