@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # A decimal number with optional sign, fraction and exponent, surrounded by any
 # white space. Spark's own string-to-double cast also accepts "NaN", "Infinity"
 # and suffixes such as "7d"; the pattern keeps those out.
-DECIMAL_TEXT = r"^(?U)\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\s*$"
+DECIMAL_TEXT = r"^(?U)[\s\x1c-\x1f]*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[\s\x1c-\x1f]*$"
 
 
 def numeric_text_to_double(text: Column) -> Column:

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing Unicode white space (Spark's trim removes only spaces).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# White space as Python's str.strip knows it: Unicode white space plus the
+# information separators \x1c-\x1f (Spark's trim removes only spaces).
+WHITE_SPACE = r"[\s\x1c-\x1f]"
+_EDGE_SPACE = rf"(?U)^{WHITE_SPACE}+|{WHITE_SPACE}+$"
 
 
 def strip(text: Column) -> Column:
@@ -16,7 +18,7 @@ def strip(text: Column) -> Column:
 
 def has_text(text: Column) -> Column:
     """True when the value contains a non-white-space character (NULL is false)."""
-    return F.coalesce(text.rlike(r"(?U)\S"), F.lit(False))
+    return F.coalesce(text.rlike(r"(?U)[^\s\x1c-\x1f]"), F.lit(False))
 
 
 def blank_to_null(text: Column) -> Column:

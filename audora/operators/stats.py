@@ -116,21 +116,26 @@ def equal_width_histogram(
     x = F.col(f"v.{value_col}")
     lo, hi, n = F.col("e.h_lo"), F.col("e.h_hi"), F.col("e.h_n")
     raw = F.floor((x - lo) * (n / (hi - lo)))
-    bin_no = F.least(F.greatest(raw, F.lit(0)), n - 1).cast("int")
-    counts = tagged.groupBy(*[F.col(f"v.{k}").alias(k) for k in keys], bin_no.alias("bin")).agg(
-        F.count(F.lit(1)).alias(count_name)
-    ).filter(F.col("bin").isNotNull())
-    all_bins = edges.select(*keys, "h_lo", "h_hi", "h_n", F.explode(F.sequence(F.lit(0), F.col("h_n") - 1)).alias("bin"))
-    width = (F.col("h_hi") - F.col("h_lo")) / F.col("h_n")
-    out = all_bins.join(counts, [*[all_bins[k].eqNullSafe(counts[k]) for k in keys], all_bins["bin"] == counts["bin"]], "left")
-    return out.select(
-        *[all_bins[k] for k in keys],
-        all_bins["bin"],
-        (F.col("h_lo") + all_bins["bin"] * width).alias("bin_lo"),
-        F.when(all_bins["bin"] == F.col("h_n") - 1, F.col("h_hi"))
-        .otherwise(F.col("h_lo") + (all_bins["bin"] + 1) * width)
-        .alias("bin_hi"),
-        F.coalesce(counts[count_name], F.lit(0)).cast("bigint").alias(count_name),
+    # greatest/least skip NULLs, so a missing value must be kept out explicitly.
+    bin_no = F.when(x.isNotNull(), F.least(F.greatest(raw, F.lit(0)), n - 1)).cast("int")
+    counts = (
+        tagged.groupBy(*[F.col(f"v.{k}").alias(k) for k in keys], bin_no.alias("bin"))
+        .agg(F.count(F.lit(1)).alias(count_name))
+        .filter(F.col("bin").isNotNull())
+        .alias("c")
+    )
+    all_bins = edges.select(
+        *keys, "h_lo", "h_hi", "h_n", F.explode(F.sequence(F.lit(0), F.col("h_n") - 1)).alias("bin")
+    ).alias("b")
+    on = [F.col(f"b.{k}").eqNullSafe(F.col(f"c.{k}")) for k in keys] + [F.col("b.bin") == F.col("c.bin")]
+    width = (F.col("b.h_hi") - F.col("b.h_lo")) / F.col("b.h_n")
+    b = F.col("b.bin")
+    return all_bins.join(counts, on, "left").select(
+        *[F.col(f"b.{k}").alias(k) for k in keys],
+        b.alias("bin"),
+        (F.col("b.h_lo") + b * width).alias("bin_lo"),
+        F.when(b == F.col("b.h_n") - 1, F.col("b.h_hi")).otherwise(F.col("b.h_lo") + (b + 1) * width).alias("bin_hi"),
+        F.coalesce(F.col(f"c.{count_name}"), F.lit(0)).cast("bigint").alias(count_name),
     )
 
 
