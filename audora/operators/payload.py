@@ -83,7 +83,7 @@ def with_attributes(df: DataFrame, payload_col: str = "payload") -> DataFrame:
 
 # --------------------------------------------------------------------------- flatten
 
-def _expand(n: Column) -> Column:
+def _expand(n: Column, with_jpath: bool) -> Column:
     """Children of one node, or the node itself marked as a leaf.
 
     Objects give ``path.key`` (just ``key`` under an empty prefix), arrays give
@@ -95,16 +95,15 @@ def _expand(n: Column) -> Column:
     def member(e: Column) -> Column:
         key = e["key"]
         path = F.when(n["path"] == "", key).otherwise(F.concat(n["path"], F.lit("."), key))
-        jpath = F.concat(
-            n["jpath"], F.lit("['"), F.replace(F.replace(key, F.lit("\\"), F.lit("\\\\")), F.lit("'"), F.lit("\\'")), F.lit("']")
-        )
+        quoted = F.replace(F.replace(key, F.lit("\\"), F.lit("\\\\")), F.lit("'"), F.lit("\\'"))
+        jpath = F.concat(n["jpath"], F.lit("['"), quoted, F.lit("']")) if with_jpath else n["jpath"]
         return F.struct(path.alias("path"), jpath.alias("jpath"), e["value"].alias("node"), F.lit(False).alias("leaf"))
 
     def item(e: Column, i: Column) -> Column:
         idx = F.concat(F.lit("["), i.cast("string"), F.lit("]"))
         return F.struct(
             F.concat(n["path"], idx).alias("path"),
-            F.concat(n["jpath"], idx).alias("jpath"),
+            (F.concat(n["jpath"], idx) if with_jpath else n["jpath"]).alias("jpath"),
             e.alias("node"),
             F.lit(False).alias("leaf"),
         )
@@ -119,7 +118,9 @@ def _expand(n: Column) -> Column:
     )
 
 
-def with_leaf_nodes(df: DataFrame, root_col: str, prefix: str = "", max_depth: int = 10, out_col: str = "_nodes") -> DataFrame:
+def with_leaf_nodes(
+    df: DataFrame, root_col: str, prefix: str = "", max_depth: int = 10, out_col: str = "_nodes", with_jpath: bool = False
+) -> DataFrame:
     """Add ``out_col``: every leaf under ``root_col`` as ``array<struct<path, jpath, node, leaf>>``.
 
     Each level of the tree is one projection; a row whose nodes are all leaves
@@ -127,25 +128,28 @@ def with_leaf_nodes(df: DataFrame, root_col: str, prefix: str = "", max_depth: i
     once, with ``explode_outer`` and a filter above it: a plain ``explode``
     makes Spark infer a non-empty filter on this column and push it through
     every level, inlining each level into the next. Nodes still unexpanded after ``max_depth`` levels keep ``leaf`` false
-    so callers can flag them instead of losing them.
+    so callers can flag them instead of losing them. ``jpath`` (the variant
+    path of each leaf) is only built when ``with_jpath`` is set.
     """
     root = F.col(root_col)
     start = F.array(F.struct(F.lit(prefix).alias("path"), F.lit("$").alias("jpath"), root.alias("node"), F.lit(False).alias("leaf")))
     out = df.withColumn(out_col, F.when(root.isNotNull(), start))
     for _ in range(max_depth):
         level = F.col(out_col)
-        grown = F.flatten(F.transform(level, lambda n: F.when(n["leaf"], F.array(n)).otherwise(_expand(n))))
+        grown = F.flatten(F.transform(level, lambda n: F.when(n["leaf"], F.array(n)).otherwise(_expand(n, with_jpath))))
         out = out.withColumn(out_col, F.when(F.exists(level, lambda n: ~n["leaf"]), grown).otherwise(level))
     return out
 
 
-def flatten_leaves(df: DataFrame, root_col: str, keep: list[str], prefix: str = "", max_depth: int = 10) -> DataFrame:
+def flatten_leaves(
+    df: DataFrame, root_col: str, keep: list[str], prefix: str = "", max_depth: int = 10, with_jpath: bool = False
+) -> DataFrame:
     """One row per leaf: ``keep`` columns plus ``path``, ``jpath``, ``value`` and ``complete``.
 
     ``complete`` is false for a node deeper than ``max_depth`` (its value is
     then its JSON text); such rows are kept rather than silently dropped.
     """
-    nodes = with_leaf_nodes(df, root_col, prefix, max_depth)
+    nodes = with_leaf_nodes(df, root_col, prefix, max_depth, with_jpath=with_jpath)
     leaves = nodes.select(*keep, F.explode_outer("_nodes").alias("leaf")).filter(F.col("leaf").isNotNull())
     return leaves.select(
         *keep,
@@ -164,10 +168,10 @@ def flatten_vendor_a(matches: DataFrame, max_depth: int = 10) -> DataFrame:
     return flatten_leaves(base, "attrs", ["record_id", "external_store_id"], VENDOR_A_PREFIX, max_depth)
 
 
-def flatten_vendor_b(matches: DataFrame, max_depth: int = 10) -> DataFrame:
+def flatten_vendor_b(matches: DataFrame, max_depth: int = 10, with_jpath: bool = False) -> DataFrame:
     """Vendor B leaves of the whole (decoded) payload object, unprefixed."""
     base = with_parsed(matches.select("record_id", "external_store_id", "payload"), "B")
-    return flatten_leaves(base, "doc", ["record_id", "external_store_id"], "", max_depth)
+    return flatten_leaves(base, "doc", ["record_id", "external_store_id"], "", max_depth, with_jpath)
 
 
 def widen(flat: DataFrame, id_col: str = "record_id", paths: list[str] | None = None) -> DataFrame:

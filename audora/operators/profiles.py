@@ -159,7 +159,7 @@ def resolve_vendor_b(
         chosen[field] = Resolved(hit, J.variant_path(flat_path_keys(hit))) if hit else None
     missing = {f: s for f, s in fallbacks.items() if chosen.get(f) is None}
     if missing:
-        leaves = flatten_vendor_b(matches.select("record_id", "external_store_id", "payload"))
+        leaves = flatten_vendor_b(matches.select("record_id", "external_store_id", "payload"), with_jpath=True)
         best = leaves.agg(
             *[F.min_by(F.struct("path", "jpath"), F.when(F.col("path").contains(s), F.col("path"))).alias(f)
               for f, s in missing.items()]

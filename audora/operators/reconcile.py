@@ -25,6 +25,26 @@ def tagged_rows(a: DataFrame, b: DataFrame, cols: list[str]) -> DataFrame:
     return both.filter(F.col("store_id").isNotNull())
 
 
+def value_counts_by_kind(profiles: DataFrame) -> DataFrame:
+    """Rows per (store, vendor, kind, value) for every compared field, in one aggregation.
+
+    ``profiles`` holds ``vendor, store_id, gender, state, city`` (gender
+    already normalised, state the comparison state). Each row is unpivoted
+    into one (kind, value) row per field, so both vendors' gender, state and
+    city counts come from a single scan and a single shuffle; blank values
+    are dropped after aggregating.
+    """
+    kinds = F.array(*[F.struct(F.lit(k).alias("kind"), F.col(k).alias("value")) for k in ("gender", "state", "city")])
+    long = profiles.select("vendor", "store_id", F.inline(kinds))
+    counts = long.groupBy("store_id", "vendor", "kind", "value").agg(F.count(F.lit(1)).alias("n"))
+    return counts.filter(T.has_text(F.col("value")))
+
+
+def _top(counts: DataFrame, kinds: list[str], k: int) -> DataFrame:
+    kept = counts.filter(F.col("kind").isin(*kinds))
+    return top_k(kept, ["store_id", "vendor", "kind"], [F.col("n").desc(), F.col("value").asc()], k)
+
+
 def record_counts(rows: DataFrame) -> DataFrame:
     """Rows per vendor per store and their absolute difference."""
     agg = rows.groupBy("store_id").agg(
@@ -63,14 +83,6 @@ def overlap_summary(membership: DataFrame) -> DataFrame:
     )
 
 
-def _vendor_top(rows: DataFrame, value_col: str, k: int, extra: list[str] | None = None) -> DataFrame:
-    """Per store and vendor, the k most common non-blank values (ties by value)."""
-    extra = extra or []
-    counts = rows.groupBy("store_id", "vendor", *extra, value_col).agg(F.count(F.lit(1)).alias("n"))
-    counts = counts.filter(T.has_text(F.col(value_col)))
-    return top_k(counts, ["store_id", "vendor", *extra], [F.col("n").desc(), F.col(value_col).asc()], k)
-
-
 def _align(top: DataFrame, value_col: str, extra: list[str] | None = None) -> DataFrame:
     extra = extra or []
     return top.groupBy("store_id", *extra, value_col).agg(
@@ -79,13 +91,13 @@ def _align(top: DataFrame, value_col: str, extra: list[str] | None = None) -> Da
     )
 
 
-def gender_comparison(rows: DataFrame, counts: DataFrame, k: int = 15) -> DataFrame:
+def gender_comparison(values: DataFrame, counts: DataFrame, k: int = 15) -> DataFrame:
     """Top-k normalised genders per vendor and store, aligned, as shares of all rows.
 
-    ``rows`` holds ``vendor, store_id, gender`` (normalised); ``counts`` the
+    ``values`` is the result of :func:`value_counts_by_kind`; ``counts`` the
     per-store row counts of :func:`record_counts`.
     """
-    aligned = _align(_vendor_top(rows, "gender", k), "gender")
+    aligned = _align(_top(values, ["gender"], k).withColumnRenamed("value", "gender"), "gender")
     joined = aligned.join(counts.select("store_id", "a_rows", "b_rows"), "store_id")
     a_pct = pct(F.col("a_n"), F.col("a_rows"))
     b_pct = pct(F.col("b_n"), F.col("b_rows"))
@@ -95,21 +107,21 @@ def gender_comparison(rows: DataFrame, counts: DataFrame, k: int = 15) -> DataFr
     )
 
 
-def place_comparison(rows: DataFrame, k: int = 10) -> DataFrame:
+def place_comparison(values: DataFrame, k: int = 10) -> DataFrame:
     """Top-k states and cities per vendor and store, aligned; the cut comes before the join.
 
-    ``rows`` holds ``vendor, store_id, kind, value``.
+    ``values`` is the result of :func:`value_counts_by_kind`.
     """
-    aligned = _align(_vendor_top(rows, "value", k, ["kind"]), "value", ["kind"])
+    aligned = _align(_top(values, ["state", "city"], k), "value", ["kind"])
     return aligned.select(
         "store_id", "kind", "value", F.col("a_n").alias("a_count"), F.col("b_n").alias("b_count"),
         (F.col("a_n") != F.col("b_n")).alias("differs"),
     )
 
 
-def top_state_per_vendor(place_rows: DataFrame) -> DataFrame:
+def top_state_per_vendor(values: DataFrame) -> DataFrame:
     """Each vendor's most frequent state per store (ties by value)."""
-    top = _vendor_top(place_rows.filter(F.col("kind") == "state"), "value", 1, ["kind"])
+    top = _top(values, ["state"], 1)
     return top.groupBy("store_id").agg(
         F.max(F.when(F.col("vendor") == "A", F.col("value"))).alias("a_top"),
         F.max(F.when(F.col("vendor") == "B", F.col("value"))).alias("b_top"),

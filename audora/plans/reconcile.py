@@ -59,36 +59,27 @@ def emails_union(spark: SparkSession, base: str) -> DataFrame:
     return _membership(spark, base).filter(F.col("email").isNotNull()).select("store_id", "email")
 
 
-def _gender(spark: SparkSession, base: str, a: DataFrame, b: DataFrame, counts: DataFrame) -> DataFrame:
-    rows = R.tagged_rows(a, b, ["store_id", "gender"]).withColumn("gender", T.normalize_gender(F.col("gender")))
-    return R.gender_comparison(rows, counts)
+def _compared_values(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Both vendors' gender (normalised), comparison state and city counts per store."""
+    rows = R.tagged_rows(
+        a.select("store_id", "gender", "state", "city"),
+        b.select("store_id", "gender", F.col("state_compare").alias("state"), "city"),
+        ["store_id", "gender", "state", "city"],
+    ).withColumn("gender", T.normalize_gender(F.col("gender")))
+    return R.value_counts_by_kind(rows)
 
 
 def compare_gender(spark: SparkSession, base: str) -> DataFrame:
     """Normalised gender counts per store for both vendors, as shares of all rows, flagged at 5 points."""
     a, b = _profiles(spark, base)
     counts = R.record_counts(_match_rows(spark, base))
-    return _gender(spark, base, a, b, counts)
-
-
-def _places(a: DataFrame, b: DataFrame) -> DataFrame:
-    kinds_a = F.array(
-        F.struct(F.lit("state").alias("kind"), F.col("state").alias("value")),
-        F.struct(F.lit("city").alias("kind"), F.col("city").alias("value")),
-    )
-    kinds_b = F.array(
-        F.struct(F.lit("state").alias("kind"), F.col("state_compare").alias("value")),
-        F.struct(F.lit("city").alias("kind"), F.col("city").alias("value")),
-    )
-    pa = a.select("store_id", F.inline(kinds_a))
-    pb = b.select("store_id", F.inline(kinds_b))
-    return R.tagged_rows(pa, pb, ["store_id", "kind", "value"])
+    return R.gender_comparison(_compared_values(a, b), counts)
 
 
 def compare_top_places(spark: SparkSession, base: str) -> DataFrame:
     """Each vendor's top ten states and cities per store, aligned, with unequal counts flagged."""
     a, b = _profiles(spark, base)
-    return R.place_comparison(_places(a, b))
+    return R.place_comparison(_compared_values(a, b))
 
 
 def compare_income(spark: SparkSession, base: str) -> DataFrame:
@@ -108,9 +99,8 @@ def vendor_anomalies(spark: SparkSession, base: str) -> DataFrame:
     rows = _match_rows(spark, base)
     counts = R.record_counts(rows)
     overlap = R.overlap_summary(R.email_membership(rows))
-    gender = _gender(spark, base, a, b, counts)
-    tops = R.top_state_per_vendor(_places(a, b))
-    return R.anomalies(counts, overlap, gender, tops)
+    values = _compared_values(a, b)
+    return R.anomalies(counts, overlap, R.gender_comparison(values, counts), R.top_state_per_vendor(values))
 
 
 def vendor_comparison_report(spark: SparkSession, base: str) -> DataFrame:
@@ -123,14 +113,15 @@ def vendor_comparison_report(spark: SparkSession, base: str) -> DataFrame:
     rows = _match_rows(spark, base)
     counts = R.record_counts(rows)
     overlap = R.overlap_summary(R.email_membership(rows))
-    gender = _gender(spark, base, a, b, counts)
-    places = R.place_comparison(_places(a, b))
+    values = _compared_values(a, b)
+    gender = R.gender_comparison(values, counts)
+    places = R.place_comparison(values)
     income = R.income_comparison(
         a.filter(F.col("store_id").isNotNull()).select("store_id", "income"),
         b.filter(F.col("store_id").isNotNull()).select("store_id", F.col("income").alias("band")),
         counts.select("store_id"),
     )
-    anomalies = R.anomalies(counts, overlap, gender, R.top_state_per_vendor(_places(a, b)))
+    anomalies = R.anomalies(counts, overlap, gender, R.top_state_per_vendor(values))
 
     def line(df, section, item, a_val, b_val, flag):
         return df.select(
