@@ -20,6 +20,10 @@ from audora.operators.scopes import join_scopes, scope_rows, scoped_agg, top_k
 # Paths under interests that are bookkeeping, not interests.
 INTEREST_SKIP = (f"{VENDOR_A_PREFIX}.interests.id", f"{VENDOR_A_PREFIX}.interests.created_at")
 
+def _is_interest_path(path: Column) -> Column:
+    return path.contains("interests.") & ~path.isin(*INTEREST_SKIP)
+
+
 HIGH_SCORE = 7
 MODERATE_SCORE = 4
 
@@ -31,13 +35,13 @@ def interest_scores(matches: DataFrame, max_depth: int = 10) -> DataFrame:
     date) with a value that reads as a number. No range check.
     """
     base = with_attributes(matches.select("record_id", "external_store_id", "payload"))
-    leaves = with_leaf_nodes(base, "attrs", VENDOR_A_PREFIX, max_depth).select(
+    leaves = with_leaf_nodes(base, "attrs", VENDOR_A_PREFIX, max_depth, keep_leaf=_is_interest_path).select(
         "record_id",
         F.col("external_store_id").alias("store_id"),
         F.explode_outer("_nodes").alias("n"),
     ).filter(F.col("n").isNotNull())
     path = F.col("n.path")
-    hits = leaves.filter(path.contains("interests.") & ~path.isin(*INTEREST_SKIP))
+    hits = leaves.filter(_is_interest_path(path))
     scored = hits.select(
         "record_id",
         "store_id",
@@ -158,6 +162,14 @@ NICHE_MARKERS = ("demographics.enthusiasts", "enthusiasts.niches")
 TREND_HITS = ("Likely", "Highly Likely")
 
 
+def _is_signal_path(path: Column) -> Column:
+    markers = (SURVEY_ROOT, TREND_ROOT, LISTED_ROOT, *NICHE_MARKERS)
+    cond = path.contains(markers[0])
+    for m in markers[1:]:
+        cond = cond | path.contains(m)
+    return cond
+
+
 def interest_signals(matches: DataFrame, max_depth: int = 10) -> DataFrame:
     """Vendor B interest signals, one row per leaf and matching rule.
 
@@ -167,7 +179,7 @@ def interest_signals(matches: DataFrame, max_depth: int = 10) -> DataFrame:
     any non-blank leaf under enthusiast niches, labelled by its trimmed text.
     """
     base = with_parsed(matches.select("record_id", "external_store_id", "payload"), "B")
-    leaves = with_leaf_nodes(base, "doc", "", max_depth).select(
+    leaves = with_leaf_nodes(base, "doc", "", max_depth, keep_leaf=_is_signal_path).select(
         "record_id",
         F.col("external_store_id").alias("store_id"),
         F.explode_outer("_nodes").alias("n"),

@@ -8,6 +8,8 @@ malformed or non-object payload keeps its row and simply has no attributes.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -119,7 +121,13 @@ def _expand(n: Column, with_jpath: bool) -> Column:
 
 
 def with_leaf_nodes(
-    df: DataFrame, root_col: str, prefix: str = "", max_depth: int = 10, out_col: str = "_nodes", with_jpath: bool = False
+    df: DataFrame,
+    root_col: str,
+    prefix: str = "",
+    max_depth: int = 10,
+    out_col: str = "_nodes",
+    with_jpath: bool = False,
+    keep_leaf: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """Add ``out_col``: every leaf under ``root_col`` as ``array<struct<path, jpath, node, leaf>>``.
 
@@ -130,6 +138,10 @@ def with_leaf_nodes(
     every level, inlining each level into the next. Nodes still unexpanded after ``max_depth`` levels keep ``leaf`` false
     so callers can flag them instead of losing them. ``jpath`` (the variant
     path of each leaf) is only built when ``with_jpath`` is set.
+
+    ``keep_leaf`` (a predicate on the path) drops leaves as soon as they are
+    found: a leaf's path never changes, so a leaf that fails it can never be
+    wanted, and later levels no longer carry it. Containers are always kept.
     """
     root = F.col(root_col)
     start = F.array(F.struct(F.lit(prefix).alias("path"), F.lit("$").alias("jpath"), root.alias("node"), F.lit(False).alias("leaf")))
@@ -137,6 +149,8 @@ def with_leaf_nodes(
     for _ in range(max_depth):
         level = F.col(out_col)
         grown = F.flatten(F.transform(level, lambda n: F.when(n["leaf"], F.array(n)).otherwise(_expand(n, with_jpath))))
+        if keep_leaf is not None:
+            grown = F.filter(grown, lambda n: ~n["leaf"] | keep_leaf(n["path"]))
         out = out.withColumn(out_col, F.when(F.exists(level, lambda n: ~n["leaf"]), grown).otherwise(level))
     return out
 
