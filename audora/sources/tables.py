@@ -150,6 +150,8 @@ def read_roster_csv(spark: SparkSession, path: str) -> DataFrame:
     raw = (
         spark.read.option("header", "true")
         .option("multiLine", "false")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .schema(ROSTER_TEXT_SCHEMA)
         .csv(path)
         .select(
@@ -164,11 +166,10 @@ def read_roster_csv(spark: SparkSession, path: str) -> DataFrame:
     w = F.sum("_rows").over(Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1))
     offsets = splits.withColumn("_offset", F.coalesce(w, F.lit(0)))
     numbered = raw.join(offsets.select("_file", "_block", "_offset", "_first"), ["_file", "_block"])
+    # A CSV field has no NULL: an empty field is empty text, as in the export.
     return numbered.select(
         (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("bigint").alias("row_no"),
-        "customer_email",
-        "external_store_id",
-        "name",
+        *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("customer_email", "external_store_id", "name")],
     )
 
 
