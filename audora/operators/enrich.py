@@ -77,3 +77,21 @@ def lookup_status(pending: DataFrame, lookups: DataFrame) -> DataFrame:
         F.col("last_status").cast("int").alias("last_status"),
         F.when(F.col("_ok"), "stored").when(n > 0, "failed").otherwise("no_answer").alias("status"),
     )
+
+
+def retry_queue(pending: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Pending emails whose every lookup failed: attempts, last status and last attempt time.
+
+    These are the emails the next enrichment run will look up again.
+    """
+    attempts = lookups.groupBy("email").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.max_by("http_status", F.struct("answered_at", "http_status")).alias("last_status"),
+        F.max("answered_at").alias("last_attempt_at"),
+        F.bool_or(F.col("http_status") == HTTP_OK).alias("_ok"),
+    )
+    failed = pending.join(attempts.filter(~F.col("_ok")), "email")
+    return failed.select(
+        "email", F.col("row_no").alias("first_row_no"), "attempts",
+        F.col("last_status").cast("int").alias("last_status"), "last_attempt_at",
+    )

@@ -142,3 +142,18 @@ def samples(profiles: DataFrame, sizes: dict[str, int] | None = None) -> DataFra
         "sample", F.row_number().over(w).cast("int").alias("rank"), "email", "external_store_id", "store_name",
         sid.alias("has_store_id"), name.alias("has_store_name"),
     )
+
+
+def duplicates(profiles: DataFrame) -> DataFrame:
+    """Emails stored under more than one profile document once lower-cased and stripped.
+
+    For each: documents, distinct raw spellings and distinct store ids tagged,
+    to audit repeated documents that tagging updates together.
+    """
+    keyed = profiles.select(T.email_for_tagging(F.col("email")).alias("email_key"), "email", "external_store_id")
+    agg = keyed.filter(F.col("email_key").isNotNull()).groupBy("email_key").agg(
+        F.count(F.lit(1)).alias("documents"),
+        F.count_distinct("email").alias("spellings"),
+        F.count_distinct("external_store_id").alias("store_ids"),
+    )
+    return agg.filter(F.col("documents") > 1).select(F.col("email_key").alias("email"), "documents", "spellings", "store_ids")

@@ -42,6 +42,17 @@ def enrich_lookup_status(spark: SparkSession, base: str) -> DataFrame:
     return E.lookup_status(pending, inputs.lookups(spark, base))
 
 
+def lookup_retry_queue(spark: SparkSession, base: str) -> DataFrame:
+    """Pending roster emails whose every vendor lookup failed, for the next run to retry."""
+    pending = E.pending_emails(inputs.roster(spark, base), inputs.profiles(spark, base))
+    return E.retry_queue(pending, inputs.lookups(spark, base))
+
+
+def duplicate_profiles(spark: SparkSession, base: str) -> DataFrame:
+    """Emails with more than one profile document after lower-casing and stripping."""
+    return G.duplicates(inputs.profiles(spark, base))
+
+
 def run_enrichment(
     spark: SparkSession,
     roster_path: str,
