@@ -40,6 +40,42 @@ def value_counts_by_kind(profiles: DataFrame) -> DataFrame:
     return counts.filter(T.has_text(F.col("value")))
 
 
+COMPARED_KINDS = ("gender", "state", "city")
+
+
+def comparison_counts(profiles: DataFrame) -> DataFrame:
+    """Everything the store comparison counts, from one pass over both vendors' rows.
+
+    ``profiles`` holds ``vendor, store_id, gender, state, city`` for every
+    match row (gender normalised, state the comparison state). Each row is
+    unpivoted into (kind, value) rows: ``row`` (NULL value) for record counts
+    and one per compared field. A single aggregate per (store, vendor, kind,
+    value) then serves every section; it holds one row per distinct value per
+    store, so it stays small however many rows the tables have.
+    """
+    kinds = F.array(
+        F.struct(F.lit("row").alias("kind"), F.lit(None).cast("string").alias("value")),
+        *[F.struct(F.lit(k).alias("kind"), F.col(k).alias("value")) for k in COMPARED_KINDS],
+    )
+    long = profiles.filter(F.col("store_id").isNotNull()).select("vendor", "store_id", F.inline(kinds))
+    return long.groupBy("store_id", "vendor", "kind", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
+def counts_per_store(cc: DataFrame) -> DataFrame:
+    """Record counts per store (as :func:`record_counts`) from :func:`comparison_counts`."""
+    rows = cc.filter(F.col("kind") == "row")
+    agg = rows.groupBy("store_id").agg(
+        F.coalesce(F.sum(F.when(F.col("vendor") == "A", F.col("n"))), F.lit(0)).cast("bigint").alias("a_rows"),
+        F.coalesce(F.sum(F.when(F.col("vendor") == "B", F.col("n"))), F.lit(0)).cast("bigint").alias("b_rows"),
+    )
+    return agg.withColumn("diff", F.abs(F.col("a_rows") - F.col("b_rows")))
+
+
+def compared_values(cc: DataFrame) -> DataFrame:
+    """Non-blank gender, state and city counts per store and vendor."""
+    return cc.filter(F.col("kind").isin(*COMPARED_KINDS) & T.has_text(F.col("value")))
+
+
 def _top(counts: DataFrame, kinds: list[str], k: int) -> DataFrame:
     kept = counts.filter(F.col("kind").isin(*kinds))
     return top_k(kept, ["store_id", "vendor", "kind"], [F.col("n").desc(), F.col("value").asc()], k)

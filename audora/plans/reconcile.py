@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from audora.functions import text as T
 from audora.operators import profiles as PR
 from audora.operators import reconcile as R
+from audora.session import materialize
 from audora.sources import inputs
 
 # The comparison falls back to any income path when the usual one is absent.
@@ -59,27 +60,28 @@ def emails_union(spark: SparkSession, base: str) -> DataFrame:
     return _membership(spark, base).filter(F.col("email").isNotNull()).select("store_id", "email")
 
 
-def _compared_values(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Both vendors' gender (normalised), comparison state and city counts per store."""
-    rows = R.tagged_rows(
-        a.select("store_id", "gender", "state", "city"),
-        b.select("store_id", "gender", F.col("state_compare").alias("state"), "city"),
-        ["store_id", "gender", "state", "city"],
-    ).withColumn("gender", T.normalize_gender(F.col("gender")))
-    return R.value_counts_by_kind(rows)
+def _comparison(spark: SparkSession, base: str) -> DataFrame:
+    """Both vendors' counts per store, kind and value, from one parse of each table.
+
+    The aggregate is small (one row per distinct value per store) and every
+    comparison section reads it, so it is checkpointed once rather than
+    recomputed, with its payload parsing, by each section.
+    """
+    a, b = _profiles(spark, base)
+    cols = ["store_id", "gender", "state", "city"]
+    rows = R.tagged_rows(a.select(*cols), b.select("store_id", "gender", F.col("state_compare").alias("state"), "city"), cols)
+    return materialize(R.comparison_counts(rows.withColumn("gender", T.normalize_gender(F.col("gender")))))
 
 
 def compare_gender(spark: SparkSession, base: str) -> DataFrame:
     """Normalised gender counts per store for both vendors, as shares of all rows, flagged at 5 points."""
-    a, b = _profiles(spark, base)
-    counts = R.record_counts(_match_rows(spark, base))
-    return R.gender_comparison(_compared_values(a, b), counts)
+    cc = _comparison(spark, base)
+    return R.gender_comparison(R.compared_values(cc), R.counts_per_store(cc))
 
 
 def compare_top_places(spark: SparkSession, base: str) -> DataFrame:
     """Each vendor's top ten states and cities per store, aligned, with unequal counts flagged."""
-    a, b = _profiles(spark, base)
-    return R.place_comparison(_compared_values(a, b))
+    return R.place_comparison(R.compared_values(_comparison(spark, base)))
 
 
 def compare_income(spark: SparkSession, base: str) -> DataFrame:
@@ -95,11 +97,10 @@ def compare_income(spark: SparkSession, base: str) -> DataFrame:
 
 def vendor_anomalies(spark: SparkSession, base: str) -> DataFrame:
     """Disagreements between the vendors per store, graded by five fixed rules."""
-    a, b = _profiles(spark, base)
-    rows = _match_rows(spark, base)
-    counts = R.record_counts(rows)
-    overlap = R.overlap_summary(R.email_membership(rows))
-    values = _compared_values(a, b)
+    cc = _comparison(spark, base)
+    counts = R.counts_per_store(cc)
+    overlap = R.overlap_summary(_membership(spark, base))
+    values = R.compared_values(cc)
     return R.anomalies(counts, overlap, R.gender_comparison(values, counts), R.top_state_per_vendor(values))
 
 
@@ -110,10 +111,10 @@ def vendor_comparison_report(spark: SparkSession, base: str) -> DataFrame:
     records, emails, gender, state, city, income and anomaly.
     """
     a, b = _profiles(spark, base)
-    rows = _match_rows(spark, base)
-    counts = R.record_counts(rows)
-    overlap = R.overlap_summary(R.email_membership(rows))
-    values = _compared_values(a, b)
+    cc = _comparison(spark, base)
+    counts = R.counts_per_store(cc)
+    overlap = R.overlap_summary(_membership(spark, base))
+    values = R.compared_values(cc)
     gender = R.gender_comparison(values, counts)
     places = R.place_comparison(values)
     income = R.income_comparison(
