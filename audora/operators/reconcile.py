@@ -25,21 +25,6 @@ def tagged_rows(a: DataFrame, b: DataFrame, cols: list[str]) -> DataFrame:
     return both.filter(F.col("store_id").isNotNull())
 
 
-def value_counts_by_kind(profiles: DataFrame) -> DataFrame:
-    """Rows per (store, vendor, kind, value) for every compared field, in one aggregation.
-
-    ``profiles`` holds ``vendor, store_id, gender, state, city`` (gender
-    already normalised, state the comparison state). Each row is unpivoted
-    into one (kind, value) row per field, so both vendors' gender, state and
-    city counts come from a single scan and a single shuffle; blank values
-    are dropped after aggregating.
-    """
-    kinds = F.array(*[F.struct(F.lit(k).alias("kind"), F.col(k).alias("value")) for k in ("gender", "state", "city")])
-    long = profiles.select("vendor", "store_id", F.inline(kinds))
-    counts = long.groupBy("store_id", "vendor", "kind", "value").agg(F.count(F.lit(1)).alias("n"))
-    return counts.filter(T.has_text(F.col("value")))
-
-
 COMPARED_KINDS = ("gender", "state", "city")
 
 
@@ -130,7 +115,7 @@ def _align(top: DataFrame, value_col: str, extra: list[str] | None = None) -> Da
 def gender_comparison(values: DataFrame, counts: DataFrame, k: int = 15) -> DataFrame:
     """Top-k normalised genders per vendor and store, aligned, as shares of all rows.
 
-    ``values`` is the result of :func:`value_counts_by_kind`; ``counts`` the
+    ``values`` is the result of :func:`compared_values`; ``counts`` the
     per-store row counts of :func:`record_counts`.
     """
     aligned = _align(_top(values, ["gender"], k).withColumnRenamed("value", "gender"), "gender")
@@ -146,7 +131,7 @@ def gender_comparison(values: DataFrame, counts: DataFrame, k: int = 15) -> Data
 def place_comparison(values: DataFrame, k: int = 10) -> DataFrame:
     """Top-k states and cities per vendor and store, aligned; the cut comes before the join.
 
-    ``values`` is the result of :func:`value_counts_by_kind`.
+    ``values`` is the result of :func:`compared_values`.
     """
     aligned = _align(_top(values, ["state", "city"], k), "value", ["kind"])
     return aligned.select(

@@ -64,12 +64,9 @@ def join_scopes(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFr
     """Join two scoped results on (scope, store_id), NULL-safe for the overall scope."""
     r = right.withColumnRenamed("scope", "_r_scope").withColumnRenamed("store_id", "_r_store")
     cond = (F.col("scope") == F.col("_r_scope")) & F.col("store_id").eqNullSafe(F.col("_r_store"))
-    joined = left.join(r, cond, how)
-    if how in ("right", "full", "full_outer", "outer", "right_outer"):
-        joined = joined.withColumn("scope", F.coalesce("scope", "_r_scope")).withColumn(
-            "store_id", F.when(F.col("_r_scope").isNotNull() & F.col("scope").isNull(), F.col("_r_store")).otherwise(F.col("store_id"))
-        )
-    return joined.drop("_r_scope", "_r_store")
+    if how not in ("inner", "left", "left_outer"):
+        raise ValueError("join_scopes keeps the left side's scopes: use an inner or left join")
+    return left.join(r, cond, how).drop("_r_scope", "_r_store")
 
 
 def top_k(

@@ -12,7 +12,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from audora.functions.numbers import pct_or_null
 from audora.operators.scopes import scoped_agg, top_k
 
 
@@ -248,7 +247,3 @@ def approx_quantiles(
     return agg.filter(F.col("n") > 0).select(
         "scope", "store_id", "n", *[F.col("_q")[i].alias(nm) for i, nm in enumerate(names)]
     )
-
-
-def share(part: str, whole: str) -> Column:
-    return pct_or_null(F.col(part), F.col(whole))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from audora.functions import json as J
 from audora.functions import text as T
 from audora.operators import demographics as D
 from audora.operators import interests as I
@@ -121,11 +122,9 @@ def wealth_brackets(spark: SparkSession, base: str) -> DataFrame:
     """
     m = inputs.matches(spark, base, "A")
     attrs = PL.with_attributes(m.select("payload"))
+    bounds = [J.get(F.col("attrs"), ["family", "estimated_wealth", i]) for i in (0, 1)]
     row = attrs.agg(
-        *[
-            F.max(F.when(PL.J.get(F.col("attrs"), ["family", "estimated_wealth", i]).isNotNull(), 1)).alias(f"w{i}")
-            for i in (0, 1)
-        ]
+        *[F.max(F.when(b.isNotNull() & ~J.is_container(b), 1)).alias(f"w{i}") for i, b in enumerate(bounds)]
     ).first()
     has_wealth = row is not None and bool(row["w0"]) and bool(row["w1"])
     prof = PR.profile_a(m)

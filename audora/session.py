@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in this package expects: UTC timestamps, adaptive query
@@ -59,11 +57,6 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return path.rstrip("/")
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the shared checkpoint root for one run of a job."""
-    return f"{checkpoint_root(spark)}/{name}/{uuid.uuid4().hex}"
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage of an intermediate that several later steps read.
 

@@ -83,9 +83,11 @@ def test_golden_comparison(spark):
     overlap = R.overlap_summary(R.email_membership(rows))
     o = overlap.first()
     assert (o.a_emails, o.b_emails, o.both, o.only_a, o.only_b, o.union_emails) == (177, 380, 175, 2, 205, 382)
-    values = R.value_counts_by_kind(
+    cc = R.comparison_counts(
         rows.select("vendor", "store_id", R.T.normalize_gender(F.col("gender")).alias("gender"), "state", F.lit(None).cast("string").alias("city"))
     )
+    assert sorted(map(tuple, R.counts_per_store(cc).collect())) == sorted(map(tuple, counts.collect()))
+    values = R.compared_values(cc)
     found = R.anomalies(counts, overlap, R.gender_comparison(values, counts), R.top_state_per_vendor(values)).collect()
     got = sorted((r.metric, r.label, r.severity, None if r.gap is None else round(r.gap, 1)) for r in found)
     assert got == [
