@@ -214,7 +214,7 @@ def infer_text_types(df: DataFrame) -> DataFrame:
 
     One aggregate checks each column: integers -> BIGINT, numbers -> DOUBLE
     (empty and NaN-like cells are missing), True/False -> BOOLEAN, otherwise
-    the text stays. Only the one-row verdict reaches the driver.
+    the text stays. Only the one-row result reaches the driver.
     """
     cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
     if not cols:
@@ -231,16 +231,16 @@ def infer_text_types(df: DataFrame) -> DataFrame:
             F.bool_and(F.when(present(c), v.rlike(_NUMBER))).alias(f"n{i}"),
             F.bool_and(F.when(present(c), v.isin("True", "False"))).alias(f"b{i}"),
         ]
-    verdict = df.agg(*checks).first()
+    fits = df.agg(*checks).first()
     out = []
     for i, c in enumerate(cols):
         v = F.col(f"`{c}`")
         cell = F.when(present(c), v)
-        if verdict[f"i{i}"]:
+        if fits[f"i{i}"]:
             out.append(F.regexp_extract(cell, r"^\s*([+-]?[0-9]+)", 1).cast("bigint").alias(c))
-        elif verdict[f"n{i}"]:
+        elif fits[f"n{i}"]:
             out.append(F.trim(cell).cast("double").alias(c))
-        elif verdict[f"b{i}"]:
+        elif fits[f"b{i}"]:
             out.append((cell == "True").alias(c))
         else:
             out.append(v.alias(c))
