@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from audora.functions import text as T
 from audora.functions.numbers import pct
 from audora.operators.scopes import top_k
+from audora.operators.stats import quantiles_from_ranks, ranked_values
 
 RECORD_GAP_HIGH = 0.10
 GENDER_GAP_FLAG = 5.0
@@ -156,21 +157,9 @@ def income_comparison(a_income: DataFrame, b_bands: DataFrame, stores: DataFrame
     ``stores``: one row per store to report.
     """
     counts = a_income.groupBy("store_id", "income").agg(F.count(F.lit(1)).alias("c")).filter(F.col("income").isNotNull())
-    w_all = Window.partitionBy("store_id")
-    w_run = w_all.orderBy("income").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.withColumn("cum_end", F.sum("c").over(w_run)).withColumn("n", F.sum("c").over(w_all))
-    ranked = ranked.withColumn("cum_start", F.col("cum_end") - F.col("c"))
-    lo_rank = F.floor((F.col("n") - 1) / 2)
-    hi_rank = F.ceil((F.col("n") - 1) / 2)
-
-    def covers(r):
-        return (F.col("cum_start") <= r) & (r < F.col("cum_end"))
-
-    a_side = ranked.groupBy("store_id").agg(
-        F.first("n").alias("a_n"),
-        (F.sum(F.col("income") * F.col("c")) / F.sum("c")).alias("a_mean"),
-        ((F.max(F.when(covers(lo_rank), F.col("income"))) + F.max(F.when(covers(hi_rank), F.col("income")))) / 2).alias("a_median"),
-    )
+    means = a_income.groupBy("store_id").agg(F.count("income").alias("a_n"), F.avg("income").alias("a_mean"))
+    medians = quantiles_from_ranks(ranked_values(counts, ["store_id"], "income"), ["store_id"], "income", [0.5], ["a_median"])
+    a_side = means.filter(F.col("a_n") > 0).join(medians.select("store_id", "a_median"), "store_id")
     band_counts = b_bands.groupBy("store_id", "band").agg(F.count(F.lit(1)).alias("rows")).filter(T.has_text(F.col("band")))
     top = top_k(band_counts, ["store_id"], [F.col("rows").desc(), F.col("band").asc()], k)
     b_side = top.groupBy("store_id").agg(F.sort_array(F.collect_list(F.struct("rank", "band", "rows"))).alias("_top"))

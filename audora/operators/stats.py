@@ -183,31 +183,57 @@ def bracket_counts(
     )
 
 
-def exact_quantiles(
-    df: DataFrame,
-    value_col: str,
-    probs: Sequence[float] = (0.25, 0.5, 0.75),
-    names: Sequence[str] = ("q1", "median", "q3"),
-    group_cols: Sequence[str] = (),
+def ranked_values(
+    counts: DataFrame, keys: Sequence[str], value_col: str, buckets: int = 256, accuracy: int = 10000
 ) -> DataFrame:
-    """Exact quantiles with linear interpolation, per scope.
+    """Give each distinct value its 0-based rank range ``[cum_start, cum_end)`` within its group.
 
-    Values are first reduced to (scope, value, count) by a distributed
-    aggregate, so the ordered pass that finds each rank reads one row per
-    distinct value, not per input row, and spills if it must.
-    Returns ``scope, store_id, *group_cols, n, <names>``.
+    ``counts`` holds ``keys, value_col, c`` (rows per distinct value). A
+    sketch per group splits the distinct values into about ``buckets``
+    ranges; a window over the per-bucket totals (at most ``buckets`` rows
+    per group) gives each bucket's offset, and the running count runs inside
+    a bucket only. No task ever holds all distinct values of a group, so a
+    scope with a third of all rows still spreads over many tasks. Exact: the
+    sketch only decides where buckets split, never a value's rank.
     """
-    keys = ["scope", "store_id", *group_cols]
-    counts = scoped_agg(df, [*group_cols, value_col], [F.count(F.lit(1)).alias("c")]).filter(
-        F.col(value_col).isNotNull()
+    keys = list(keys)
+    fractions = [i / buckets for i in range(1, buckets)]
+    bounds = counts.groupBy(*keys).agg(F.percentile_approx(value_col, fractions, accuracy).alias("_bounds"))
+    cv = counts.alias("cv")
+    b = bounds.alias("b")
+    on = [F.col(f"cv.{k}").eqNullSafe(F.col(f"b.{k}")) for k in keys]
+    # One row per group on the right: adaptive execution broadcasts it once its size is known.
+    tagged = cv.join(b, on).select(
+        *[F.col(f"cv.{k}").alias(k) for k in keys],
+        F.col(f"cv.{value_col}").alias(value_col),
+        F.col("cv.c").alias("c"),
+        F.size(F.filter(F.col("b._bounds"), lambda x: x < F.col(f"cv.{value_col}"))).alias("_bucket"),
+    )
+    totals = tagged.groupBy(*keys, "_bucket").agg(F.sum("c").alias("_bc"))
+    w_group = Window.partitionBy(*keys)
+    offsets = totals.select(
+        *keys,
+        "_bucket",
+        F.coalesce(
+            F.sum("_bc").over(w_group.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
+        F.sum("_bc").over(w_group).alias("n"),
+    ).alias("o")
+    t = tagged.alias("t")
+    on2 = [F.col(f"t.{k}").eqNullSafe(F.col(f"o.{k}")) for k in keys] + [F.col("t._bucket") == F.col("o._bucket")]
+    joined = t.join(offsets, on2).select(
+        *[F.col(f"t.{k}").alias(k) for k in keys], F.col(f"t.{value_col}").alias(value_col), F.col("t.c").alias("c"),
+        F.col("t._bucket").alias("_bucket"), F.col("o._offset").alias("_offset"), F.col("o.n").alias("n"),
     )
-    w_all = Window.partitionBy(*keys)
-    w_run = w_all.orderBy(value_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (
-        counts.withColumn("cum_end", F.sum("c").over(w_run))
-        .withColumn("n", F.sum("c").over(w_all))
-        .withColumn("cum_start", F.col("cum_end") - F.col("c"))
+    w_run = Window.partitionBy(*keys, "_bucket").orderBy(value_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return joined.withColumn("cum_end", F.col("_offset") + F.sum("c").over(w_run)).withColumn(
+        "cum_start", F.col("cum_end") - F.col("c")
     )
+
+
+def quantiles_from_ranks(ranked: DataFrame, keys: Sequence[str], value_col: str, probs, names) -> DataFrame:
+    """Linear-interpolation quantiles from :func:`ranked_values` output, one row per group."""
+
     def covers(r: Column) -> Column:
         return (F.col("cum_start") <= r) & (r < F.col("cum_end"))
 
@@ -231,6 +257,26 @@ def exact_quantiles(
     )
 
 
+def exact_quantiles(
+    df: DataFrame,
+    value_col: str,
+    probs: Sequence[float] = (0.25, 0.5, 0.75),
+    names: Sequence[str] = ("q1", "median", "q3"),
+    group_cols: Sequence[str] = (),
+) -> DataFrame:
+    """Exact quantiles with linear interpolation, per scope.
+
+    Values are first reduced to (scope, value, count) by a distributed
+    aggregate; ranks are then found bucket by bucket (see
+    :func:`ranked_values`). Returns ``scope, store_id, *group_cols, n, <names>``.
+    """
+    keys = ["scope", "store_id", *group_cols]
+    counts = scoped_agg(df, [*group_cols, value_col], [F.count(F.lit(1)).alias("c")]).filter(
+        F.col(value_col).isNotNull()
+    )
+    return quantiles_from_ranks(ranked_values(counts, keys, value_col), keys, value_col, probs, names)
+
+
 def approx_quantiles(
     df: DataFrame,
     value_col: str,

@@ -97,3 +97,20 @@ def test_golden_comparison(spark):
         ("only_in_b", None, "medium", 205.0),
         ("record_count", None, "high", 203.0),
     ]
+
+
+def test_exact_quantiles_across_many_buckets(spark):
+    import numpy as np
+
+    # Thousands of values with heavy ties, in two stores and a NULL store, so
+    # the ranks cross many of the sketch's buckets.
+    vals = [((i * 7919) % 1009) / 7.0 for i in range(6000)] + [3.0] * 500
+    stores = ["a" if i % 3 else ("b" if i % 2 else None) for i in range(len(vals))]
+    df = spark.createDataFrame(list(zip(stores, vals)), "store_id string, v double")
+    got = by_scope(S.exact_quantiles(df, "v").collect())
+    for (scope, store), sel in [(("all", None), lambda s: True), (("store", "a"), lambda s: s == "a"), (("store", "b"), lambda s: s == "b")]:
+        xs = np.array([v for s, v in zip(stores, vals) if sel(s)])
+        r = got[(scope, store)]
+        assert r.n == len(xs)
+        for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
+            assert abs(getattr(r, name) - np.quantile(xs, p)) < 1e-9
