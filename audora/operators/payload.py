@@ -145,6 +145,14 @@ def with_leaf_nodes(
     """
     root = F.col(root_col)
     start = F.array(F.struct(F.lit(prefix).alias("path"), F.lit("$").alias("jpath"), root.alias("node"), F.lit(False).alias("leaf")))
+    if keep_leaf is not None:
+        # With pruning the arrays stay small, so the levels nest in one
+        # expression (each level read once): one projection to analyse.
+        level = F.when(root.isNotNull(), start)
+        for _ in range(max_depth):
+            grown = F.flatten(F.transform(level, lambda n: F.when(n["leaf"], F.array(n)).otherwise(_expand(n, with_jpath))))
+            level = F.filter(grown, lambda n: ~n["leaf"] | keep_leaf(n["path"]))
+        return df.withColumn(out_col, level)
     out = df.withColumn(out_col, F.when(root.isNotNull(), start))
     for _ in range(max_depth):
         level = F.col(out_col)
