@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 
 from audora.plans import demographics, enrichment, interests, profiles, reconcile
@@ -36,3 +38,29 @@ def test_scan_prunes_columns(spark, sf0001):
 def test_roster_slice_is_pushed_to_scan(spark, sf0001):
     plan = plan_text(enrichment.slice_roster(spark, sf0001))
     assert "PushedFilters" in plan and "row_no" in plan.split("PushedFilters")[1][:200]
+
+
+WINDOWED = [
+    demographics.money_stats,
+    demographics.top_states,
+    interests.high_value_interests,
+    interests.top_interests,
+    reconcile.compare_income,
+    reconcile.vendor_anomalies,
+]
+
+
+def window_partition_sizes(df) -> list[int]:
+    nodes = json.loads(df._jdf.queryExecution().sparkPlan().toJSON())
+    return [len(n.get("partitionSpec", [])) for n in nodes if n.get("class", "").endswith("WindowExec")]
+
+
+@pytest.mark.parametrize("query", WINDOWED, ids=lambda q: q.__name__)
+def test_every_window_is_partitioned(spark, sf0001, query):
+    sizes = window_partition_sizes(query(spark, sf0001))
+    assert sizes and min(sizes) > 0
+
+
+def test_detector_sees_an_unpartitioned_window(spark, sf0001):
+    # The ten-row ranking of top stores numbers its rows with a global window.
+    assert 0 in window_partition_sizes(enrichment.top_stores(spark, sf0001))
