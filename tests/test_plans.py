@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-
 import pytest
 
 from audora.plans import demographics, enrichment, interests, profiles, reconcile
@@ -51,8 +49,15 @@ WINDOWED = [
 
 
 def window_partition_sizes(df) -> list[int]:
-    nodes = json.loads(df._jdf.queryExecution().sparkPlan().toJSON())
-    return [len(n.get("partitionSpec", [])) for n in nodes if n.get("class", "").endswith("WindowExec")]
+    """Number of partition keys of every Window operator in the physical plan."""
+    sizes, stack = [], [df._jdf.queryExecution().sparkPlan()]
+    while stack:
+        node = stack.pop()
+        if node.nodeName() == "Window":
+            sizes.append(node.partitionSpec().size())
+        children = node.children()
+        stack.extend(children.apply(i) for i in range(children.size()))
+    return sizes
 
 
 @pytest.mark.parametrize("query", WINDOWED, ids=lambda q: q.__name__)
