@@ -119,11 +119,8 @@ def _links(whole: DataFrame, percent: int) -> DataFrame:
     rows = rows.withColumn("known", F.count("*").over(mine)).withColumn("place", F.row_number().over(mine.orderBy("df", "shingle")))
     # Of the n - a + 1 rarest shingles, those found nowhere else can't lead to a partner.
     index = stored(rows.where(F.col("place") <= F.col("known") - _least_overlap(F.col("n"), percent) + 1).select("shingle", "mark", "n"), "shingle-index")
-    heads = index.withColumn("head", F.min("mark").over(Window.partitionBy("shingle")))
-    families = heads.groupBy("mark").agg(F.min("head").alias("family"), F.first("n").alias("n"))
-    sizes = families.groupBy("family").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("parts"))
-    blocks = families.join(sizes, "family").select("mark", F.struct("family", F.pmod(F.xxhash64("mark"), "parts").alias("part")).alias("block"))
-    blocks = stored(blocks, "shingle-blocks")
+    heads = stored(index.withColumn("head", F.min("mark").over(Window.partitionBy("shingle"))).select("mark", "head", "n").distinct(), "shingle-heads")
+    blocks = stored(_blocks(heads), "shingle-blocks")
     lists = index.select("shingle", "mark").join(blocks, "mark").select("shingle", "block").distinct()
     pairs = lists.alias("a").join(lists.alias("b"), (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.block") <= F.col("b.block")))
     pairs = pairs.select(F.col("a.block").alias("left"), F.col("b.block").alias("right")).distinct()
@@ -138,6 +135,20 @@ def _links(whole: DataFrame, percent: int) -> DataFrame:
     return sides.groupBy("left", "right").applyInPandas(linked, "a long, b long")
 
 
+def _blocks(heads: DataFrame) -> DataFrame:
+    """``(mark, block)``: sets that lists connect, in blocks of about ``BLOCK_SHINGLES`` shingles.
+
+    Sets with the same smallest ``head`` of a list are mostly alike and stay together,
+    unless they are too many for one block.
+    """
+    families = components(heads.select(F.col("mark").alias("a"), F.col("head").alias("b"))).withColumnRenamed("component", "family")
+    sets = heads.groupBy("mark").agg(F.min("head").alias("head"), F.first("n").alias("n"))
+    sets = sets.join(families, F.col("mark") == F.col("node"), "left").select("mark", "head", "n", F.coalesce("family", "mark").alias("family"))
+    parts = lambda of: sets.groupBy(of).agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias(f"{of}_parts"))
+    kin = F.xxhash64("head", F.pmod(F.xxhash64("mark"), "head_parts"))
+    return sets.join(parts("family"), "family").join(parts("head"), "head").select("mark", F.struct("family", F.pmod(kin, "family_parts").alias("part")).alias("block"))
+
+
 def similar(ids: np.ndarray, sets: list[np.ndarray], asks: np.ndarray, answers: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links between the sets that ask and those that answer, as a forest over what they connect.
 
