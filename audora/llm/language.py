@@ -45,7 +45,7 @@ def _vector(text: str, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return bins.astype(np.int32), (values / max(np.sqrt((values**2).sum()), 1e-12)).astype(np.float32)
 
 
-def fit(texts: DataFrame, max_rows: int = 8_192) -> LanguageModel:
+def fit(texts: DataFrame, max_rows: int = 4_096) -> LanguageModel:
     """Learn from ``texts(text, lang)``; rows with a null in either, or without a letter, are left out.
 
     Document frequencies use every row. About ``max_rows`` rows, chosen by a hash of
