@@ -62,7 +62,7 @@ class _Lines(HTMLParser):
         self._text: list[str] = []
 
     def _end_line(self) -> None:
-        if text := _SPACE.sub(" ", "".join(self._text)).strip():
+        if self._text and (text := _SPACE.sub(" ", "".join(self._text)).strip()):
             article = next((n for name, n, _ in self._open if name in ("article", "main")), -1)
             self.lines.append(Line(text, tuple(n for name, n, _ in self._open if name in BLOCKS and name != "p"), article, self._tags))
             self._tags = 0
@@ -75,10 +75,11 @@ class _Lines(HTMLParser):
             self._end_line()
         self._tags += 1
         if tag not in VOID:
-            names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-            # A page's or article's own header holds its title.
-            within = any(name == "article" for name, _, _ in self._open)
-            apart = tag in HIDDEN or tag in APART and not (tag == "header" and within) or tag not in ("html", "body", "article", "main") and bool(_APART_NAMES.search(names))
+            apart = tag in HIDDEN or tag in APART
+            if tag == "header":  # an article's own header holds its title
+                apart = all(name != "article" for name, _, _ in self._open)
+            if attrs and not apart and tag not in ("html", "body", "article", "main"):
+                apart = any(k in ("class", "id", "role") and v and _APART_NAMES.search(v) for k, v in attrs)
             self._count += 1
             self._apart += apart
             self._open.append((tag, self._count, apart))

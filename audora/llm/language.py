@@ -68,17 +68,22 @@ def fit(texts: DataFrame, max_rows: int = 4_096) -> LanguageModel:
             columns = [batch["lang"], pa.array([b for b, _ in found], pa.list_(pa.int32())), pa.array([v for _, v in found], pa.list_(pa.float32()))]
             yield pa.RecordBatch.from_arrays(columns, ["lang", "bins", "tfidf"])
 
-    sample = rows.where(hash_share(F.col("text"), total, max_rows))
-    examples = sample.mapInArrow(vectors, "lang string, bins array<int>, tfidf array<float>").toPandas()
-    languages = sorted(set(examples.lang))
-    if not languages:
+    def trained(examples: pd.DataFrame) -> pd.DataFrame:
+        languages = sorted(set(examples["lang"]))
+        known = {x: i for i, x in enumerate(languages)}
+        data = [(b, v, known[x]) for x, b, v in zip(examples["lang"], examples["bins"], examples["tfidf"], strict=True)]
+        data = [data[i] for i in np.random.default_rng(7).permutation(len(data))]
+        held = len(data) // 5
+        weights = ftrl.train(data[held:], 1 << BITS, len(languages), alpha=1.0, l1=0.02, l2=0.02, epochs=4).astype(np.float32)
+        return pd.DataFrame({"languages": [languages], "weights": [weights.ravel()], "temperature": [_temperature(data[:held], weights)]})
+
+    sample = rows.where(hash_share(F.col("text"), total, max_rows)).mapInArrow(vectors, "lang string, bins array<int>, tfidf array<float>")
+    # One task for all: the sample is bounded.
+    fitted = sample.groupBy().applyInPandas(trained, "languages array<string>, weights array<float>, temperature double").first()
+    if fitted is None:
         return LanguageModel([], idf, np.zeros(((1 << BITS) + 1, 0), np.float32), 1.0)
-    known = {x: i for i, x in enumerate(languages)}
-    data = [(b, v, known[x]) for x, b, v in zip(examples.lang, examples.bins, examples.tfidf, strict=True)]
-    data = [data[i] for i in np.random.default_rng(7).permutation(len(data))]
-    held = len(data) // 5
-    weights = ftrl.train(data[held:], 1 << BITS, len(languages), alpha=1.0, l1=0.02, l2=0.02, epochs=4).astype(np.float32)
-    return LanguageModel(languages, idf, weights, _temperature(data[:held], weights))
+    weights = np.array(fitted.weights, np.float32).reshape(-1, len(fitted.languages))
+    return LanguageModel(fitted.languages, idf, weights, fitted.temperature)
 
 
 def _temperature(rows: list[tuple[np.ndarray, np.ndarray, int]], weights: np.ndarray) -> float:

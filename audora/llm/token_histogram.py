@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from audora.llm.common import bound_batches
+from audora.llm.common import bound_batches, stored
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -56,6 +56,8 @@ def length_histogram(docs: DataFrame, n_tokens: str = "n_tokens") -> DataFrame:
     length are left out; an empty input gives no rows.
     """
     counts = docs.where(F.col(n_tokens).isNotNull()).groupBy(F.col(n_tokens).alias("n_tokens")).agg(F.count("*").alias("n_docs"))
+    # Read twice below; texts are encoded once.
+    counts = stored(counts, "token-lengths")
     counts = counts.withColumn("bucket", F.floor(F.col("n_tokens") / BUCKET)).withColumn("tokens", F.col("n_tokens") * F.col("n_docs"))
     # One row for each bucket of lengths: few enough for one task, even with texts of 100 million tokens.
     totals = counts.groupBy("bucket").agg(F.sum("n_docs").alias("bucket_docs"), F.sum("tokens").alias("bucket_tokens"))

@@ -69,14 +69,19 @@ def fit(texts: DataFrame, max_rows: int = 16_384, min_chi2: float = 20.0) -> Tox
             kept = [b[shared.value[b] != 0].astype(np.int32) for b in bins]
             yield pa.RecordBatch.from_arrays([batch["label"], pa.array(kept, pa.list_(pa.int32()))], ["label", "bins"])
 
-    sample = rows.where(hash_share(F.col("text"), total, max_rows))
-    examples = sample.mapInArrow(selected, "label int, bins array<int>").toPandas()
-    fitted = ftrl.train(
-        [(b, ratios[b], y) for y, b in zip(examples.label, examples.bins, strict=True)],
-        1 << BITS, 2, alpha=0.1, l1=1.0, l2=1.0, epochs=5,
-    )
-    fitted = fitted[:, 1] - fitted[:, 0]
-    return ToxicityModel((fitted[:-1] * ratios).astype(np.float32), float(fitted[-1]))
+    def trained(examples: pd.DataFrame) -> pd.DataFrame:
+        rows = [(b, shared.value[b], y) for y, b in zip(examples["label"], examples["bins"], strict=True)]
+        found = ftrl.train(rows, 1 << BITS, 2, alpha=0.1, l1=1.0, l2=1.0, epochs=5)
+        found = found[:, 1] - found[:, 0]
+        used = np.flatnonzero(found)
+        return pd.DataFrame({"bins": [used.astype(np.int32)], "weights": [found[used]]})
+
+    sample = rows.where(hash_share(F.col("text"), total, max_rows)).mapInArrow(selected, "label int, bins array<int>")
+    # One task for all: the sample is bounded.
+    fitted = sample.groupBy().applyInPandas(trained, "bins array<int>, weights array<double>").first()
+    used = np.zeros((1 << BITS) + 1)
+    used[fitted.bins] = fitted.weights
+    return ToxicityModel((used[:-1] * ratios).astype(np.float32), float(used[-1]))
 
 
 def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
