@@ -17,6 +17,11 @@ from audora.functions.numbers import numeric_text_to_double
 # JSON allows only these four characters as insignificant white space.
 _JSON_SPACE = "[ \\t\\n\\r]"
 
+# A closing bracket before anything but a comma, another one or the end: in a string, or between two values.
+_MORE_MAY_FOLLOW = r"[}\]]\s*[^\s,}\]]"
+# Objects and arrays end with their own bracket.
+_CLOSED = r"(?s)^\s*(\{.*\}|\[.*\])\s*$"
+
 
 def variant_path(keys: Sequence[str | int]) -> str:
     """A variant path such as ``$['family']['estimated_wealth'][0]``.
@@ -39,8 +44,17 @@ def first_json_char(text: Column) -> Column:
 
 
 def parse_strict(text: Column) -> Column:
-    """Parse JSON text to a variant; SQL NULL when the text is not valid JSON."""
-    return F.try_parse_json(text)
+    """Parse JSON text to a variant; SQL NULL when the text is not one valid JSON value.
+
+    The parser stops after the first value. Where something may follow it, the text
+    must also be the only item of an array and the value of an object's key.
+    """
+    doubtful = text.rlike(_MORE_MAY_FOLLOW) | ~text.rlike(_CLOSED)
+    items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    single = (F.size(items) == 1) & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    # Counting brackets is cheaper than parsing again.
+    ends = _walk(text)
+    return F.when(F.when(doubtful, single).otherwise((ends["roots"] == 1) & (ends["now"] == 0)), F.try_parse_json(text))
 
 
 def get(v: Column, keys: Sequence[str | int]) -> Column:
@@ -102,3 +116,22 @@ def leaf_text(v: Column) -> Column:
     null as NULL. Objects and arrays are not leaves and give NULL.
     """
     return F.when(~is_container(v), F.try_variant_get(v, "$", "string"))
+
+
+def nesting(text: Column) -> Column:
+    """How deep objects and arrays of a JSON text are nested; 0 for a plain value, NULL for NULL."""
+    return _walk(text)["most"]
+
+
+def _walk(text: Column) -> Column:
+    """Follow a JSON text's brackets: ``now`` open at its end, ``most`` at once, and ``roots`` opened while none was."""
+    brackets = F.regexp_replace(text, r'"(?:[^"\\]|\\.)*+"|[^{}\[\]"]++', "")
+    state = F.struct(F.lit(0).alias("now"), F.lit(0).alias("most"), F.lit(0).alias("roots"))
+
+    def step(acc: Column, bracket: Column) -> Column:
+        opens = bracket.isin("{", "[")
+        now = acc["now"] + F.when(opens, 1).when(bracket.isin("}", "]"), -1).otherwise(0)
+        roots = acc["roots"] + F.when(opens & (acc["now"] == 0), 1).otherwise(0)
+        return F.struct(now.alias("now"), F.greatest(acc["most"], now).alias("most"), roots.alias("roots"))
+
+    return F.aggregate(F.split(brackets, ""), state, step)

@@ -58,7 +58,8 @@ def latest_answers(lookups: DataFrame) -> DataFrame:
 
 def new_profiles(pending: DataFrame, lookups: DataFrame, run_ts: Column) -> DataFrame:
     """Profiles to append: pending emails with a successful answer, stamped ``run_ts``."""
-    return pending.join(latest_answers(lookups), "email").select("email", "data", run_ts.cast("timestamp").alias("processed_at"))
+    asked = lookups.join(pending.select("email"), "email", "left_semi")
+    return latest_answers(asked).select("email", "data", run_ts.cast("timestamp").alias("processed_at"))
 
 
 def lookup_status(pending: DataFrame, lookups: DataFrame) -> DataFrame:

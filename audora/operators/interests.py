@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from audora.functions import json as J
 from audora.functions import text as T
 from audora.functions.numbers import pct_or_null
-from audora.operators.payload import VENDOR_A_PREFIX, with_attributes, with_leaf_nodes, with_parsed
+from audora.operators.payload import VENDOR_A_PREFIX, complete, levels, with_attributes, with_leaf_nodes, with_parsed
 from audora.operators.scopes import join_scopes, scope_rows, scoped_agg, top_k
 
 # Paths under interests that are bookkeeping, not interests.
@@ -28,14 +28,14 @@ HIGH_SCORE = 7
 MODERATE_SCORE = 4
 
 
-def interest_scores(matches: DataFrame, max_depth: int = 10) -> DataFrame:
+def interest_scores(matches: DataFrame) -> DataFrame:
     """Every numeric vendor A interest score: ``record_id, store_id, interest_key, interest, score``.
 
     Leaves whose path contains ``interests.`` (except the id and creation
     date) with a value that reads as a number. No range check.
     """
     base = with_attributes(matches.select("record_id", "external_store_id", "payload"))
-    leaves = with_leaf_nodes(base, "attrs", VENDOR_A_PREFIX, max_depth, keep_leaf=_is_interest_path).select(
+    leaves = with_leaf_nodes(base, "attrs", VENDOR_A_PREFIX, levels(matches, "A"), keep_leaf=_is_interest_path).select(
         "record_id",
         F.col("external_store_id").alias("store_id"),
         F.explode_outer("_nodes").alias("n"),
@@ -46,7 +46,7 @@ def interest_scores(matches: DataFrame, max_depth: int = 10) -> DataFrame:
         "record_id",
         "store_id",
         T.last_segment(path).alias("interest_key"),
-        F.when(F.col("n.leaf"), J.json_number(F.col("n.node"))).alias("score"),
+        complete(F.col("n"), J.json_number(F.col("n.node"))).cast("double").alias("score"),
     ).filter(F.col("score").isNotNull())
     return scored.select("record_id", "store_id", "interest_key", T.interest_label(F.col("interest_key")).alias("interest"), "score")
 
@@ -170,7 +170,7 @@ def _is_signal_path(path: Column) -> Column:
     return cond
 
 
-def interest_signals(matches: DataFrame, max_depth: int = 10) -> DataFrame:
+def interest_signals(matches: DataFrame) -> DataFrame:
     """Vendor B interest signals, one row per leaf and matching rule.
 
     survey: ``Y`` after trim and upper-case, labelled by key; trend: exactly
@@ -179,13 +179,13 @@ def interest_signals(matches: DataFrame, max_depth: int = 10) -> DataFrame:
     any non-blank leaf under enthusiast niches, labelled by its trimmed text.
     """
     base = with_parsed(matches.select("record_id", "external_store_id", "payload"), "B")
-    leaves = with_leaf_nodes(base, "doc", "", max_depth, keep_leaf=_is_signal_path).select(
+    leaves = with_leaf_nodes(base, "doc", "", levels(matches, "B"), keep_leaf=_is_signal_path).select(
         "record_id",
         F.col("external_store_id").alias("store_id"),
         F.explode_outer("_nodes").alias("n"),
     ).filter(F.col("n").isNotNull()).select(
         "record_id", "store_id", F.col("n.path").alias("path"),
-        F.when(F.col("n.leaf"), J.leaf_text(F.col("n.node"))).alias("value"),
+        complete(F.col("n"), J.leaf_text(F.col("n.node"))).alias("value"),
     )
     v = F.col("value")
     path = F.col("path")

@@ -85,6 +85,34 @@ def with_attributes(df: DataFrame, payload_col: str = "payload") -> DataFrame:
 
 # --------------------------------------------------------------------------- flatten
 
+# Levels that a stream's payloads are flattened to. A stream can't be measured first.
+STREAM_LEVELS = 12
+
+
+def levels(matches: DataFrame, vendor: str, payload_col: str = "payload") -> int:
+    """Rounds that flatten every valid payload of a table to its last leaf.
+
+    One light pass over the payload texts finds the deepest nesting. A malformed
+    text's brackets don't count where they would add rounds.
+    """
+    if matches.isStreaming:
+        return STREAM_LEVELS
+    text = F.col(payload_col)
+    if vendor.upper() == "B":
+        text = F.when(J.first_json_char(text) == '"', F.try_variant_get(J.parse_strict(text), "$", "string")).otherwise(text)
+    texts = matches.select(text.alias("text"))
+    deepest = texts.agg(F.max(J.nesting(F.col("text")))).first()[0] or 0
+    if deepest >= STREAM_LEVELS:
+        valid = texts.where(J.nesting(F.col("text")) >= STREAM_LEVELS).where(J.parse_strict(F.col("text")).isNotNull())
+        deepest = valid.agg(F.max(J.nesting(F.col("text")))).first()[0] or STREAM_LEVELS
+    return deepest + 1
+
+
+def complete(node: Column, value: Column) -> Column:
+    """``value`` of a leaf; an error for a node that was not flattened to its end, never a lost value."""
+    return F.when(node["leaf"], value).otherwise(F.raise_error(F.concat(F.lit("payload nested too deeply at "), node["path"])))
+
+
 def _expand(n: Column, with_jpath: bool) -> Column:
     """Children of one node, or the node itself marked as a leaf.
 
@@ -123,8 +151,8 @@ def _expand(n: Column, with_jpath: bool) -> Column:
 def with_leaf_nodes(
     df: DataFrame,
     root_col: str,
-    prefix: str = "",
-    max_depth: int = 10,
+    prefix: str,
+    max_depth: int,
     out_col: str = "_nodes",
     with_jpath: bool = False,
     keep_leaf: Callable[[Column], Column] | None = None,
@@ -164,7 +192,7 @@ def with_leaf_nodes(
 
 
 def flatten_leaves(
-    df: DataFrame, root_col: str, keep: list[str], prefix: str = "", max_depth: int = 10, with_jpath: bool = False
+    df: DataFrame, root_col: str, keep: list[str], prefix: str, max_depth: int, with_jpath: bool = False
 ) -> DataFrame:
     """One row per leaf: ``keep`` columns plus ``path``, ``jpath``, ``value`` and ``complete``.
 
@@ -184,16 +212,16 @@ def flatten_leaves(
     )
 
 
-def flatten_vendor_a(matches: DataFrame, max_depth: int = 10) -> DataFrame:
+def flatten_vendor_a(matches: DataFrame) -> DataFrame:
     """Vendor A leaves of the attributes object, paths prefixed ``data.document.attributes``."""
     base = with_attributes(matches.select("record_id", "external_store_id", "payload"))
-    return flatten_leaves(base, "attrs", ["record_id", "external_store_id"], VENDOR_A_PREFIX, max_depth)
+    return flatten_leaves(base, "attrs", ["record_id", "external_store_id"], VENDOR_A_PREFIX, levels(matches, "A"))
 
 
-def flatten_vendor_b(matches: DataFrame, max_depth: int = 10, with_jpath: bool = False) -> DataFrame:
+def flatten_vendor_b(matches: DataFrame, with_jpath: bool = False) -> DataFrame:
     """Vendor B leaves of the whole (decoded) payload object, unprefixed."""
     base = with_parsed(matches.select("record_id", "external_store_id", "payload"), "B")
-    return flatten_leaves(base, "doc", ["record_id", "external_store_id"], "", max_depth, with_jpath)
+    return flatten_leaves(base, "doc", ["record_id", "external_store_id"], "", levels(matches, "B"), with_jpath)
 
 
 def widen(flat: DataFrame, id_col: str = "record_id", paths: list[str] | None = None) -> DataFrame:

@@ -212,7 +212,7 @@ def _is_excluded(name: str, excluded: Sequence[str]) -> bool:
 def infer_text_types(df: DataFrame) -> DataFrame:
     """Give all-text columns the narrowest type every value fits.
 
-    One aggregate checks each column: integers -> BIGINT, numbers -> DOUBLE
+    One aggregate checks each column: integers that all fit -> BIGINT, numbers -> DOUBLE
     (empty and NaN-like cells are missing), True/False -> BOOLEAN, otherwise
     the text stays. Only the one-row result reaches the driver.
     """
@@ -227,7 +227,7 @@ def infer_text_types(df: DataFrame) -> DataFrame:
     for i, c in enumerate(cols):
         v = F.col(f"`{c}`")
         checks += [
-            F.bool_and(F.when(present(c), v.rlike(_INTEGER))).alias(f"i{i}"),
+            F.bool_and(F.when(present(c), v.rlike(_INTEGER) & F.trim(v).try_cast("bigint").isNotNull())).alias(f"i{i}"),
             F.bool_and(F.when(present(c), v.rlike(_NUMBER))).alias(f"n{i}"),
             F.bool_and(F.when(present(c), v.isin("True", "False"))).alias(f"b{i}"),
         ]

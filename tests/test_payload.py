@@ -107,3 +107,23 @@ def test_profile_a_fields(spark):
     assert (r.gender, r.state, r.city, r.marital) == ("F", None, "Town", "Married")
     assert (r.income, r.wealth_mid, r.members, r.lifestyle, r.home_owner) == (85000.0, 150000.0, 3.0, None, None)
     assert rows[2].marital == "Not disclosed" and rows[2].income is None
+
+
+def test_deep_values_are_kept(spark):
+    score, signal = 7, "Y"
+    for i in range(15):
+        score, signal = {f"k{i}": score}, {f"k{i}": signal}
+    a = matches(spark, [json.dumps({"interests": score}), "{" * 500, None])
+    b = matches(spark, [json.dumps({"fullcontact": {"details": {"surveys": signal}}}), json.dumps(json.dumps({"fullcontact": {"details": {"surveys": signal}}}))])
+    assert [(r.interest_key, r.score) for r in I.interest_scores(a).collect()] == [("k0", 7.0)]
+    assert [(r.source, r.label) for r in I.interest_signals(b).collect()] == [("survey", "k0")] * 2
+    path = ".".join(f"k{i}" for i in reversed(range(15)))
+    assert [(r.path, r.value) for r in PL.flatten_vendor_a(a).collect()] == [(f"{PL.VENDOR_A_PREFIX}.interests.{path}", "7")]
+    assert {(r.path, r.value) for r in PL.flatten_vendor_b(b).collect()} == {(f"fullcontact.details.surveys.{path}", "Y")}
+
+
+def test_text_after_the_value_is_malformed(spark):
+    bad = ['{"a":1} xyz', '{"a":1}{"b":2}', '{"a":1}] x', '{"a":1},{"b":2}', '{"a":1}]', "[1] 2", '"a" "b"', '{"a":1}}']
+    good = ['{"a":[{"b":1}, {"c":2}]}', '{"a":"} x"}', ' {"a":{"b":[1]}} \n', '{"a":"]{","b":[{}]}']
+    found = PL.with_parsed(matches(spark, bad + good), "A").orderBy("record_id").collect()
+    assert [r.parse_status for r in found] == ["malformed"] * len(bad) + ["ok"] * len(good)

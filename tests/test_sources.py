@@ -43,3 +43,11 @@ def test_flat_export_types(spark):
     assert [r.n for r in rows] == [1, 2, None]
     assert [r.d for r in rows] == [1.5, None, None]
     assert [r.b for r in rows] == [True, False, None]
+
+
+def test_whole_numbers_beyond_bigint_become_double(spark):
+    from audora.sources.tables import infer_text_types
+
+    rows = spark.createDataFrame([("12345678901234567890", "7"), ("1", " 8 "), (None, "")], "long string, short string")
+    assert dict(infer_text_types(rows).dtypes) == {"long": "double", "short": "bigint"}
+    assert [tuple(r) for r in infer_text_types(rows).collect()] == [(12345678901234567890.0, 7), (1.0, 8), (None, None)]
