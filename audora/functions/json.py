@@ -115,7 +115,11 @@ def leaf_text(v: Column) -> Column:
     Strings unchanged, numbers as written, booleans ``true``/``false``, JSON
     null as NULL. Objects and arrays are not leaves and give NULL.
     """
-    return F.when(~is_container(v), F.try_variant_get(v, "$", "string"))
+    text = F.try_variant_get(v, "$", "string")
+    # A variant drops the zeros of 1.0 but remembers that it isn't an integer;
+    # integers are decimals only beyond 18 digits.
+    whole = json_type(v).startswith("DECIMAL") & ~text.contains(".") & (F.length(text) <= 18)
+    return F.when(~is_container(v), F.when(whole, F.concat(text, F.lit(".0"))).otherwise(text))
 
 
 def nesting(text: Column) -> Column:

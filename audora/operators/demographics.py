@@ -101,9 +101,10 @@ def money_long(profile: DataFrame) -> DataFrame:
 
 def money_statistics(profile: DataFrame) -> DataFrame:
     """n, mean and exact quartiles of income and wealth midpoint per scope."""
-    long = money_long(profile)
-    q = S.exact_quantiles(long, "value", group_cols=["measure"])
-    means = scoped_agg(long, ["measure"], [F.avg("value").alias("mean")])
+    counted = S.store_counts(money_long(profile), ["measure", "value"])
+    q = S.quantiles_from_counts(counted, "value", group_cols=["measure"])
+    known = counted.filter(F.col("value").isNotNull())
+    means = scoped_agg(known, ["measure"], [(F.sum(F.col("value") * F.col("c")) / F.sum("c")).alias("mean")])
     cond = (q["scope"] == means["scope"]) & q["store_id"].eqNullSafe(means["store_id"]) & (q["measure"] == means["measure"])
     return q.join(means, cond).select(q["scope"], q["store_id"], q["measure"], "n", "mean", "q1", "median", "q3")
 

@@ -224,12 +224,19 @@ def flatten_vendor_b(matches: DataFrame, with_jpath: bool = False) -> DataFrame:
     return flatten_leaves(base, "doc", ["record_id", "external_store_id"], "", levels(matches, "B"), with_jpath)
 
 
-def widen(flat: DataFrame, id_col: str = "record_id", paths: list[str] | None = None) -> DataFrame:
-    """One wide row per record with one column per path (a bounded export).
-
-    The path list is gathered first (distinct paths are few: one per payload
-    field, not per row); a pivot then needs no further driver work.
-    """
-    if paths is None:
-        paths = sorted(r[0] for r in flat.select("path").distinct().collect())
-    return flat.groupBy(id_col).pivot("path", paths).agg(F.first("value"))
+def widen(flat: DataFrame, keys: list[str], paths: list[str]) -> DataFrame:
+    """One wide row per ``keys`` with one column per path, in the order of ``paths``."""
+    return flat.groupBy(*keys).pivot("path", paths).agg(F.first("value"))
+
+
+def column_names(paths: list[str], taken: list[str]) -> list[str]:
+    """A column name for each path, unique even when case is ignored: ``golf``, ``Golf~2``."""
+    used, names = {t.lower() for t in taken}, []
+    for path in paths:
+        name, n = path, 1
+        while name.lower() in used:
+            n += 1
+            name = f"{path}~{n}"
+        used.add(name.lower())
+        names.append(name)
+    return names

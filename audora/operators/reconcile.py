@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from audora.functions import text as T
 from audora.functions.numbers import pct
 from audora.operators.scopes import top_k
-from audora.operators.stats import quantiles_from_ranks, ranked_values
+from audora.operators.stats import quantiles_from_ranks, ranked_values, store_counts
 
 RECORD_GAP_HIGH = 0.10
 GENDER_GAP_FLAG = 5.0
@@ -156,10 +156,10 @@ def income_comparison(a_income: DataFrame, b_bands: DataFrame, stores: DataFrame
     ``a_income``: ``store_id, income``; ``b_bands``: ``store_id, band``;
     ``stores``: one row per store to report.
     """
-    counts = a_income.groupBy("store_id", "income").agg(F.count(F.lit(1)).alias("c")).filter(F.col("income").isNotNull())
-    means = a_income.groupBy("store_id").agg(F.count("income").alias("a_n"), F.avg("income").alias("a_mean"))
+    counts = store_counts(a_income, ["income"]).filter(F.col("income").isNotNull())
+    means = counts.groupBy("store_id").agg(F.sum("c").alias("a_n"), (F.sum(F.col("income") * F.col("c")) / F.sum("c")).alias("a_mean"))
     medians = quantiles_from_ranks(ranked_values(counts, ["store_id"], "income"), ["store_id"], "income", [0.5], ["a_median"])
-    a_side = means.filter(F.col("a_n") > 0).join(medians.select("store_id", "a_median"), "store_id")
+    a_side = means.join(medians.select("store_id", "a_median"), "store_id")
     band_counts = b_bands.groupBy("store_id", "band").agg(F.count(F.lit(1)).alias("rows")).filter(T.has_text(F.col("band")))
     top = top_k(band_counts, ["store_id"], [F.col("rows").desc(), F.col("band").asc()], k)
     b_side = top.groupBy("store_id").agg(F.sort_array(F.collect_list(F.struct("rank", "band", "rows"))).alias("_top"))

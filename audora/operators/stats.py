@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from audora.operators.scopes import scoped_agg, top_k
+from audora.session import materialize
 
 
 def with_scopes(df: DataFrame, store_col: str = "store_id") -> DataFrame:
@@ -33,6 +34,15 @@ def with_scopes(df: DataFrame, store_col: str = "store_id") -> DataFrame:
     )
 
 
+def store_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Rows (``c``) per store and values of ``cols``, kept in the checkpoint folder.
+
+    Histograms and quantiles need several passes; they make them over these
+    counts, so the rows behind them are read once and never copied per scope.
+    """
+    return materialize(df.groupBy("store_id", *cols).agg(F.count(F.lit(1)).alias("c")))
+
+
 def scoped_value_counts(
     df: DataFrame,
     value_col: str,
@@ -104,23 +114,21 @@ def equal_width_histogram(
     maximum; when min = max the range is widened by 0.5 each way. ``n_bins``
     is a number or a function of (min, max) giving one per scope.
     """
-    values = df
-    stats = scoped_agg(values, list(group_cols), [F.min(value_col).alias("min_v"), F.max(value_col).alias("max_v")])
+    counted = store_counts(df, [*group_cols, value_col]).filter(F.col(value_col).isNotNull())
+    stats = scoped_agg(counted, list(group_cols), [F.min(value_col).alias("min_v"), F.max(value_col).alias("max_v")])
     edges = _histogram_edges(stats.filter(F.col("min_v").isNotNull()), n_bins)
     keys = ["scope", "store_id", *group_cols]
     cond = [F.col(f"v.{k}").eqNullSafe(F.col(f"e.{k}")) for k in keys]
     # One row per scope on the right: Spark's adaptive planner broadcasts it
     # once the aggregate has run and its real size is known.
-    tagged = with_scopes(values.select("store_id", *group_cols, value_col)).alias("v").join(edges.alias("e"), cond)
+    tagged = with_scopes(counted).alias("v").join(edges.alias("e"), cond)
     x = F.col(f"v.{value_col}")
     lo, hi, n = F.col("e.h_lo"), F.col("e.h_hi"), F.col("e.h_n")
     raw = F.floor((x - lo) * (n / (hi - lo)))
-    # greatest/least skip NULLs, so a missing value must be kept out explicitly.
-    bin_no = F.when(x.isNotNull(), F.least(F.greatest(raw, F.lit(0)), n - 1)).cast("int")
+    bin_no = F.least(F.greatest(raw, F.lit(0)), n - 1).cast("int")
     counts = (
         tagged.groupBy(*[F.col(f"v.{k}").alias(k) for k in keys], bin_no.alias("bin"))
-        .agg(F.count(F.lit(1)).alias(count_name))
-        .filter(F.col("bin").isNotNull())
+        .agg(F.sum("v.c").alias(count_name))
         .alias("c")
     )
     all_bins = edges.select(
@@ -264,16 +272,26 @@ def exact_quantiles(
     names: Sequence[str] = ("q1", "median", "q3"),
     group_cols: Sequence[str] = (),
 ) -> DataFrame:
-    """Exact quantiles with linear interpolation, per scope.
+    """Exact quantiles with linear interpolation, per scope."""
+    counted = store_counts(df, [*group_cols, value_col])
+    return quantiles_from_counts(counted, value_col, probs, names, group_cols)
+
+
+def quantiles_from_counts(
+    counted: DataFrame,
+    value_col: str,
+    probs: Sequence[float] = (0.25, 0.5, 0.75),
+    names: Sequence[str] = ("q1", "median", "q3"),
+    group_cols: Sequence[str] = (),
+) -> DataFrame:
+    """Exact quantiles per scope from :func:`store_counts`.
 
-    Values are first reduced to (scope, value, count) by a distributed
-    aggregate; ranks are then found bucket by bucket (see
-    :func:`ranked_values`). Returns ``scope, store_id, *group_cols, n, <names>``.
+    Ranks are found bucket by bucket (see :func:`ranked_values`). Returns
+    ``scope, store_id, *group_cols, n, <names>``.
     """
     keys = ["scope", "store_id", *group_cols]
-    counts = scoped_agg(df, [*group_cols, value_col], [F.count(F.lit(1)).alias("c")]).filter(
-        F.col(value_col).isNotNull()
-    )
+    known = counted.filter(F.col(value_col).isNotNull())
+    counts = scoped_agg(known, [*group_cols, value_col], [F.sum("c").alias("c")])
     return quantiles_from_ranks(ranked_values(counts, keys, value_col), keys, value_col, probs, names)
 
 

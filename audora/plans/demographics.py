@@ -13,6 +13,7 @@ from audora.operators import payload as PL
 from audora.operators import profiles as PR
 from audora.operators import stats as S
 from audora.operators.scopes import join_scopes, scoped_agg
+from audora.session import materialize
 from audora.sources import inputs
 
 
@@ -181,7 +182,8 @@ def targeting_facts(spark: SparkSession, base: str) -> DataFrame:
     """
     m = inputs.matches(spark, base, "A")
     prof = PR.profile_a(m)
-    stats = I.interest_statistics(I.interest_scores(m))
+    # Read twice below: a row per scope and interest.
+    stats = materialize(I.interest_statistics(I.interest_scores(m)))
     states = D.top_shares(prof, "state", 3).select("scope", "store_id", F.col("rank"), F.col("state").alias("v"), F.lit("state").alias("kind"))
     hv = I.high_value(stats, 2).select("scope", "store_id", "rank", F.col("interest").alias("v"), F.lit("high_value").alias("kind"))
     em = I.emerging(stats, min_users=50, k=1).select("scope", "store_id", "rank", F.col("interest").alias("v"), F.lit("emerging").alias("kind"))

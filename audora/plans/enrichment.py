@@ -8,13 +8,14 @@ tagged profile snapshot, and are safe to run again after a failure.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audora.operators import enrich as E
 from audora.operators import tagging as G
-from audora.session import checkpoint_root
+from audora.session import checkpoint_root, path_exists
 from audora.sources import inputs, sinks
 from audora.sources.tables import read_lookups, read_profiles, read_roster, read_roster_csv
 
@@ -29,11 +30,29 @@ def pending_enrichment(spark: SparkSession, base: str, start: int | None = None,
 
 
 def enrich_new_emails(
-    spark: SparkSession, base: str, start: int | None = None, end: int | None = None, run_ts: dt.datetime | None = None
+    spark: SparkSession,
+    base: str,
+    start: int | None = None,
+    end: int | None = None,
+    run_ts: dt.datetime | None = None,
+    additions: str | None = None,
 ) -> DataFrame:
-    """Profiles to append for pending roster emails whose vendor lookup succeeded."""
-    pending = E.pending_emails(inputs.roster(spark, base), inputs.profiles(spark, base), start, end)
-    return E.new_profiles(pending, inputs.lookups(spark, base), _run_ts(run_ts))
+    """Append profiles for pending roster emails whose vendor lookup succeeded; return the new ones.
+
+    The given profiles stay as they are. What is new goes to the folder
+    ``additions`` (by default a fresh one under the session's checkpoint
+    folder), which continues them: an email in either is no longer pending, so
+    another run with the same folder appends nothing twice.
+    """
+    additions = additions or f"{checkpoint_root(spark)}/profile_additions/{uuid.uuid4().hex}"
+    known = inputs.profiles(spark, base).select("email")
+    if path_exists(spark, additions):
+        known = known.unionByName(spark.read.schema("email string").parquet(additions).select("email"))
+    pending = E.pending_emails(inputs.roster(spark, base), known, start, end)
+    new = E.new_profiles(pending, inputs.lookups(spark, base), _run_ts(run_ts))
+    run = f"{additions}/run={uuid.uuid4().hex}"
+    new.write.parquet(run)
+    return spark.read.schema(new.schema).parquet(run)
 
 
 def enrich_lookup_status(spark: SparkSession, base: str) -> DataFrame:

@@ -9,6 +9,7 @@ from audora.functions import text as T
 from audora.operators import payload as PL
 from audora.operators import profiles as PR
 from audora.operators.scopes import scoped_agg
+from audora.session import materialize
 from audora.sources import inputs
 
 
@@ -48,19 +49,18 @@ def flatten_paths(spark: SparkSession, base: str) -> DataFrame:
     return a.unionByName(b)
 
 
-def widen_paths(spark: SparkSession, base: str, vendor: str = "A") -> DataFrame:
-    """One wide row per vendor match row, one column per path seen anywhere.
+def widen_paths(spark: SparkSession, base: str) -> DataFrame:
+    """One wide row per match row of either vendor, one column per path seen anywhere.
 
-    The match table's email and store id override payload paths of the same
-    name. Meant as a bounded export; analyses read the narrow profiles.
+    The match tables' email and store id override payload paths of the same
+    name. Of paths that differ only in case, the later ones in order are named
+    ``path~2``, ``path~3`` and so on, since Spark's column names ignore case.
     """
-    m = inputs.matches(spark, base, vendor)
-    flat = PL.flatten_vendor_a(m) if vendor.upper() == "A" else PL.flatten_vendor_b(m)
-    paths = sorted(
-        p for p in (r[0] for r in flat.select("path").distinct().collect()) if p not in ("email", "external_store_id")
-    )
-    wide = PL.widen(flat.select("record_id", "path", "value"), "record_id", paths)
-    return m.select("record_id", "email", "external_store_id").join(wide, "record_id", "left")
+    flat = materialize(flatten_paths(spark, base))
+    keys = ["vendor", "record_id", "email", "external_store_id"]
+    paths = [r.path for r in flat.select("path").distinct().orderBy("path").collect() if r.path not in keys[2:]]
+    wide = PL.widen(flat, keys[:2], paths).toDF(*keys[:2], *PL.column_names(paths, keys))
+    return _both_vendors(spark, base).select(*keys).join(wide, keys[:2], "left")
 
 
 def resolve_fields(spark: SparkSession, base: str) -> DataFrame:

@@ -60,14 +60,13 @@ def emails_union(spark: SparkSession, base: str) -> DataFrame:
     return _membership(spark, base).filter(F.col("email").isNotNull()).select("store_id", "email")
 
 
-def _comparison(spark: SparkSession, base: str) -> DataFrame:
-    """Both vendors' counts per store, kind and value, from one parse of each table.
+def _comparison(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Counts per store, kind and value of both vendors' profiles, from one parse of each table.
 
     The aggregate is small (one row per distinct value per store) and every
     comparison section reads it, so it is checkpointed once rather than
     recomputed, with its payload parsing, by each section.
     """
-    a, b = _profiles(spark, base)
     cols = ["store_id", "gender", "state", "city"]
     rows = R.tagged_rows(a.select(*cols), b.select("store_id", "gender", F.col("state_compare").alias("state"), "city"), cols)
     return materialize(R.comparison_counts(rows.withColumn("gender", T.normalize_gender(F.col("gender")))))
@@ -75,13 +74,13 @@ def _comparison(spark: SparkSession, base: str) -> DataFrame:
 
 def compare_gender(spark: SparkSession, base: str) -> DataFrame:
     """Normalised gender counts per store for both vendors, as shares of all rows, flagged at 5 points."""
-    cc = _comparison(spark, base)
+    cc = _comparison(*_profiles(spark, base))
     return R.gender_comparison(R.compared_values(cc), R.counts_per_store(cc))
 
 
 def compare_top_places(spark: SparkSession, base: str) -> DataFrame:
     """Each vendor's top ten states and cities per store, aligned, with unequal counts flagged."""
-    return R.place_comparison(R.compared_values(_comparison(spark, base)))
+    return R.place_comparison(R.compared_values(_comparison(*_profiles(spark, base))))
 
 
 def compare_income(spark: SparkSession, base: str) -> DataFrame:
@@ -97,7 +96,7 @@ def compare_income(spark: SparkSession, base: str) -> DataFrame:
 
 def vendor_anomalies(spark: SparkSession, base: str) -> DataFrame:
     """Disagreements between the vendors per store, graded by five fixed rules."""
-    cc = _comparison(spark, base)
+    cc = _comparison(*_profiles(spark, base))
     counts = R.counts_per_store(cc)
     overlap = R.overlap_summary(_membership(spark, base))
     values = R.compared_values(cc)
@@ -111,7 +110,7 @@ def vendor_comparison_report(spark: SparkSession, base: str) -> DataFrame:
     records, emails, gender, state, city, income and anomaly.
     """
     a, b = _profiles(spark, base)
-    cc = _comparison(spark, base)
+    cc = _comparison(a, b)
     counts = R.counts_per_store(cc)
     overlap = R.overlap_summary(_membership(spark, base))
     values = R.compared_values(cc)

@@ -69,3 +69,9 @@ def test_every_window_is_partitioned(spark, sf0001, query):
 def test_detector_sees_an_unpartitioned_window(spark, sf0001):
     # The ten-row ranking of top stores numbers its rows with a global window.
     assert 0 in window_partition_sizes(enrichment.top_stores(spark, sf0001))
+
+
+@pytest.mark.parametrize("query", [demographics.money_stats, demographics.money_histogram, demographics.age_histogram], ids=lambda q: q.__name__)
+def test_statistics_read_counts_instead_of_payloads(spark, sf0001, query):
+    plan = plan_text(query(spark, sf0001))
+    assert "FileScan" not in plan and "ExistingRDD" in plan
