@@ -48,8 +48,8 @@ def _vector(text: str, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def fit(texts: DataFrame, max_rows: int = 4_096) -> LanguageModel:
     """Learn from ``texts(text, lang)``; rows with a null in either, or without a letter, are left out.
 
-    Document frequencies use every row. About ``max_rows`` rows, chosen by a hash of
-    the text, train the weights in one task; a fifth of them sets the temperature.
+    Document frequencies use every row. At most about ``max_rows`` distinct texts, chosen by
+    a hash, train the weights in one task; a fifth of them sets the temperature.
     Without any row the model knows no language and every text is undetermined.
     """
     spark = texts.sparkSession
@@ -77,7 +77,8 @@ def fit(texts: DataFrame, max_rows: int = 4_096) -> LanguageModel:
         weights = ftrl.train(data[held:], 1 << BITS, len(languages), alpha=1.0, l1=0.02, l2=0.02, epochs=4).astype(np.float32)
         return pd.DataFrame({"languages": [languages], "weights": [weights.ravel()], "temperature": [_temperature(data[:held], weights)]})
 
-    sample = rows.where(hash_share(F.col("text"), total, max_rows)).mapInArrow(vectors, "lang string, bins array<int>, tfidf array<float>")
+    # Copies share a hash, so each text is taken once: a group of any size adds one row.
+    sample = rows.where(hash_share(F.col("text"), total, max_rows)).distinct().mapInArrow(vectors, "lang string, bins array<int>, tfidf array<float>")
     # One task for all: the sample is bounded.
     fitted = sample.groupBy().applyInPandas(trained, "languages array<string>, weights array<float>, temperature double").first()
     if fitted is None:

@@ -37,8 +37,8 @@ def fit(texts: DataFrame, max_rows: int = 16_384, min_chi2: float = 20.0) -> Tox
     """Learn from ``texts(text, label)``; null texts and labels other than 0 and 1 are left out.
 
     Log-count ratios use every row. The linear weights are fitted in one task on
-    about ``max_rows`` rows, chosen by a hash of the text, with only the selected
-    n-grams. Without rows of both labels every text scores the toxic share (0.5 if
+    at most about ``max_rows`` distinct texts, chosen by a hash, with only the
+    selected n-grams. Without rows of both labels every text scores the toxic share (0.5 if
     there are no rows).
     """
     bound_batches(texts.sparkSession)
@@ -76,7 +76,8 @@ def fit(texts: DataFrame, max_rows: int = 16_384, min_chi2: float = 20.0) -> Tox
         used = np.flatnonzero(found)
         return pd.DataFrame({"bins": [used.astype(np.int32)], "weights": [found[used]]})
 
-    sample = rows.where(hash_share(F.col("text"), total, max_rows)).mapInArrow(selected, "label int, bins array<int>")
+    # Copies share a hash, so each text is taken once: a group of any size adds one row.
+    sample = rows.where(hash_share(F.col("text"), total, max_rows)).distinct().mapInArrow(selected, "label int, bins array<int>")
     # One task for all: the sample is bounded.
     fitted = sample.groupBy().applyInPandas(trained, "bins array<int>, weights array<double>").first()
     used = np.zeros((1 << BITS) + 1)
