@@ -8,6 +8,8 @@ aggregated per scope.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,16 +30,18 @@ HIGH_SCORE = 7
 MODERATE_SCORE = 4
 
 
-def interest_scores(matches: DataFrame) -> DataFrame:
+def interest_scores(matches: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every numeric vendor A interest score: ``record_id, store_id, interest_key, interest, score``.
 
     Leaves whose path contains ``interests.`` (except the id and creation
-    date) with a value that reads as a number. No range check.
+    date) with a value that reads as a number. No range check. Columns of ``matches``
+    named in ``keep`` come last.
     """
-    base = with_attributes(matches.select("record_id", "external_store_id", "payload"))
+    base = with_attributes(matches.select("record_id", "external_store_id", "payload", *keep))
     leaves = with_leaf_nodes(base, "attrs", VENDOR_A_PREFIX, levels(matches, "A"), keep_leaf=_is_interest_path).select(
         "record_id",
         F.col("external_store_id").alias("store_id"),
+        *keep,
         F.explode_outer("_nodes").alias("n"),
     ).filter(F.col("n").isNotNull())
     path = F.col("n.path")
@@ -47,24 +51,44 @@ def interest_scores(matches: DataFrame) -> DataFrame:
         "store_id",
         T.last_segment(path).alias("interest_key"),
         complete(F.col("n"), J.json_number(F.col("n.node"))).cast("double").alias("score"),
+        *keep,
     ).filter(F.col("score").isNotNull())
-    return scored.select("record_id", "store_id", "interest_key", T.interest_label(F.col("interest_key")).alias("interest"), "score")
+    return scored.select("record_id", "store_id", "interest_key", T.interest_label(F.col("interest_key")).alias("interest"), "score", *keep)
+
+
+def score_counts(scores: DataFrame) -> DataFrame:
+    """``n`` scores for each store, interest and score: all that statistics need, in far fewer rows."""
+    return scores.groupBy("store_id", "interest", "score").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _total(n: Column, where: Column) -> Column:
+    return F.coalesce(F.sum(F.when(where, n)), F.lit(0)).cast("bigint")
 
 
 def interest_statistics(scores: DataFrame) -> DataFrame:
-    """Per scope and interest label: users, mean, high/moderate/low counts, weighted score."""
+    """Per scope and interest label: users, mean, high/moderate/low counts, weighted score.
+
+    ``scores`` are single scores or the result of :func:`score_counts`.
+    """
     s = F.col("score")
-    agg = scoped_agg(
-        scores,
-        ["interest"],
-        [
+    if "n" in scores.columns:
+        n = F.col("n")
+        aggs = [
+            F.sum(n).alias("users"),
+            (F.sum(s * n) / F.sum(n)).alias("mean_score"),
+            _total(n, s >= HIGH_SCORE).alias("high"),
+            _total(n, (s >= MODERATE_SCORE) & (s < HIGH_SCORE)).alias("moderate"),
+            _total(n, s < MODERATE_SCORE).alias("low"),
+        ]
+    else:
+        aggs = [
             F.count(F.lit(1)).alias("users"),
             F.avg(s).alias("mean_score"),
             F.count_if(s >= HIGH_SCORE).alias("high"),
             F.count_if((s >= MODERATE_SCORE) & (s < HIGH_SCORE)).alias("moderate"),
             F.count_if(s < MODERATE_SCORE).alias("low"),
-        ],
-    )
+        ]
+    agg = scoped_agg(scores, ["interest"], aggs)
     return agg.select(
         "scope", "store_id", "interest", "users", "mean_score", "high", "moderate", "low",
         (F.col("users") * F.col("mean_score")).alias("weighted_score"),
@@ -138,13 +162,17 @@ def overview(stats: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def score_histogram(scores: DataFrame) -> DataFrame:
-    """Pooled scores per scope in unit bins 1..9 (bin 9 also holds 10), with the pooled mean."""
+    """Pooled scores per scope in unit bins 1..9 (bin 9 also holds 10), with the pooled mean.
+
+    ``scores`` are single scores or the result of :func:`score_counts`.
+    """
     s = F.col("score")
+    n = F.col("n") if "n" in scores.columns else F.lit(1)
     bin_no = F.when((s >= 1) & (s < 10), F.floor(s)).when(s == 10, F.lit(9))
     agg = scoped_agg(
         scores,
         [],
-        [F.avg(s).alias("pooled_mean"), *[F.count_if(bin_no == b).alias(f"b{b}") for b in range(1, 10)]],
+        [(F.sum(s * n) / F.sum(n)).alias("pooled_mean"), *[_total(n, bin_no == b).alias(f"b{b}") for b in range(1, 10)]],
     )
     bins = F.array(*[F.struct(F.lit(b).alias("bin"), F.col(f"b{b}").alias("scores")) for b in range(1, 10)])
     return agg.select("scope", "store_id", F.inline(bins), "pooled_mean").select(
@@ -207,21 +235,30 @@ def interest_signals(matches: DataFrame) -> DataFrame:
     return hits.select("record_id", "store_id", F.col("hit.source").alias("source"), "path", F.col("hit.label").alias("label"))
 
 
+def mention_counts(signals: DataFrame) -> DataFrame:
+    """``n`` signals for each store, source and label."""
+    return signals.groupBy("store_id", "source", "label").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _mentions(signals: DataFrame) -> Column:
+    return (F.sum("n") if "n" in signals.columns else F.count(F.lit(1))).alias("mentions")
+
+
 def signal_counts(signals: DataFrame) -> DataFrame:
-    """Mentions per scope and label across all rules."""
-    return scoped_agg(signals, ["label"], [F.count(F.lit(1)).alias("mentions")]).select(
+    """Mentions per scope and label across all rules; ``signals`` are single ones or :func:`mention_counts`."""
+    return scoped_agg(signals, ["label"], [_mentions(signals)]).select(
         "scope", "store_id", "label", "mentions"
     )
 
 
 def top_signal_lists(signals: DataFrame, k: int = 15) -> DataFrame:
-    """Top-k labels per scope for all signals, trends only and surveys only."""
+    """Top-k labels per scope for all signals, trends only and surveys only; takes what :func:`signal_counts` takes."""
     lists = F.filter(
         F.array(F.lit("all"), F.when(F.col("source") == "trend", "trend"), F.when(F.col("source") == "survey", "survey")),
         lambda x: x.isNotNull(),
     )
-    tagged = signals.select("store_id", "label", F.explode(lists).alias("list"))
-    counts = scoped_agg(tagged, ["list", "label"], [F.count(F.lit(1)).alias("mentions")])
+    tagged = signals.withColumn("list", F.explode(lists))
+    counts = scoped_agg(tagged, ["list", "label"], [_mentions(signals)])
     ranked = top_k(counts, ["scope", "store_id", "list"], _order("mentions", "label"), k)
     return ranked.select("scope", "store_id", "list", F.col("rank").cast("int").alias("rank"), "label", "mentions")
 

@@ -7,6 +7,7 @@ variant, so the full payload is never flattened on the hot path.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -52,14 +53,20 @@ def coerced_numbers(matches: DataFrame) -> DataFrame:
     )
 
 
-def profile_a(matches: DataFrame) -> DataFrame:
+def with_normal_gender(profile: DataFrame) -> DataFrame:
+    """``profile`` with its gender as Male, Female, NULL or the untouched original."""
+    return profile.withColumn("gender", T.normalize_gender(F.col("gender")))
+
+
+def profile_a(matches: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One typed row per vendor A match row, rows without attributes included.
 
     Text fields are the JSON string values unchanged; numbers follow the
     tolerant rule of :func:`audora.functions.json.json_number`; ``home_owner``
     only from a JSON boolean; ``marital`` is labelled (Not disclosed when absent).
+    Columns of ``matches`` named in ``keep`` come last.
     """
-    base = with_attributes(matches.select("record_id", "email", "external_store_id", "payload"))
+    base = with_attributes(matches.select("record_id", "email", "external_store_id", "payload", *keep))
     a = F.col("attrs")
     strings = [J.json_string(J.get(a, path)).alias(name) for name, path in VENDOR_A_STRINGS.items()]
     numbers = {name: J.json_number(J.get(a, path)) for name, path in VENDOR_A_NUMBERS.items()}
@@ -75,9 +82,10 @@ def profile_a(matches: DataFrame) -> DataFrame:
         numbers["lifestyle"].alias("lifestyle"),
         J.json_boolean(J.get(a, ["family", "home_owner"])).alias("home_owner"),
         T.marital_label(J.json_string(J.get(a, ["estimated_married"]))).alias("marital"),
+        *keep,
     )
     # Written after the select so the midpoint reuses the extracted bounds.
-    return out.withColumn("wealth_mid", (F.col("wealth_lo") + F.col("wealth_hi")) / 2).select(*PROFILE_A_COLUMNS)
+    return out.withColumn("wealth_mid", (F.col("wealth_lo") + F.col("wealth_hi")) / 2).select(*PROFILE_A_COLUMNS, *keep)
 
 
 # --------------------------------------------------------------------------- vendor B
@@ -170,15 +178,16 @@ def resolve_vendor_b(
     return chosen
 
 
-def profile_b(matches: DataFrame, resolved: dict[str, Resolved | None] | None = None) -> DataFrame:
+def profile_b(matches: DataFrame, resolved: dict[str, Resolved | None] | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """One typed row per vendor B match row; each field from its resolved path.
 
     Values are the leaf texts unchanged (``age`` made numeric). A row lacking
-    the chosen path gets NULL even when another candidate exists in it.
+    the chosen path gets NULL even when another candidate exists in it. Columns of
+    ``matches`` named in ``keep`` come last.
     """
     if resolved is None:
         resolved = resolve_vendor_b(matches)
-    base = with_parsed(matches.select("record_id", "email", "external_store_id", "payload"), "B")
+    base = with_parsed(matches.select("record_id", "email", "external_store_id", "payload", *keep), "B")
     doc = F.col("doc")
 
     def field(name: str) -> Column:
@@ -194,4 +203,5 @@ def profile_b(matches: DataFrame, resolved: dict[str, Resolved | None] | None =
         F.col("external_store_id").alias("store_id"),
         *[field(n) for n in PROFILE_B_COLUMNS[3:]],
         *([field("state_compare")] if "state_compare" in resolved else []),
+        *keep,
     )

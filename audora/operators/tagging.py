@@ -44,6 +44,17 @@ def latest_store_info(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def name_history(cleaned: DataFrame) -> DataFrame:
+    """Every name given to each store id, with its first and last roster position and its rows.
+
+    Names are compared exactly, so a change of case is a name of its own.
+    """
+    named = cleaned.filter(F.col("store_id").isNotNull() & F.col("store_name").isNotNull())
+    return named.groupBy("store_id", "store_name").agg(
+        F.min("row_no").alias("first_row_no"), F.max("row_no").alias("last_row_no"), F.count(F.lit(1)).alias("roster_rows")
+    )
+
+
 def apply_store_info(profiles: DataFrame, updates: DataFrame, run_ts: Column) -> DataFrame:
     """New profile rows: matched profiles take the new values where present and are stamped.
 

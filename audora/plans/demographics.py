@@ -122,20 +122,25 @@ def wealth_brackets(spark: SparkSession, base: str) -> DataFrame:
     must occur as leaves somewhere in it.
     """
     m = inputs.matches(spark, base, "A")
-    attrs = PL.with_attributes(m.select("payload"))
+    return wealth_counts(PR.profile_a(m), has_wealth_bounds(m))
+
+
+def has_wealth_bounds(matches: DataFrame) -> bool:
+    """Whether both wealth bounds occur as leaves anywhere in vendor A's table."""
+    attrs = PL.with_attributes(matches.select("payload"))
     bounds = [J.get(F.col("attrs"), ["family", "estimated_wealth", i]) for i in (0, 1)]
-    row = attrs.agg(
-        *[F.max(F.when(b.isNotNull() & ~J.is_container(b), 1)).alias(f"w{i}") for i, b in enumerate(bounds)]
-    ).first()
-    has_wealth = row is not None and bool(row["w0"]) and bool(row["w1"])
-    prof = PR.profile_a(m)
+    row = attrs.agg(*[F.max(F.when(b.isNotNull() & ~J.is_container(b), 1)).alias(f"w{i}") for i, b in enumerate(bounds)]).first()
+    return bool(row["w0"]) and bool(row["w1"])
+
+
+def wealth_counts(profile: DataFrame, has_wealth: bool) -> DataFrame:
+    """Users per bracket of the wealth midpoint, or of income if the table ``has_wealth`` bounds nowhere."""
     if has_wealth:
-        out = S.bracket_counts(prof.select("store_id", "wealth_mid"), "wealth_mid", D.WEALTH_EDGES, D.WEALTH_LABELS)
-        basis = "wealth"
+        out = S.bracket_counts(profile.select("store_id", "wealth_mid"), "wealth_mid", D.WEALTH_EDGES, D.WEALTH_LABELS)
     else:
-        out = S.bracket_counts(prof.select("store_id", "income"), "income", D.WEALTH_FALLBACK_EDGES, D.WEALTH_FALLBACK_LABELS)
-        basis = "income"
-    return out.select("scope", "store_id", F.lit(basis).alias("basis"), "bracket_no", "bracket", "users")
+        out = S.bracket_counts(profile.select("store_id", "income"), "income", D.WEALTH_FALLBACK_EDGES, D.WEALTH_FALLBACK_LABELS)
+    basis = F.lit("wealth" if has_wealth else "income").alias("basis")
+    return out.select("scope", "store_id", basis, "bracket_no", "bracket", "users")
 
 
 def financial_bands(spark: SparkSession, base: str, k: int = 12) -> DataFrame:
@@ -181,9 +186,12 @@ def targeting_facts(spark: SparkSession, base: str) -> DataFrame:
     interest (at least 50 users) and the mean income when it is positive.
     """
     m = inputs.matches(spark, base, "A")
-    prof = PR.profile_a(m)
-    # Read twice below: a row per scope and interest.
-    stats = materialize(I.interest_statistics(I.interest_scores(m)))
+    # Read twice: a row per scope and interest.
+    return facts_per_scope(PR.profile_a(m), materialize(I.interest_statistics(I.interest_scores(m))))
+
+
+def facts_per_scope(prof: DataFrame, stats: DataFrame) -> DataFrame:
+    """The targeting facts from vendor A's profiles and interest statistics."""
     states = D.top_shares(prof, "state", 3).select("scope", "store_id", F.col("rank"), F.col("state").alias("v"), F.lit("state").alias("kind"))
     hv = I.high_value(stats, 2).select("scope", "store_id", "rank", F.col("interest").alias("v"), F.lit("high_value").alias("kind"))
     em = I.emerging(stats, min_users=50, k=1).select("scope", "store_id", "rank", F.col("interest").alias("v"), F.lit("emerging").alias("kind"))

@@ -143,6 +143,40 @@ def tag_store_info(spark: SparkSession, base: str, run_ts: dt.datetime | None =
     return read_profiles(spark, path)
 
 
+def run_publication(
+    spark: SparkSession, roster: DataFrame, lookups: DataFrame, profiles: DataFrame, root: str, run_ts: dt.datetime
+) -> tuple[str, str]:
+    """Enrich new customers, tag stores, and publish all profiles as match rows.
+
+    Returns the folders of the new profile snapshot and of the match table, both
+    new under ``root``. A run that stops leaves ``profiles`` as they were, so
+    running it again adds no email twice; emails whose lookups failed stay pending.
+    """
+    stamp = F.lit(run_ts).cast("timestamp")
+    new = E.new_profiles(E.pending_emails(roster, profiles), lookups, stamp)
+    everyone = profiles.unionByName(new, allowMissingColumns=True)
+    snapshot = sinks.write_snapshot(tagged_profiles(roster, everyone, stamp), f"{root}/profiles", run_ts)
+    rows = read_profiles(spark, snapshot).select(
+        F.monotonically_increasing_id().alias("record_id"),
+        "email",
+        F.col("data").alias("response_json"),
+        "external_store_id",
+        F.col("processed_at").alias("created_at"),
+    )
+    return snapshot, sinks.write_snapshot(rows, f"{root}/matches", run_ts)
+
+
+def publish_matches(spark: SparkSession, base: str, run_ts: dt.datetime | None = None) -> DataFrame:
+    """Bring vendor A's match table up to date from the roster and return its rows.
+
+    The given tables stay as they are; the results go under the session's checkpoint folder.
+    """
+    run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    tables = [read(spark, base) for read in (inputs.roster, inputs.lookups, inputs.profiles)]
+    _, matches = run_publication(spark, *tables, f"{checkpoint_root(spark)}/published", run_ts)
+    return spark.read.parquet(matches).select("email", "response_json", "external_store_id")
+
+
 def tag_audit_rows(spark: SparkSession, base: str) -> DataFrame:
     """Every roster row classed by tagging outcome: updated, not_found or error."""
     return G.audit_rows(G.clean_roster(inputs.roster(spark, base)), inputs.profiles(spark, base))

@@ -20,6 +20,7 @@ from audora.operators import demographics as D
 from audora.operators import interests as I
 from audora.operators import profiles as PR
 from audora.operators import stats as S
+from audora.plans.demographics import facts_per_scope, has_wealth_bounds, wealth_counts
 from audora.session import checkpoint_root, materialize
 from audora.sources import inputs, sinks
 
@@ -47,15 +48,15 @@ def audience_report_a(spark: SparkSession, base: str) -> DataFrame:
     """The whole vendor A audience report, overall and per store, as report lines.
 
     Sections: summary, geography (top states and cities, concentration),
-    demographics (gender, marital, education, family size, lifestyle),
-    finances (income and wealth statistics, brackets, histograms, affluence)
-    and interests (statistics, top lists, high-value, emerging, mass-market,
-    score histogram) plus the targeting facts.
+    demographics (gender, marital, education, family size, lifestyle,
+    political party), finances (income and wealth statistics, brackets, histograms,
+    affluence, income by tenure) and interests (overview, statistics, top lists,
+    high-value, emerging, mass-market, score histogram) plus the targeting facts.
     """
     m = inputs.matches(spark, base, "A")
     prof = materialize(PR.profile_a(m))
-    scores = materialize(I.interest_scores(m))
-    stats = I.interest_statistics(scores)
+    scores = materialize(I.score_counts(I.interest_scores(m)))
+    stats = materialize(I.interest_statistics(scores))
     rows = I.match_rows(m)
     c = F.col
     parts = [
@@ -68,16 +69,20 @@ def audience_report_a(spark: SparkSession, base: str) -> DataFrame:
         _lines(D.distribution(prof, "education"), "education", c("education"), {"users": c("users")}),
         _lines(D.distribution(prof, "members"), "family_size", c("members"), {"users": c("users")}),
         _lines(D.top_lifestyle(prof), "lifestyle", c("segment"), {"users": c("users"), "pct_of_top": c("pct_of_top")}, c("rank")),
+        _lines(D.distribution(prof, "party"), "party", c("party"), {"users": c("users")}),
+        _lines(D.income_by_owner(prof), "income_by_tenure", F.when(c("home_owner"), "owner").otherwise("renter"), {"users": c("users"), "mean_income": c("mean_income")}),
         _lines(D.affluence(prof), "affluence", F.lit("rows"), {"rows": c("rows"), "pct_home_owner": c("pct_home_owner"), "pct_income_over_75k": c("pct_income_over_75k")}),
         _lines(D.money_statistics(prof), "money_stats", c("measure"), {"n": c("n"), "mean": c("mean"), "q1": c("q1"), "median": c("median"), "q3": c("q3")}),
         _lines(S.bracket_counts(prof.select("store_id", "income"), "income", D.INCOME_EDGES, D.INCOME_LABELS),
                "income_brackets", c("bracket"), {"users": c("users")}, c("bracket_no")),
-        _lines(S.bracket_counts(prof.select("store_id", "wealth_mid"), "wealth_mid", D.WEALTH_EDGES, D.WEALTH_LABELS),
-               "wealth_brackets", c("bracket"), {"users": c("users")}, c("bracket_no")),
+        _lines(wealth_counts(prof, has_wealth_bounds(m)), "wealth_brackets", c("bracket"), {"users": c("users")}, c("bracket_no"), c("basis")),
         _lines(S.equal_width_histogram(D.money_long(prof), "value", 30, group_cols=["measure"]), "money_histogram", c("measure"),
                {"bin_lo": c("bin_lo"), "bin_hi": c("bin_hi"), "users": c("users")}, c("bin")),
         _lines(stats, "interest_stats", c("interest"),
                {"users": c("users"), "mean_score": c("mean_score"), "high": c("high"), "moderate": c("moderate"), "low": c("low"), "weighted_score": c("weighted_score")}),
+        _lines(I.overview(stats, rows), "interest_overview", F.lit("most_engaging"),
+               {"interests": c("interests"), "mean_of_means": c("mean_of_means"), "mean_score": c("most_engaging_mean")}, text=c("most_engaging")),
+        _lines(I.overview(stats, rows), "interest_overview", F.lit("most_popular"), {"users": c("most_popular_users")}, text=c("most_popular")),
         _lines(I.top_interest_lists(stats, rows), "top_interests", c("interest"), {"value": c("value"), "pct_of_rows": c("pct_of_rows")}, c("rank"), c("metric")),
         _lines(I.high_value(stats, 5), "high_value_interests", c("interest"),
                {"value_score": c("value_score"), "engagement_pct": c("engagement_pct"), "users": c("users")}, c("rank")),
@@ -85,6 +90,9 @@ def audience_report_a(spark: SparkSession, base: str) -> DataFrame:
         _lines(I.mass_market(stats, 5), "mass_market_interests", c("interest"), {"users": c("users"), "mean_score": c("mean_score")}, c("rank")),
         _lines(I.score_histogram(scores), "interest_score_histogram", c("bin"), {"scores": c("scores"), "pooled_mean": c("pooled_mean")}, c("bin")),
     ]
+    facts = facts_per_scope(prof, stats)
+    names = [n for n in facts.columns if n not in ("scope", "store_id", "mean_income")]
+    parts += [_lines(facts.filter(c(n).isNotNull()), "targeting", F.lit(n), {"mean_income": c("mean_income")}, text=c(n)) for n in names]
     return _union(parts)
 
 
@@ -96,7 +104,7 @@ def audience_report_b(spark: SparkSession, base: str) -> DataFrame:
     """
     m = inputs.matches(spark, base, "B")
     prof = materialize(PR.profile_b(m))
-    signals = materialize(I.interest_signals(m))
+    signals = materialize(I.mention_counts(I.interest_signals(m)))
     c = F.col
     parts = [
         _lines(D.summary(prof, "B"), "summary", F.lit("audience"), {"users": c("users"), "states": c("states"), "cities": c("cities")}),

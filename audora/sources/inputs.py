@@ -20,9 +20,9 @@ from audora.sources.tables import (
 VENDOR_TABLES = {"A": "matches_a", "B": "matches_b"}
 
 
-def matches(spark: SparkSession, base: str, vendor: str) -> DataFrame:
-    """Vendor ``A`` or ``B`` match rows: ``record_id, email, payload, external_store_id``."""
-    return read_matches(spark, table_path(base, VENDOR_TABLES[vendor.upper()]))
+def matches(spark: SparkSession, base: str, vendor: str, timed: bool = False) -> DataFrame:
+    """Vendor ``A`` or ``B`` match rows: ``record_id, email, payload, external_store_id``, and ``created_at`` if ``timed``."""
+    return read_matches(spark, table_path(base, VENDOR_TABLES[vendor.upper()]), time_column="created_at" if timed else None)
 
 
 def roster(spark: SparkSession, base: str) -> DataFrame:

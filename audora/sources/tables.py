@@ -56,19 +56,18 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+#: Session setting: how many tasks parse a match table. Unset, each split of its files is one.
+PARSE_TASKS = "spark.audora.parseTasks"
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
+    """Deal rows to as many tasks as the session sets in ``spark.audora.parseTasks``; unchanged if unset.
 
-    Payload parsing is CPU-bound; a small file stored as one row group would
-    otherwise be parsed by a single task. Large inputs already scan as many
-    partitions and are returned unchanged (no shuffle is added). The
-    round-robin exchange sorts locally first, so a retried task sees the same
-    rows.
+    Parsing payloads is CPU-bound, and a file written as one row group is one
+    split. Tables of many row groups need no setting.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    tasks = df.sparkSession.conf.get(PARSE_TASKS, None)
+    return df.repartition(int(tasks)) if tasks else df
 
 
 def read_matches(
@@ -79,11 +78,13 @@ def read_matches(
     store_column: str | None = "external_store_id",
     id_column: str = "record_id",
     fmt: str = "parquet",
+    time_column: str | None = None,
 ) -> DataFrame:
     """A vendor match table as ``record_id, email, payload, external_store_id``.
 
     Source column names are parameters; values are not trimmed or parsed. A
-    table without a store column gets a NULL store.
+    table without a store column gets a NULL store. With ``time_column``, that
+    column is added as ``created_at``.
     """
     raw = spark.read.format(fmt).load(path)
     store = F.col(store_column) if store_column else F.lit(None).cast("string")
@@ -93,6 +94,7 @@ def read_matches(
             F.col(email_column).cast("string").alias("email"),
             F.col(payload_column).cast("string").alias("payload"),
             store.cast("string").alias("external_store_id"),
+            *([F.col(time_column).cast("timestamp").alias("created_at")] if time_column else []),
         )
     )
 
@@ -138,8 +140,11 @@ def read_roster(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_roster_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A roster CSV export, all text, with its 1-based line position as ``row_no``.
+def read_roster_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+    """A roster CSV export, all text, with its 1-based row position as ``row_no``.
+
+    Quoted fields may hold line breaks, so one task reads each file. Where no field
+    does, ``line_breaks=False`` lets many tasks share a large file.
 
     Files are ordered by path and each file split by its start offset; inside a
     split Spark reads rows in file order, and consecutive rows of one split get
@@ -149,7 +154,8 @@ def read_roster_csv(spark: SparkSession, path: str) -> DataFrame:
     """
     raw = (
         spark.read.option("header", "true")
-        .option("multiLine", "false")
+        .option("multiLine", str(line_breaks).lower())
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .schema(ROSTER_TEXT_SCHEMA)

@@ -189,18 +189,18 @@ def start_tagging(
 ) -> StreamingQuery:
     """Tag profiles from roster rows as they arrive; each batch writes a new snapshot.
 
-    The per-email latest store id and name live in streaming state (keyed by
-    email), so a later non-blank roster value replaces an earlier one across
-    batches, and the snapshot of every batch equals one batch run over all
-    rows seen so far.
+    A batch tags the snapshot that the one before it left, so nothing is kept in
+    state. Roster rows arrive in order: a later non-blank value replaces an earlier
+    one, and every snapshot equals one run over all rows seen so far. A batch that
+    is repeated after a restart reads the same snapshot again.
     """
-    profiles = spark.read.schema(PROFILE_SCHEMA).parquet(profiles_path)
     cleaned = G.clean_roster(read_roster_stream(spark, roster_dir, max_files_per_trigger))
-    latest = G.latest_store_info(cleaned)
 
     def snapshot(batch: DataFrame, batch_id: int) -> None:
-        out = G.apply_store_info(profiles, batch, F.current_timestamp())
+        before = f"{snapshots_dir}/batch={batch_id - 1}" if batch_id else profiles_path
+        profiles = spark.read.schema(PROFILE_SCHEMA).parquet(before)
+        out = G.apply_store_info(profiles, G.latest_store_info(batch), F.current_timestamp())
         out.write.mode("overwrite").parquet(f"{snapshots_dir}/batch={batch_id}")
 
-    writer = latest.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir).foreachBatch(snapshot)
+    writer = cleaned.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(snapshot)
     return _trigger(writer, available_now, interval).start()

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from audora.plans import demographics, enrichment, interests, profiles, reconcile
+from audora.plans import customers, demographics, enrichment, interests, profiles, reconcile
 from audora.plans.reference_sql import available, reference_sql
 from compare import duckdb_rows, same_rows
 
 QUERIES = {
     name: getattr(mod, name)
-    for mod in (demographics, enrichment, interests, profiles, reconcile)
+    for mod in (customers, demographics, enrichment, interests, profiles, reconcile)
     for name in available()
     if hasattr(mod, name)
 }
