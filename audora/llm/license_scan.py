@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -22,16 +23,12 @@ from audora.llm.common import bound_batches
 # Patterns see lower-case words parted by single spaces.
 NAMES: dict[str, tuple[str, list[str]]] = {
     "agpl": ("affero", ["gnu affero general public", "affero general public", "affero gpl"]),
-    "apache": ("apache", ["apache software", "apache 2 0", "apache", "asl 2 0"]),
+    "apache": ("apache", ["apache software", "apache 2 0", "apache"]),
     "artistic": ("artistic", ["artistic 2 0", "perl artistic", "clarified artistic", "artistic"]),
     "beerware": ("beer", ["beer ware", "beerware"]),
     "boost": ("boost", ["boost software", "boost"]),
     "bsd": ("bsd", ["(?:new|revised|modified|simplified|original) bsd", "[0234] clause bsd", "bsd [0234] clause", "freebsd", "bsd style", "bsd"]),
     "cc0": ("cc0", ["cc0 1 0 universal", "cc0"]),
-    "cc-by": ("creative", ["creative commons attribution(?: [1-4] [05])?(?: international| unported)?"]),
-    "cc-by-nc": ("noncommercial", ["creative commons attribution non ?commercial(?: share ?alike| no ?derivatives)?"]),
-    "cc-by-nd": ("creative", ["creative commons attribution no ?derivatives"]),
-    "cc-by-sa": ("creative", ["creative commons attribution share ?alike"]),
     "cddl": ("common development", ["common development and distribution"]),
     "cecill": ("cecill", ["cecill [abc]", "cecill"]),
     "cpl": ("common public", ["common public"]),
@@ -62,6 +59,28 @@ NAMES: dict[str, tuple[str, list[str]]] = {
     "zpl": ("zope", ["zope public"]),
 }
 
+# The parts that follow "CC" or "Creative Commons", written out or abbreviated.
+_BY, _NC, _ND, _SA = "(?:attribution|by)", "(?:non ?commercial|nc)", "(?:no ?deriv(?:ative)?s?(?: works)?|nd)", "(?:share ?alike|sa)"
+CREATIVE_COMMONS = {
+    "cc-by": f"{_BY}(?! (?:{_NC}|{_ND}|{_SA}) )",
+    "cc-by-nc": f"{_BY} {_NC}(?: {_SA}| {_ND})?",
+    "cc-by-nd": f"{_BY} {_ND}",
+    "cc-by-sa": f"{_BY} {_SA}",
+}
+
+# Abbreviations that don't hold the keyword of the name in full; a version may follow.
+ABBREVIATED = {
+    "agpl": "agpl", "apache": "asl", "cddl": "cddl", "cpl": "cpl", "epl": "epl", "eupl": "eupl", "gfdl": "gfdl", "lgpl": "lgpl", "lppl": "lppl",
+    "mpl": "mpl", "ms-pl": "ms pl", "odbl": "odbl", "ofl": "ofl", "osl": "osl", "psf": "psf", "zpl": "zpl",
+}
+
+# Label, keyword and pattern of every name.
+_NAMED = [
+    *((label, keyword, name) for label, (keyword, names) in NAMES.items() for name in names),
+    *((label, start, rf"{start} {parts}(?: \d \d)?(?: international| unported| generic)?") for start in ("cc", "creative commons") for label, parts in CREATIVE_COMMONS.items()),
+    *((label, short, rf"(?:gnu )?{short}(?: ?v?\d(?: \d)*)?") for label, short in ABBREVIATED.items()),
+]
+
 # How a text states a license, strongest first; {} stands for a name.
 STATEMENTS = [
     r"(?:licensed|released|distributed|published|available|provided) under (?:the )?(?:terms of )?(?:the )?{}(?: licen[sc]e)?(?: (?:version |v)?\d(?: \d)*)?",
@@ -82,6 +101,9 @@ TEXTS: list[tuple[str, str, str]] = [
     ("apache", "apache", "www apache org licenses license 2 0"),
     ("gpl", "gnu", "www gnu org licenses(?: old licenses)? gpl"),
     ("cc-by", "creativecommons", r"creativecommons org licenses by \d"),
+    ("cc-by-nc", "creativecommons", r"creativecommons org licenses by nc(?: sa| nd)? \d"),
+    ("cc-by-nd", "creativecommons", r"creativecommons org licenses by nd \d"),
+    ("cc-by-sa", "creativecommons", r"creativecommons org licenses by sa \d"),
     ("cc0", "creativecommons", "creativecommons org publicdomain zero"),
     ("mpl", "mozilla", "mozilla org mpl"),
     ("unlicense", "public domain", "this is free and unencumbered software released into the public domain"),
@@ -102,7 +124,7 @@ class Rule:
 
 RULES = [
     *(Rule(label, keyword, text) for label, keyword, text in TEXTS),
-    *(Rule(label, keyword, statement.format(name)) for statement in STATEMENTS for label, (keyword, names) in NAMES.items() for name in names),
+    *(Rule(label, keyword, statement.format(name)) for statement in STATEMENTS for label, keyword, name in _NAMED),
 ]
 
 # Without one of these no rule can match.
@@ -126,13 +148,19 @@ def scan(docs: DataFrame, text: str = "text", out: str = "licenses") -> DataFram
 
     @F.pandas_udf(SCANNED)
     def found(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        rules = [(place, r.label, r.keyword, re.compile(rf"(?<= ){r.pattern}(?= )")) for place, r in enumerate(RULES)]
+        rules = _compiled()
         for texts in batches:
             yield pd.DataFrame([_scanned(t, rules) for t in texts], columns=["n_words", "phrases", "licenses"])
 
     return docs.withColumn(out, found(F.col(text)))
 
 
+@cache
+def _compiled() -> list[tuple[int, str, str, re.Pattern]]:
+    """Place, label, keyword and pattern of each rule, compiled once for all tasks of a worker."""
+    return [(place, r.label, r.keyword, re.compile(rf"(?<= ){r.pattern}(?= )")) for place, r in enumerate(RULES)]
+
+
 def _scanned(text: str | None, rules: list[tuple[int, str, str, re.Pattern]]) -> tuple[int, list[dict], list[dict]]:
     words = (text or "").encode().translate(NORMAL).split()
     line = b" %b " % b" ".join(words)

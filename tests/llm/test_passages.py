@@ -1,5 +1,8 @@
 """Benchmark passages and licenses, against plain searches."""
 
+import random
+import re
+
 import pytest
 from texts import ODD, frame, prose
 
@@ -89,3 +92,62 @@ def test_weaker_matches_inside_stronger_ones_go():
 def test_rules_are_many_and_each_is_gated():
     assert len(license_scan.RULES) > 200
     assert all(r.keyword for r in license_scan.RULES)
+
+
+# Statements made up for this test.
+STATED = {
+    "Licensed under CC BY-NC 4.0.": "cc-by-nc",
+    "SPDX-License-Identifier: CC-BY-NC-SA-4.0": "cc-by-nc",
+    "licensed under a Creative Commons Attribution-Non-Commercial 4.0 International License": "cc-by-nc",
+    "https://creativecommons.org/licenses/by-nc/4.0/": "cc-by-nc",
+    "released under CC-BY-SA 3.0": "cc-by-sa",
+    "under the Creative Commons Attribution-ShareAlike license": "cc-by-sa",
+    "Available under CC BY-ND": "cc-by-nd",
+    "Licensed under CC BY 4.0, Sandra": "cc-by",
+    "published under CC BY Sandra": "cc-by",
+    "SPDX-License-Identifier: LGPL-2.1-or-later": "lgpl",
+    "distributed under the GNU LGPLv3": "lgpl",
+    "SPDX-License-Identifier: AGPL-3.0-only": "agpl",
+    "AGPLv3 license": "agpl",
+    "subject to the terms of the MPL 2.0": "mpl",
+    "License: EPL-2.0": "epl",
+    "licensed under CDDL 1.0": "cddl",
+    "licensed under ASL 2.0": "apache",
+}
+
+
+def test_abbreviated_names(spark):
+    found = license_scan.scan(frame(spark, list(STATED))).orderBy("doc_id").collect()
+    assert {r.text: ",".join(x.label for x in r.licenses.licenses) for r in found} == STATED
+
+
+def sample(parsed, pick):
+    """A text that a parsed pattern may match, look-arounds aside."""
+    text = ""
+    for kind, value in parsed:
+        match str(kind):
+            case "LITERAL":
+                text += chr(value)
+            case "IN":
+                kind, value = pick.choice(value)
+                text += {"LITERAL": lambda v: chr(v), "RANGE": lambda v: chr(pick.randint(*v)), "CATEGORY": lambda v: pick.choice("0123456789")}[str(kind)](value)
+            case "BRANCH":
+                text += sample(pick.choice(value[1]), pick)
+            case "SUBPATTERN":
+                text += sample(value[-1], pick)
+            case "MAX_REPEAT":
+                text += "".join(sample(value[2], pick) for _ in range(pick.randint(value[0], min(value[1], 2))))
+            case other:
+                assert other in ("ASSERT", "ASSERT_NOT"), other
+    return text
+
+
+def test_every_match_holds_its_keyword():
+    pick = random.Random(5)
+    for rule in license_scan.RULES:
+        parsed = re._parser.parse(rule.pattern)
+        texts = [t for t in (f" {sample(parsed, pick)} " for _ in range(40)) if re.search(f"(?<= )(?:{rule.pattern})(?= )", t)]
+        assert texts, rule
+        for text in texts:
+            assert rule.keyword in text, (rule, text)
+            assert license_scan._ANY.search(text.encode()), (rule, text)
