@@ -39,8 +39,10 @@ Spans = list[tuple[int, int, int]]
 #: Below this code point all are letters, digits and signs of Latin scripts, with settled properties.
 LATIN_END = 0x0250
 
-# Control characters that some patterns take for white space go the safe way, too.
-_BEYOND_LATIN = re.compile("[^\x00-\x1b\x20-\u024f]").search
+# Control characters that some patterns take for white space go the safe way, too,
+# and so do capitals whose lower case lies beyond, such as the dotted I.
+_LATIN = "".join(c for c in map(chr, range(LATIN_END)) if c not in "\x1c\x1d\x1e\x1f" and ord(max(c.lower())) < LATIN_END)
+_BEYOND_LATIN = re.compile(f"[^{re.escape(_LATIN)}]").search
 
 _SPACES = " \t\n\r\x0b\x0c"
 

@@ -10,7 +10,10 @@ from tokenizers import Tokenizer
 
 from audora.llm import bpe, token_histogram
 
-ALPHABETS = ["abe", "aeinst", "ab'srel", "é'ñaße1", "日本語のab", "!?'.,s", "aÁé ", "각ᄀ", "ΑΣ", "a \xa0\x1c"]
+ALPHABETS = ["abe", "aeinst", "ab'srel", "é'ñaße1", "日本語のab", "!?'.,s", "aÁé ", "각ᄀ", "ΑΣ", "a \xa0\x1c", "İstanbul ", "aı İ"]
+# Latin capitals whose lower case is no Latin letter below U+0250.
+FAR_CAPITALS = [c for c in map(chr, range(0x250)) if max(c.lower()) >= "\u0250"]
+ALPHABETS.append("".join(FAR_CAPITALS) + "ab ")
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +39,15 @@ def test_encode_equals_the_library(spark, tokenizer, piece):
     assert {r.score for r in found} == {"kept"}
 
 
+def test_capitals_with_a_far_lower_case(tokenizer):
+    codec = bpe.Codec(tokenizer.to_str())
+    assert len(FAR_CAPITALS) > 20
+    for text in ["İstanbul", *(f"a{c}b {c}" for c in FAR_CAPITALS)]:
+        ids, decoded = codec.encode(text)
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        assert decoded == tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+
+
 def test_unsplit_text_joins_exactly(tokenizer):
     codec, pick = bpe.Codec(tokenizer.to_str()), random.Random(3)
     for _ in range(600):
