@@ -2,8 +2,8 @@
 
 The standard library's parser streams a page's events into lines, one for each block
 of text. Each line's ratio of text to tags is smoothed with a Gaussian along the page,
-and lines above a threshold are content. The element that holds most of the content,
-an article if the page marks any, is then taken whole, short lines included.
+and lines above a threshold are content. The element that holds nearly all content,
+or the articles if the page marks any, is then taken whole, short lines included.
 """
 
 from __future__ import annotations
@@ -40,6 +40,9 @@ _APART_NAMES = re.compile(
 _CLOSED_BY = {"p": BLOCKS - {"br"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 _SPACE = re.compile(r"\s+")
 
+#: From so many characters a tag on, a line is running text; longer paragraphs don't make shorter ones less so.
+PROSE = 40
+
 
 @dataclass
 class Line:
@@ -116,9 +119,9 @@ def lines(html: str) -> list[Line]:
     return parser.lines
 
 
-def content(found: list[Line], sigma: float = 1.5) -> np.ndarray:
-    """Whether each line's smoothed text-to-tag ratio reaches the threshold between two clusters."""
-    ratios = np.log1p([len(line.text) / max(1, line.tags) for line in found])
+def content(found: list[Line], sigma: float = 1.5) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each line's smoothed text-to-tag ratio, and its own, reach the threshold between two clusters."""
+    ratios = np.log1p([min(PROSE, len(line.text) / max(1, line.tags)) for line in found])
     reach = min(int(3 * sigma) + 1, len(ratios))
     kernel = np.exp(-0.5 * (np.arange(-reach, reach + 1) / sigma) ** 2)
     smooth = np.convolve(np.pad(ratios, reach, "edge"), kernel / kernel.sum(), "valid")
@@ -128,32 +131,49 @@ def content(found: list[Line], sigma: float = 1.5) -> np.ndarray:
         if upper.all():
             break
         low, high = smooth[~upper].mean(), smooth[upper].mean()
-    return smooth >= (low + high) / 2
+    # Lines that are all alike differ by rounding only.
+    least = (low + high) / 2 - 1e-9
+    return smooth >= least, ratios >= least
 
 
-def main_text(html: str | None, share: float = 0.5) -> str:
+def main_text(html: str | None, share: float = 0.5, nearly_all: float = 0.9) -> str:
     """The article of a page, its blocks parted by an empty line; '' if there is none.
 
     The content lines tell where the article is: in the elements marked as articles
-    among them if these hold ``share`` of the content's characters, else in the
-    innermost element that does. Its lines are all taken, short ones included.
+    if these hold ``share`` of the content's characters, else in the innermost element
+    that holds ``nearly_all`` of them. Its lines are all taken, short ones included.
     """
     found = lines(html or "")
     if not found:
         return ""
-    marked, held, total = Counter(), Counter(), 0
-    for line, chosen in zip(found, content(found), strict=True):
+    near, own = content(found)
+    marked, total, held = 0, 0, Counter()
+    for line, chosen in zip(found, near, strict=True):
         if chosen:
             total += len(line.text)
-            marked[line.article] += len(line.text)
+            marked += len(line.text) * (line.article >= 0)
             held.update(dict.fromkeys(line.holders, len(line.text)))
-    del marked[-1]
-    if marked.total() >= share * total:
-        return "\n\n".join(line.text for line in found if line.article in marked)
-    region = max((holder for holder, n in held.items() if n >= share * total), default=None)
+    if marked and marked >= share * total:
+        return "\n\n".join(line.text for line in found if line.article >= 0)
+    region = max((holder for holder, n in held.items() if n >= nearly_all * total), default=None)
+    if region is not None:
+        region = _widened(found, own, region)
     return "\n\n".join(line.text for line in found if region is None or region in line.holders)
 
 
+def _widened(found: list[Line], own: np.ndarray, region: int) -> int:
+    """The outermost element around ``region`` that adds more content than other text, so that short sections beside it stay."""
+    around = next(line.holders for line in found if region in line.holders)
+    prose, whole = Counter(), Counter()
+    for line, chosen in zip(found, own, strict=True):
+        whole.update(dict.fromkeys(line.holders, len(line.text)))
+        prose.update(dict.fromkeys(line.holders, len(line.text) * int(chosen)))
+    for outer in reversed(around[: around.index(region)]):
+        if 2 * (prose[outer] - prose[region]) > whole[outer] - whole[region]:
+            region = outer
+    return region
+
+
 def extract(pages: DataFrame, html: str = "html", out: str = "text") -> DataFrame:
     """``pages`` with the main text of each whole page in ``out``; '' for a null or empty page.
 

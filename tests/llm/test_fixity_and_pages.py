@@ -38,6 +38,10 @@ PAGES = {
     f"<div class='site-menu'><a>x</a></div><div><h1>T</h1><p>{LONG}</p><p>Short.</p><p>{OTHER}</p></div><div id=comments><p>{LONG}</div>": f"T\n\n{LONG}\n\nShort.\n\n{OTHER}",
     f"<ul><li><a>a</a><li><a>b</a><li><a>c</a></ul><main><p>{LONG}<br>a\n  b</p><aside>{OTHER}</aside><form>f</form></main>": f"{LONG}\n\na b",
     f"<article><p>{LONG}</p><div class='cookie-notice'>ok?</div><script>x('</p>')</script><section class='comments'><p>{OTHER}</p></section></article>": LONG,
+    f"<ul><li><a>a</a><li><a>b</a><li><a>c</a><li><a>d</a></ul><div><div><p>{LONG}</p></div><div><h2>T</h2><p>{OTHER}</p></div></div>": f"{LONG}\n\nT\n\n{OTHER}",
+    f"<div><p>{LONG}</p><blockquote><p>{OTHER} {OTHER}</p></blockquote></div>": f"{LONG}\n\n{OTHER} {OTHER}",
+    f"<div><div>{f'<p>{LONG}</p>' * 12}</div><div><p>{OTHER}</p></div></div>": "\n\n".join([LONG] * 12 + [OTHER]),
+    f"<article><p>{LONG}</p><p>{OTHER}</p><p>{LONG}</p></article>{'<p><a>x</a></p>' * 5}<article><p>Brief.</p></article>": f"{LONG}\n\n{OTHER}\n\n{LONG}\n\nBrief.",
     "<article><p>One.</article>": "One.",
     "": "",
     None: "",
