@@ -30,14 +30,17 @@ BLOCKS = {
     "address", "article", "blockquote", "body", "br", "caption", "center", "dd", "details", "div", "dl", "dt", "figcaption", "figure", "h1", "h2", "h3",
     "h4", "h5", "h6", "hr", "html", "li", "main", "ol", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul",
 } | APART | HIDDEN
-# Words in an element's class, id or role that tell the same as APART.
+# Words that tell the same as APART when an element's class, id or role begins or ends
+# with them. After "has", "no" or "with" they describe a layout.
 _APART_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|commentlist|complementary|consent|contentinfo|cookies?|disqus|footer|masthead|menu|"
+    r"(?:(?<!\S)|(?<![\s_-]has)(?<![\s_-]no)(?<![\s_-]with)[_-](?=[^\s_-]+(?!\S)))(?:ads?|advert\w*|banner|breadcrumbs?|comments?|commentlist|complementary|consent|contentinfo|cookies?|disqus|footer|masthead|menu|"
     r"modal|nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])",
     re.IGNORECASE,
 )
 # These are closed by the next of their kind.
 _CLOSED_BY = {"p": BLOCKS - {"br"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
+# An element that holds more than this share of a page's text is its layout, whatever its name.
+LAYOUT = 0.8
 _SPACE = re.compile(r"\s+")
 
 #: From so many characters a tag on, a line is running text; longer paragraphs don't make shorter ones less so.
@@ -55,10 +58,14 @@ class Line:
 
 
 class _Lines(HTMLParser):
-    """Collects a page's lines outside of hidden elements and of those set apart."""
+    """Collects a page's lines outside of hidden elements and of those set apart, save the elements numbered in ``layout``."""
 
-    def __init__(self):
+    def __init__(self, layout: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
+        self._layout = layout
+        self._named: dict[int, bool] = {}  # set apart by name or as a form: whether inside an article
+        self._held, self._articles = Counter(), Counter()  # characters by such an element, and by those around an article
+        self._all = 0
         self.lines: list[Line] = []
         self._open: list[tuple[str, int, bool]] = []  # name, number, set apart
         self._apart = self._count = self._tags = 0
@@ -78,12 +85,16 @@ class _Lines(HTMLParser):
             self._end_line()
         self._tags += 1
         if tag not in VOID:
-            apart = tag in HIDDEN or tag in APART
+            apart, named = tag in HIDDEN or tag in APART, False
             if tag == "header":  # an article's own header holds its title
                 apart = all(name != "article" for name, _, _ in self._open)
             if attrs and not apart and tag not in ("html", "body", "article", "main"):
-                apart = any(k in ("class", "id", "role") and v and _APART_NAMES.search(v) for k, v in attrs)
+                apart = any(k in ("class", "id", "role") and v and _APART_NAMES.search(f" {v}") for k, v in attrs)
+                named = apart
             self._count += 1
+            if named or tag == "form":
+                apart = self._count not in self._layout
+                self._named[self._count] = any(name in ("article", "main") for name, _, _ in self._open)
             self._apart += apart
             self._open.append((tag, self._count, apart))
 
@@ -105,6 +116,29 @@ class _Lines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._apart:
             self._text.append(data)
+        if not self._open or self._open[-1][0] != "a":  # links are no content
+            self._measure(len(data.strip()))
+
+    def _measure(self, n: int) -> None:
+        """Count ``n`` characters for the open elements that are set apart by name."""
+        if self._apart:
+            around = [(name, number) for name, number, apart in self._open if apart or name in ("article", "main")]
+            named = [number for _, number in around if number in self._named]
+            if len(named) < sum(name not in ("article", "main") for name, _ in around):
+                return  # hidden, or set apart for sure
+            self._held.update(dict.fromkeys(named, n))
+            article = next((number for name, number in around if name in ("article", "main")), 0)
+            if outside := tuple(number for number in named if number < article):
+                self._articles[outside] += n
+        self._all += n
+
+    def layout(self) -> frozenset[int]:
+        """Elements set apart by name that hold the page's only article, or nearly all its text."""
+        marked = any(line.article >= 0 for line in self.lines)
+        found = {number for number, n in self._held.items() if n > LAYOUT * self._all and (self._named[number] or not marked)}
+        if self._articles and not marked:
+            found.update(max(self._articles, key=self._articles.get))
+        return frozenset(found)
 
     def close(self) -> None:
         super().close()
@@ -116,6 +150,10 @@ def lines(html: str) -> list[Line]:
     parser = _Lines()
     parser.feed(html)
     parser.close()
+    if layout := parser.layout():
+        parser = _Lines(layout)
+        parser.feed(html)
+        parser.close()
     return parser.lines
 
 

@@ -42,6 +42,12 @@ PAGES = {
     f"<div><p>{LONG}</p><blockquote><p>{OTHER} {OTHER}</p></blockquote></div>": f"{LONG}\n\n{OTHER} {OTHER}",
     f"<div><div>{f'<p>{LONG}</p>' * 12}</div><div><p>{OTHER}</p></div></div>": "\n\n".join([LONG] * 12 + [OTHER]),
     f"<article><p>{LONG}</p><p>{OTHER}</p><p>{LONG}</p></article>{'<p><a>x</a></p>' * 5}<article><p>Brief.</p></article>": f"{LONG}\n\n{OTHER}\n\n{LONG}\n\nBrief.",
+    f"<div class='content has-sidebar'><article><p>{LONG}</p></article><div class='main-sidebar'>{OTHER}</div></div>": LONG,
+    f"<div class='no-sidebar'><p>{LONG}</p><p>{OTHER}</p></div>": f"{LONG}\n\n{OTHER}",
+    f"<div class='sidebar-left'><article><p>{LONG}</p></article><div class='related'><article>{OTHER[:90]}</article></div></div>": LONG,
+    f"<form><div id='nav-layout'><p>{LONG}</p><p>{OTHER}</p></div></form>": f"{LONG}\n\n{OTHER}",
+    f"<main><div class='menu-open'><p>{LONG}</p></div></main>": LONG,
+    f"<article><p>One line.</p></article><div class='cookie-notice'>{OTHER}</div>": "One line.",
     "<article><p>One.</article>": "One.",
     "": "",
     None: "",
