@@ -31,10 +31,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest ``doc_id``."""
-    groups = near_duplicates.group(docs)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """One document of each group of near duplicates: the one with the smallest ``doc_id``.
+
+    Rows are told apart by a number of their own, so one is kept also if they repeat
+    a ``doc_id`` or have none.
+    """
+    rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates.group(rows, key="__row").join(rows.select("__row", "doc_id"), "__row")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__row")
+    first = groups.groupBy("component_id").agg(F.min(order).alias("first")).select("first.__row")
+    return rows.join(first, "__row", "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

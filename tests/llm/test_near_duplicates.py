@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from texts import ODD, frame, prose
 
+import corpus_pipeline
 from audora.llm import near_duplicates
 from audora.llm.hashing import shingle_set
 
@@ -74,3 +75,14 @@ def test_hashes_tell_shingles_apart():
     text = prose(3, 3000).encode()
     assert len(shingle_set(text)) == len(shingles(text.decode()))
     assert np.array_equal(shingle_set(b"A b\tc d e f"), shingle_set(b" a  B c d e\nf"))
+
+
+def test_one_row_of_each_group_stays(spark):
+    a, b, c = prose(1, 80), prose(2, 80), prose(3, 80)
+    rows = [(7, a), (7, a), (9, a), (None, b), (None, c), (5, c), (3, None), (3, b + " end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(7, a), (5, c), (3, None), (3, b + " end")], key=str)
+    unnamed = spark.createDataFrame([(None, a), (None, b), (None, b)], docs.schema)
+    assert sorted(r.text for r in corpus_pipeline.drop_near_duplicates(spark, unnamed, "").collect()) == sorted([a, b])
