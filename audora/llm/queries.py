@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audora.llm import bpe, decontamination, html_text, language, license_scan, near_duplicates, quality_rules, token_histogram, toxicity
+from audora.llm import bpe, decontamination, html_text, language, license_scan, near_duplicates, pivot_search, quality_rules, token_histogram, toxicity
 from audora.llm.common import fold, stored
 
 HELD_OUT = 1
@@ -110,3 +110,9 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "passages.n_words", "passages.n_hit", F.size(items).cast("long").alias("n_items"),
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), decontamination.is_contaminated().alias("contaminated"),
     )
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five rows most similar to every fiftieth embedding, among all others."""
+    embeddings = _table(spark, folder, "embeddings")
+    return pivot_search.search(embeddings, embeddings.where("vec_id % 50 = 0"), k=5)
