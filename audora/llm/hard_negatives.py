@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from audora.llm.common import stored
-from audora.llm.vector_blocks import PAIR, SLICE, Best, Space, answered, as_long, distances, integers, measure, met, packed, rows_of, sample, spaced, spread, unpacked
+from audora.llm.vector_blocks import PAIR, SLICE, Best, Space, answered, as_long, distances, gathered, integers, measure, met, packed, rows_of, sample, spaced, spread, unpacked
 
 #: Split points are chosen from this many vectors at most; all vectors are indexed and
 #: all count for the ranges. A node has ``WAYS`` split points, the tree some ``LEAVES`` leaves.
@@ -140,16 +140,14 @@ class Leaves:
         return self.blocks[np.isin(self.cells, self.tree.meeting(space.asked(vectors), near, far, self.ranges))]
 
 
-def _alike(row: dict, floors: np.ndarray | None, space: Space, k: int) -> Best:
-    """The ``k`` most similar rows with the same label that a leaf's block holds for each anchor."""
+def _alike(row: dict, best: Best, space: Space) -> None:
+    """Add the most similar rows with the same label that a leaf's block holds for each anchor."""
     asking, wanted, _, anchors = unpacked(row, space, "q_")
     ids, labels, _, vectors = unpacked(row, space)
-    best = Best(len(asking), k, floors)
     for part, some in _parts(len(ids), len(asking)):
         scores = anchors[some] @ vectors[part].T
         scores[(wanted[some, None] != labels[part]) | (asking[some, None] == ids[part])] = -np.inf
         best.add(np.arange(len(asking))[some], ids[part], scores)
-    return best
 
 
 def _parts(rows: int, anchors: int) -> Iterator[tuple[slice, slice]]:
@@ -186,7 +184,7 @@ def mine(
     leaves = Leaves(tree, _ranges(rows, tree, scale), blocks["block"].to_numpy(), blocks["cell"].to_numpy())
 
     close = lambda row, floors: leaves.near(unpacked(row, space)[3], floors, np.full(len(floors), np.inf))
-    similar = answered(asked, index, leaves.home, lambda row, floors: _alike(row, floors, space, positives), close)
+    similar = answered(asked, index, leaves.home, lambda row, best: _alike(row, best, space), close, positives)
     best = Window.partitionBy("row", "at").orderBy(F.desc("score"), "id")
     pairs = similar.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= positives)
     # A block of anchors takes along the scores that its negatives may have.
@@ -204,23 +202,27 @@ def mine(
             found = leaves.near(unpacked(row, space)[3][at], low, high)
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), row["block"])), pa.array(found)], ["asks", "block"])
 
-    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in rows_of(batches):
-            at, low, high = limits(row["q_pairs"])
-            asking, own, _, vectors = unpacked(row, space, "q_")
-            ids, labels, _, others = unpacked(row, space)
-            best = Best(len(at), negatives, low)
-            for part, some in _parts(len(ids), len(at)):
-                scores = vectors[at[some]] @ others[part].T
-                scores[(own[at[some], None] == labels[part]) | (scores > high[some, None])] = -np.inf
-                best.add(np.arange(len(at))[some], ids[part], scores)
-            pair = [row["q_pairs"][i] for i in best.row]
-            columns = [np.full(len(pair), row["asks"]), best.row, asking[at[best.row]], [p["positive_id"] for p in pair], [p["score"] for p in pair], best.ids, best.scores]
-            types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.float64()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], FOUND)
+    def begin(row: dict) -> Best:
+        low = limits(row["q_pairs"])[1]
+        return Best(len(low), negatives, low)
+
+    def scan(row: dict, best: Best) -> None:
+        at, _, high = limits(row["q_pairs"])
+        own, vectors = unpacked(row, space, "q_")[1::2]
+        ids, labels, _, others = unpacked(row, space)
+        for part, some in _parts(len(ids), len(at)):
+            scores = vectors[at[some]] @ others[part].T
+            scores[(own[at[some], None] == labels[part]) | (scores > high[some, None])] = -np.inf
+            best.add(np.arange(len(at))[some], ids[part], scores)
+
+    def end(row: dict, best: Best) -> pa.RecordBatch:
+        ids, pair = np.frombuffer(row["q_ids"], np.int64), [row["q_pairs"][i] for i in best.row]
+        columns = [np.full(len(pair), row["asks"]), best.row, [ids[p["at"]] for p in pair], [p["positive_id"] for p in pair], [p["score"] for p in pair], best.ids, best.scores]
+        types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.float64()]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], FOUND)
 
     FOUND = ["row", "pair", "anchor_id", "positive_id", "positive", "id", "negative"]
-    found = met(spaced(asked.mapInArrow(expand, PAIR)), asked, index).mapInArrow(visit, "row long, pair long, anchor_id long, positive_id long, positive double, id long, negative double")
+    found = met(spaced(asked.mapInArrow(expand, PAIR)), asked, index).mapInArrow(gathered(begin, scan, end), "row long, pair long, anchor_id long, positive_id long, positive double, id long, negative double")
     hardest = Window.partitionBy("row", "pair").orderBy(F.desc("negative"), "id")
     ranked = found.withColumn("rank", F.row_number().over(hardest)).where(F.col("rank") <= negatives)
     return ranked.select("anchor_id", "positive_id", "rank", F.col("id").alias("negative_id"), as_long("positive").alias("positive_score"), as_long("negative").alias("negative_score"))

@@ -61,8 +61,8 @@ class Annuli:
             wanted |= (self.most(part, least) >= floors[i : i + TOGETHER, None]).any(0)
         return self.blocks[wanted]
 
-    def scan(self, row: dict, floors: np.ndarray | None, k: int) -> Best:
-        """The best answers that one annulus gives to a block of queries.
+    def scan(self, row: dict, best: Best) -> None:
+        """Add the answers that one annulus gives to a block of queries.
 
         Its vectors are sorted by distance to the pivot. They are read from the part next
         to the queries outwards, each part only for queries that it can still answer better.
@@ -70,7 +70,7 @@ class Annuli:
         asking, _, _, queries = unpacked(row, self.space, "q_")
         ids, _, places, vectors = unpacked(row, self.space)
         away = distances(self.space.asked(queries), self.pivots[row["cell"]][None])
-        best, middle = Best(len(asking), k, floors), np.median(away)
+        middle = np.median(away)
         for start in sorted(range(0, len(ids), SLICE), key=lambda i: max(places[i] - middle, middle - places[i : i + SLICE][-1])):
             part = slice(start, start + SLICE)
             least = np.maximum(np.maximum(places[part][0] - away, away - places[part][-1]) - self.space.slack, 0)
@@ -80,7 +80,6 @@ class Annuli:
                 scores = queries[some] @ vectors[part].T
                 scores[asking[some, None] == ids[part]] = -np.inf
                 best.add(some, ids[part], scores)
-        return best
 
 
 def search(rows: DataFrame, queries: DataFrame, k: int = 5, key: str = "vec_id", vector: str = "embedding", scale: int = 256) -> DataFrame:
@@ -109,7 +108,7 @@ def search(rows: DataFrame, queries: DataFrame, k: int = 5, key: str = "vec_id",
         asked = packed(queries, space, scale, nearest(space.asked), "vector-queries", mixed=True)
         blocks = index.select("block", "cell", "near", "far").orderBy("block").toPandas()
         annuli = Annuli(space, pivots, *(blocks[c].to_numpy() for c in blocks))
-        found = answered(asked, index, annuli.home, lambda row, floors: annuli.scan(row, floors, k), annuli.needed)
+        found = answered(asked, index, annuli.home, annuli.scan, annuli.needed, k)
     else:
         found = rows.sparkSession.createDataFrame([], "row long, at int, query_id long, id long, score double")
     best = Window.partitionBy("row", "at").orderBy(F.desc("score"), "id")

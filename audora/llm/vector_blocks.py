@@ -230,10 +230,28 @@ def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield batch.slice(i, 1).to_pylist()[0]
 
 
+def gathered(begin: Callable[[dict], Best], scan: Callable[[dict, Best], None], end: Callable[[dict, Best], pa.RecordBatch]):
+    """Scans pairs of blocks, and returns what neighbouring pairs with the same queries found together."""
+
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, best = None, None
+        for row in rows_of(batches):
+            if last is None or row["asks"] != last["asks"]:
+                if last is not None:
+                    yield end(last, best)
+                best = begin(row)
+            scan(row, best)
+            last = row
+        if last is not None:
+            yield end(last, best)
+
+    return visit
+
+
 def spaced(pairs: DataFrame) -> DataFrame:
     """Pairs of blocks dealt to many tasks: there are few of them, but each is much work."""
     tasks = max(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), pairs.sparkSession.sparkContext.defaultParallelism)
-    return pairs.repartition(tasks, "block", "asks")
+    return pairs.repartition(tasks, "block", "asks").sortWithinPartitions("asks")
 
 
 def met(pairs: DataFrame, queries: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -245,9 +263,10 @@ def met(pairs: DataFrame, queries: DataFrame, blocks: DataFrame) -> DataFrame:
 def answered(
     asked: DataFrame,
     index: DataFrame,
-    home: Callable[[np.ndarray], int],
-    scan: Callable[[dict, np.ndarray | None], Best],
-    needed: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    home: Callable[[dict], int],
+    scan: Callable[[dict, Best], None],
+    needed: Callable[[dict, np.ndarray], np.ndarray],
+    k: int,
 ) -> DataFrame:
     """Answers ``(row, at, query_id, id, score)`` of the index to blocks of queries, the best of each among them.
 
@@ -266,7 +285,9 @@ def answered(
 
     def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(batches):
-            best, ids = scan(row, None), np.frombuffer(row["q_ids"], np.int64)
+            ids = np.frombuffer(row["q_ids"], np.int64)
+            best = Best(len(ids), k)
+            scan(row, best)
             answers = [{"at": int(r), "query_id": int(ids[r]), "id": int(i), "score": float(s)} for r, i, s in zip(best.row, best.ids, best.scores, strict=True)]
             yield pa.RecordBatch.from_pylist([{"block": row["asks"], "home": row["block"], "floors": best.floor.tobytes(), "answers": answers} | {c: row[f"q_{c}"] for c in kept}], schema)
 
@@ -276,16 +297,19 @@ def answered(
             found = found[found != row["home"]]
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), row["block"])), pa.array(found)], ["asks", "block"])
 
-    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in rows_of(batches):
-            best, ids = scan(row, np.frombuffer(row["q_floors"])), np.frombuffer(row["q_ids"], np.int64)
-            columns = [np.full(len(best.row), row["asks"]), best.row.astype(np.int32), ids[best.row], best.ids, best.scores]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["row", "at", "query_id", "id", "score"])
+    def begin(row: dict) -> Best:
+        floors = np.frombuffer(row["q_floors"])
+        return Best(len(floors), k, floors)
+
+    def end(row: dict, best: Best) -> pa.RecordBatch:
+        ids = np.frombuffer(row["q_ids"], np.int64)
+        columns = [np.full(len(best.row), row["asks"]), best.row.astype(np.int32), ids[best.row], best.ids, best.scores]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["row", "at", "query_id", "id", "score"])
 
     types = f"block long, home long, floors binary, answers array<struct<at: int, query_id: long, id: long, score: double>>, {', '.join(f'{c} binary' for c in kept)}"
     first = stored(met(asked.mapInArrow(choose, PAIR), asked, index).mapInArrow(start, types), "vector-first-answers")
     wider = first.drop("answers").mapInArrow(expand, PAIR)
-    found = met(spaced(wider), first.drop("answers"), index).mapInArrow(visit, "row long, at int, query_id long, id long, score double")
+    found = met(spaced(wider), first.drop("answers"), index).mapInArrow(gathered(begin, scan, end), "row long, at int, query_id long, id long, score double")
     early = first.select(F.col("block").alias("row"), F.explode("answers").alias("answer")).select("row", "answer.*")
     return early.unionByName(found)
 
