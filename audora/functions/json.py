@@ -17,10 +17,10 @@ from audora.functions.numbers import numeric_text_to_double
 # JSON allows only these four characters as insignificant white space.
 _JSON_SPACE = "[ \\t\\n\\r]"
 
-# A closing bracket before anything but a comma, another one or the end: in a string, or between two values.
-_MORE_MAY_FOLLOW = r"[}\]]\s*[^\s,}\]]"
-# Objects and arrays end with their own bracket.
-_CLOSED = r"(?s)^\s*(\{.*\}|\[.*\])\s*$"
+# A string with its quotes.
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+# What stands before a number, from the number before it on, and the number.
+_NUMBER = rf'\G([^"\-0-9]*+(?:{_STRING}[^"\-0-9]*+)*+)(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+\-]?+[0-9]++)?+)(?=[ \t\n\r]*+[,\]}}])'
 
 
 def variant_path(keys: Sequence[str | int]) -> str:
@@ -46,15 +46,21 @@ def first_json_char(text: Column) -> Column:
 def parse_strict(text: Column) -> Column:
     """Parse JSON text to a variant; SQL NULL when the text is not one valid JSON value.
 
-    The parser stops after the first value. Where something may follow it, the text
-    must also be the only item of an array and the value of an object's key.
+    The parser stops after the first value. So the text is parsed as the first of two
+    array items, of which the second is the text's own hash: only a single value leaves
+    both in place.
     """
-    doubtful = text.rlike(_MORE_MAY_FOLLOW) | ~text.rlike(_CLOSED)
-    items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
-    single = (F.size(items) == 1) & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
-    # Counting brackets is cheaper than parsing again.
-    ends = _walk(text)
-    return F.when(F.when(doubtful, single).otherwise((ends["roots"] == 1) & (ends["now"] == 0)), F.try_parse_json(text))
+    mark = F.xxhash64(text)
+    items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]"))), "$", "array<variant>")
+    return F.when((F.size(items) == 2) & (F.try_variant_get(items[1], "$", "long") == mark), items[0])
+
+
+def quoted_numbers(text: Column) -> Column:
+    """A JSON text with its numbers as strings, so that ``1.50`` and ``1e3`` keep their spelling when parsed.
+
+    Invalid JSON stays invalid: only numbers that end an item or a member are quoted.
+    """
+    return F.regexp_replace(text, _NUMBER, '$1"$2"')
 
 
 def get(v: Column, keys: Sequence[str | int]) -> Column:
@@ -123,19 +129,13 @@ def leaf_text(v: Column) -> Column:
 
 
 def nesting(text: Column) -> Column:
-    """How deep objects and arrays of a JSON text are nested; 0 for a plain value, NULL for NULL."""
-    return _walk(text)["most"]
-
-
-def _walk(text: Column) -> Column:
-    """Follow a JSON text's brackets: ``now`` open at its end, ``most`` at once, and ``roots`` opened while none was."""
-    brackets = F.regexp_replace(text, r'"(?:[^"\\]|\\.)*+"|[^{}\[\]"]++', "")
-    state = F.struct(F.lit(0).alias("now"), F.lit(0).alias("most"), F.lit(0).alias("roots"))
+    """How deep objects and arrays of a JSON text are nested; 0 for a plain value."""
+    brackets = F.translate(F.regexp_replace(text, _STRING + r'|[^{}\[\]"]++', ""), "[]", "{}")
+    state = F.struct(brackets.alias("left"), F.lit(0).alias("depth"))
 
-    def step(acc: Column, bracket: Column) -> Column:
-        opens = bracket.isin("{", "[")
-        now = acc["now"] + F.when(opens, 1).when(bracket.isin("}", "]"), -1).otherwise(0)
-        roots = acc["roots"] + F.when(opens & (acc["now"] == 0), 1).otherwise(0)
-        return F.struct(now.alias("now"), F.greatest(acc["most"], now).alias("most"), roots.alias("roots"))
+    def innermost(acc: Column, _: Column) -> Column:
+        left = F.replace(acc["left"], F.lit("{}"), F.lit(""))
+        return F.struct(left.alias("left"), (acc["depth"] + F.when(F.length(left) < F.length(acc["left"]), 1).otherwise(0)).alias("depth"))
 
-    return F.aggregate(F.split(brackets, ""), state, step)
+    # Each round takes away the innermost pairs, so there are at most as many rounds as pairs.
+    return F.aggregate(F.sequence(F.lit(1), F.greatest(F.lit(1), F.floor(F.length(brackets) / 2))), state, innermost)["depth"]

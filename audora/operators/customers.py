@@ -16,7 +16,7 @@ from audora.functions import json as J
 from audora.functions import text as T
 from audora.functions.numbers import pct
 from audora.operators.interests import HIGH_SCORE, MODERATE_SCORE
-from audora.operators.payload import VENDOR_A_PREFIX, levels, with_attributes, with_leaf_nodes, with_parsed
+from audora.operators.payload import VENDOR_A_PREFIX, with_attributes, with_leaf_nodes, with_parsed
 from audora.operators.reconcile import tagged_rows
 from audora.operators.scopes import join_scopes, scoped_agg
 
@@ -81,10 +81,10 @@ def described_emails(matches: DataFrame, vendor: str) -> DataFrame:
     """``email, described`` of every matched email: whether any of its answers holds a value."""
     rows = matches.select(T.email_for_tagging(F.col("email")).alias("email"), "payload").filter(F.col("email").isNotNull())
     if vendor == "A":
-        nodes = with_leaf_nodes(with_attributes(rows), "attrs", VENDOR_A_PREFIX, levels(matches, "A"))
+        nodes = with_leaf_nodes(with_attributes(rows, flat=True), "attrs", VENDOR_A_PREFIX)
     else:
         answer = lambda path: path.startswith("fullcontact.")
-        nodes = with_leaf_nodes(with_parsed(rows, "B"), "doc", "", levels(matches, "B"), keep_leaf=answer)
+        nodes = with_leaf_nodes(with_parsed(rows, "B", flat=True), "doc", "", keep_leaf=answer)
     holds_value = F.exists("_nodes", lambda n: J.leaf_text(n["node"]).isNotNull())
     return nodes.groupBy("email").agg(F.coalesce(F.bool_or(holds_value), F.lit(False)).alias("described"))
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from audora.functions import json as J
 from audora.functions import text as T
 from audora.functions.numbers import pct_or_null
-from audora.operators.payload import VENDOR_A_PREFIX, complete, levels, with_attributes, with_leaf_nodes, with_parsed
+from audora.operators.payload import VENDOR_A_PREFIX, with_attributes, with_leaf_nodes, with_parsed
 from audora.operators.scopes import join_scopes, scope_rows, scoped_agg, top_k
 
 # Paths under interests that are bookkeeping, not interests.
@@ -37,8 +37,8 @@ def interest_scores(matches: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     date) with a value that reads as a number. No range check. Columns of ``matches``
     named in ``keep`` come last.
     """
-    base = with_attributes(matches.select("record_id", "external_store_id", "payload", *keep))
-    leaves = with_leaf_nodes(base, "attrs", VENDOR_A_PREFIX, levels(matches, "A"), keep_leaf=_is_interest_path).select(
+    base = with_attributes(matches.select("record_id", "external_store_id", "payload", *keep), flat=True)
+    leaves = with_leaf_nodes(base, "attrs", VENDOR_A_PREFIX, keep_leaf=_is_interest_path).select(
         "record_id",
         F.col("external_store_id").alias("store_id"),
         *keep,
@@ -50,7 +50,7 @@ def interest_scores(matches: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         "record_id",
         "store_id",
         T.last_segment(path).alias("interest_key"),
-        complete(F.col("n"), J.json_number(F.col("n.node"))).cast("double").alias("score"),
+        J.json_number(F.col("n.node")).alias("score"),
         *keep,
     ).filter(F.col("score").isNotNull())
     return scored.select("record_id", "store_id", "interest_key", T.interest_label(F.col("interest_key")).alias("interest"), "score", *keep)
@@ -206,14 +206,14 @@ def interest_signals(matches: DataFrame) -> DataFrame:
     non-blank item of the interests list, labelled by its trimmed text; niche:
     any non-blank leaf under enthusiast niches, labelled by its trimmed text.
     """
-    base = with_parsed(matches.select("record_id", "external_store_id", "payload"), "B")
-    leaves = with_leaf_nodes(base, "doc", "", levels(matches, "B"), keep_leaf=_is_signal_path).select(
+    base = with_parsed(matches.select("record_id", "external_store_id", "payload"), "B", flat=True)
+    leaves = with_leaf_nodes(base, "doc", "", keep_leaf=_is_signal_path).select(
         "record_id",
         F.col("external_store_id").alias("store_id"),
         F.explode_outer("_nodes").alias("n"),
     ).filter(F.col("n").isNotNull()).select(
         "record_id", "store_id", F.col("n.path").alias("path"),
-        complete(F.col("n"), J.leaf_text(F.col("n.node"))).alias("value"),
+        J.leaf_text(F.col("n.node")).alias("value"),
     )
     v = F.col("value")
     path = F.col("path")

@@ -18,22 +18,26 @@ from audora.functions import json as J
 VENDOR_A_PREFIX = "data.document.attributes"
 
 
-def with_parsed(df: DataFrame, vendor: str, payload_col: str = "payload") -> DataFrame:
+def with_parsed(df: DataFrame, vendor: str, payload_col: str = "payload", flat: bool = False) -> DataFrame:
     """Add ``doc`` (the parsed object, NULL unless ok) and ``parse_status``.
 
     parse_status is ``null`` (no payload), ``malformed`` (not strict JSON),
     ``not_object`` (valid JSON that is not an object) or ``ok``. For vendor B a
     payload that is a JSON string is decoded once more and the result judged.
     Each step is its own projection so the payload is parsed exactly once.
+
+    With ``flat``, numbers become strings of the same spelling, and ``nesting`` tells how
+    deep ``doc`` is nested, for :func:`with_leaf_nodes`.
     """
     payload = F.col(payload_col)
-    staged = df.withColumn("_v0", J.parse_strict(payload))
+    parse = (lambda t: J.parse_strict(J.quoted_numbers(t))) if flat else J.parse_strict
+    staged = df.withColumn("_v0", parse(payload))
     text = payload
     if vendor.upper() == "B":
         staged = staged.withColumn(
             "_inner", F.when(J.first_json_char(payload) == '"', F.try_variant_get(F.col("_v0"), "$", "string"))
         ).withColumn(
-            "_v0", F.when(F.col("_inner").isNotNull(), J.parse_strict(F.col("_inner"))).otherwise(F.col("_v0"))
+            "_v0", F.when(F.col("_inner").isNotNull(), parse(F.col("_inner"))).otherwise(F.col("_v0"))
         )
         text = F.coalesce(F.col("_inner"), payload)
     status = (
@@ -44,19 +48,22 @@ def with_parsed(df: DataFrame, vendor: str, payload_col: str = "payload") -> Dat
     )
     out = staged.withColumn("parse_status", status)
     out = out.withColumn("doc", F.when(F.col("parse_status") == "ok", F.col("_v0")))
+    if flat:
+        out = out.withColumn("nesting", F.when(F.col("parse_status") == "ok", J.nesting(text)))
     return out.drop("_v0", "_inner")
 
 
-def with_attributes(df: DataFrame, payload_col: str = "payload") -> DataFrame:
+def with_attributes(df: DataFrame, payload_col: str = "payload", flat: bool = False) -> DataFrame:
     """Vendor A: add ``attrs`` (the attributes object or NULL), ``envelope`` and ``attribute_keys``.
 
     ``document`` is entered when that key exists, then ``attributes`` when that
     key exists. A present key with a null value counts as present, so it leads
     to no attributes. envelope: ``document.attributes``, ``document``,
     ``attributes``, ``bare`` or ``none``. Every intermediate is a column of
-    its own, so no sub-document is extracted or expanded twice.
+    its own, so no sub-document is extracted or expanded twice. ``flat`` as in
+    :func:`with_parsed`.
     """
-    s = with_parsed(df, "A", payload_col)
+    s = with_parsed(df, "A", payload_col, flat)
     s = s.withColumn("_docv", J.get(F.col("doc"), ["document"]))
     s = s.withColumn("_d", F.coalesce(F.col("_docv"), F.col("doc")))
     s = s.withColumn("_dm", J.as_object(F.col("_d")))
@@ -85,34 +92,6 @@ def with_attributes(df: DataFrame, payload_col: str = "payload") -> DataFrame:
 
 # --------------------------------------------------------------------------- flatten
 
-# Levels that a stream's payloads are flattened to. A stream can't be measured first.
-STREAM_LEVELS = 12
-
-
-def levels(matches: DataFrame, vendor: str, payload_col: str = "payload") -> int:
-    """Rounds that flatten every valid payload of a table to its last leaf.
-
-    One light pass over the payload texts finds the deepest nesting. A malformed
-    text's brackets don't count where they would add rounds.
-    """
-    if matches.isStreaming:
-        return STREAM_LEVELS
-    text = F.col(payload_col)
-    if vendor.upper() == "B":
-        text = F.when(J.first_json_char(text) == '"', F.try_variant_get(J.parse_strict(text), "$", "string")).otherwise(text)
-    texts = matches.select(text.alias("text"))
-    deepest = texts.agg(F.max(J.nesting(F.col("text")))).first()[0] or 0
-    if deepest >= STREAM_LEVELS:
-        valid = texts.where(J.nesting(F.col("text")) >= STREAM_LEVELS).where(J.parse_strict(F.col("text")).isNotNull())
-        deepest = valid.agg(F.max(J.nesting(F.col("text")))).first()[0] or STREAM_LEVELS
-    return deepest + 1
-
-
-def complete(node: Column, value: Column) -> Column:
-    """``value`` of a leaf; an error for a node that was not flattened to its end, never a lost value."""
-    return F.when(node["leaf"], value).otherwise(F.raise_error(F.concat(F.lit("payload nested too deeply at "), node["path"])))
-
-
 def _expand(n: Column, with_jpath: bool) -> Column:
     """Children of one node, or the node itself marked as a leaf.
 
@@ -152,20 +131,19 @@ def with_leaf_nodes(
     df: DataFrame,
     root_col: str,
     prefix: str,
-    max_depth: int,
     out_col: str = "_nodes",
     with_jpath: bool = False,
     keep_leaf: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """Add ``out_col``: every leaf under ``root_col`` as ``array<struct<path, jpath, node, leaf>>``.
 
-    Each level of the tree is one projection; a row whose nodes are all leaves
-    skips the remaining levels. Nothing is exploded until the caller does so,
-    once, with ``explode_outer`` and a filter above it: a plain ``explode``
-    makes Spark infer a non-empty filter on this column and push it through
-    every level, inlining each level into the next. Nodes still unexpanded after ``max_depth`` levels keep ``leaf`` false
-    so callers can flag them instead of losing them. ``jpath`` (the variant
-    path of each leaf) is only built when ``with_jpath`` is set.
+    ``df`` comes from :func:`with_parsed` or :func:`with_attributes` with ``flat``. Each
+    row's tree is expanded level by level, as many times as its own ``nesting`` asks for,
+    so payloads of any depth are flattened to their last leaf, in streams too. Nothing is
+    exploded until the caller does so, once, with ``explode_outer`` and a filter above it:
+    a plain ``explode`` makes Spark infer a non-empty filter on this column and evaluate
+    it twice. ``jpath`` (the variant path of each leaf) is only built when ``with_jpath``
+    is set.
 
     ``keep_leaf`` (a predicate on the path) drops leaves as soon as they are
     found: a leaf's path never changes, so a leaf that fails it can never be
@@ -173,55 +151,32 @@ def with_leaf_nodes(
     """
     root = F.col(root_col)
     start = F.array(F.struct(F.lit(prefix).alias("path"), F.lit("$").alias("jpath"), root.alias("node"), F.lit(False).alias("leaf")))
-    if keep_leaf is not None:
-        # With pruning the arrays stay small, so the levels nest in one
-        # expression (each level read once): one projection to analyse.
-        level = F.when(root.isNotNull(), start)
-        for _ in range(max_depth):
-            grown = F.flatten(F.transform(level, lambda n: F.when(n["leaf"], F.array(n)).otherwise(_expand(n, with_jpath))))
-            level = F.filter(grown, lambda n: ~n["leaf"] | keep_leaf(n["path"]))
-        return df.withColumn(out_col, level)
-    out = df.withColumn(out_col, F.when(root.isNotNull(), start))
-    for _ in range(max_depth):
-        level = F.col(out_col)
-        grown = F.flatten(F.transform(level, lambda n: F.when(n["leaf"], F.array(n)).otherwise(_expand(n, with_jpath))))
-        if keep_leaf is not None:
-            grown = F.filter(grown, lambda n: ~n["leaf"] | keep_leaf(n["path"]))
-        out = out.withColumn(out_col, F.when(F.exists(level, lambda n: ~n["leaf"]), grown).otherwise(level))
-    return out
-
-
-def flatten_leaves(
-    df: DataFrame, root_col: str, keep: list[str], prefix: str, max_depth: int, with_jpath: bool = False
-) -> DataFrame:
-    """One row per leaf: ``keep`` columns plus ``path``, ``jpath``, ``value`` and ``complete``.
 
-    ``complete`` is false for a node deeper than ``max_depth`` (its value is
-    then its JSON text); such rows are kept rather than silently dropped.
-    """
-    nodes = with_leaf_nodes(df, root_col, prefix, max_depth, with_jpath=with_jpath)
+    def grow(nodes: Column, _: Column) -> Column:
+        grown = F.flatten(F.transform(nodes, lambda n: F.when(n["leaf"], F.array(n)).otherwise(_expand(n, with_jpath))))
+        return F.filter(grown, lambda n: ~n["leaf"] | keep_leaf(n["path"])) if keep_leaf else grown
+
+    leaves = F.aggregate(F.sequence(F.lit(0), F.col("nesting")), start, grow)
+    return df.withColumn(out_col, F.when(root.isNotNull(), leaves))
+
+
+def flatten_leaves(df: DataFrame, root_col: str, keep: list[str], prefix: str, with_jpath: bool = False) -> DataFrame:
+    """One row per leaf: ``keep`` columns plus ``path``, ``jpath`` and ``value``."""
+    nodes = with_leaf_nodes(df, root_col, prefix, with_jpath=with_jpath)
     leaves = nodes.select(*keep, F.explode_outer("_nodes").alias("leaf")).filter(F.col("leaf").isNotNull())
-    return leaves.select(
-        *keep,
-        F.col("leaf.path").alias("path"),
-        F.col("leaf.jpath").alias("jpath"),
-        F.when(F.col("leaf.leaf"), J.leaf_text(F.col("leaf.node")))
-        .otherwise(F.to_json(F.col("leaf.node")))
-        .alias("value"),
-        F.col("leaf.leaf").alias("complete"),
-    )
+    return leaves.select(*keep, F.col("leaf.path").alias("path"), F.col("leaf.jpath").alias("jpath"), J.leaf_text(F.col("leaf.node")).alias("value"))
 
 
 def flatten_vendor_a(matches: DataFrame) -> DataFrame:
     """Vendor A leaves of the attributes object, paths prefixed ``data.document.attributes``."""
-    base = with_attributes(matches.select("record_id", "external_store_id", "payload"))
-    return flatten_leaves(base, "attrs", ["record_id", "external_store_id"], VENDOR_A_PREFIX, levels(matches, "A"))
+    base = with_attributes(matches.select("record_id", "external_store_id", "payload"), flat=True)
+    return flatten_leaves(base, "attrs", ["record_id", "external_store_id"], VENDOR_A_PREFIX)
 
 
 def flatten_vendor_b(matches: DataFrame, with_jpath: bool = False) -> DataFrame:
     """Vendor B leaves of the whole (decoded) payload object, unprefixed."""
-    base = with_parsed(matches.select("record_id", "external_store_id", "payload"), "B")
-    return flatten_leaves(base, "doc", ["record_id", "external_store_id"], "", levels(matches, "B"), with_jpath)
+    base = with_parsed(matches.select("record_id", "external_store_id", "payload"), "B", flat=True)
+    return flatten_leaves(base, "doc", ["record_id", "external_store_id"], "", with_jpath)
 
 
 def widen(flat: DataFrame, keys: list[str], paths: list[str]) -> DataFrame:

@@ -47,15 +47,20 @@ def test_flatten_leaves(spark):
     m = matches(spark, ['{"a":{"b":[1,{"c":null}],"e":{},"f":[]}, "t": true, "s": "x y"}'])
     rows = PL.flatten_vendor_b(m).collect()
     assert sorted((r.path, r.value) for r in rows) == [("a.b[0]", "1"), ("a.b[1].c", None), ("s", "x y"), ("t", "true")]
-    assert all(r.complete for r in rows)
 
 
-def test_flatten_flags_too_deep(spark):
-    deep = {"a": {"b": {"c": {"d": 1}}}}
-    rows = PL.flatten_leaves(
-        PL.with_parsed(matches(spark, [json.dumps(deep)]), "B"), "doc", ["record_id"], "", max_depth=2
-    ).collect()
-    assert [(r.path, r.complete) for r in rows] == [("a.b", False)]
+def test_numbers_keep_their_spelling(spark):
+    numbers = ["1.50", "1e3", "-0", "1.0", "0.1234567890123456789012", "12345678901234567890", "-2.5E-07", "7"]
+    text = '{"fullcontact": {"n": [' + " , ".join(numbers) + '], "text": "1.50, \\"2.50\\": 3", "5": 5, "last":1.10}}'
+    for payload in (text, json.dumps(text)):
+        got = {r.path: r.value for r in PL.flatten_vendor_b(matches(spark, [payload])).collect()}
+        assert [got[f"fullcontact.n[{i}]"] for i in range(len(numbers))] == numbers
+        assert (got["fullcontact.text"], got["fullcontact.5"], got["fullcontact.last"]) == ('1.50, "2.50": 3', "5", "1.10")
+
+
+def test_quoting_numbers_repairs_no_broken_text(spark):
+    bad = ["{1:2}", '{"a":01}', '{"a":1.}', '{"a":1 2}', '{"a":.5}', '{"a":1,2:3}', '{"a":NaN}', '{"a":+1}', '{"a":1e}', '{"a":-}']
+    assert PL.flatten_vendor_b(matches(spark, bad)).count() == 0
 
 
 def test_resolve_per_table_not_per_row(spark):
