@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from audora.functions import text as T
 from audora.functions.numbers import pct_or_null
+from audora.operators import interests as I
 from audora.operators import stats as S
 from audora.operators.scopes import join_scopes, scoped_agg, top_k
 
@@ -153,22 +154,56 @@ def income_by_owner(profile: DataFrame) -> DataFrame:
     return agg.filter(F.col("home_owner").isNotNull()).select("scope", "store_id", "home_owner", "users", "mean_income")
 
 
-def summary(profile: DataFrame, vendor: str, interest_labels: DataFrame | None = None) -> DataFrame:
-    """Users, distinct states and cities, mean income and interests with data, per scope."""
+def headline_counts(profile: DataFrame) -> DataFrame:
+    """What the headline figures need, in one pass: ``store_id, kind, value, score, n, known, income``.
+
+    ``n`` rows per store and ``state`` or ``city``, per ``interest`` and score if profiles
+    have ``scores``, and per ``row``, with how many incomes are ``known`` and their sum.
+    Distinct values are counted per store first, so rows are never copied per scope.
+    """
+    def fact(kind: str, value: Column = None, score: Column = None, income: Column = None) -> Column:
+        typed = [(value, "string", "value"), (score, "double", "score"), (income, "double", "income")]
+        return F.struct(F.lit(kind).alias("kind"), *((F.lit(None) if v is None else v).cast(t).alias(n) for v, t, n in typed))
+
+    money = F.col("income") if "scores" in profile.columns else None
+    facts = F.array(fact("row", income=money), fact("state", F.col("state")), fact("city", F.col("city")))
+    if "scores" in profile.columns:
+        facts = F.concat(facts, F.coalesce(F.transform("scores", lambda s: fact("interest", s["interest"], s["score"])), F.array().cast("array<struct<kind: string, value: string, score: double, income: double>>")))
+    rows = profile.select("store_id", F.inline(facts))
+    return rows.groupBy("store_id", "kind", "value", "score").agg(F.count(F.lit(1)).alias("n"), F.count("income").alias("known"), F.sum("income").alias("income"))
+
+
+def summary(counts: DataFrame, vendor: str) -> DataFrame:
+    """Users, distinct states and cities, mean income and interests with data, per scope, from :func:`headline_counts`."""
+    of = lambda kind: F.when(F.col("kind") == kind, F.col("value"))
     agg = scoped_agg(
-        profile,
+        counts,
         [],
         [
-            F.count(F.lit(1)).alias("users"),
-            F.count_distinct("state").alias("states"),
-            F.count_distinct("city").alias("cities"),
-            (F.avg("income") if vendor == "A" else F.lit(None).cast("double")).alias("mean_income"),
+            F.sum(F.when(F.col("kind") == "row", F.col("n"))).alias("users"),
+            F.count_distinct(of("state")).alias("states"),
+            F.count_distinct(of("city")).alias("cities"),
+            F.try_divide(F.sum("income"), F.sum("known")).alias("mean_income"),
+            (F.count_distinct(of("interest")) if vendor == "A" else F.lit(None).cast("bigint")).alias("interests"),
         ],
     )
-    out = agg.withColumn("vendor", F.lit(vendor))
-    if interest_labels is not None:
-        labels = scoped_agg(interest_labels, [], [F.count_distinct("interest").alias("interests")])
-        out = join_scopes(out, labels, "left").withColumn("interests", F.coalesce("interests", F.lit(0)).cast("bigint"))
-    else:
-        out = out.withColumn("interests", F.lit(None).cast("bigint"))
-    return out.select("vendor", "scope", "store_id", "users", "states", "cities", "mean_income", "interests")
+    return agg.select(F.lit(vendor).alias("vendor"), "scope", "store_id", "users", "states", "cities", "mean_income", "interests")
+
+
+def targeting_facts(counts: DataFrame) -> DataFrame:
+    """The facts behind targeting recommendations, one row per scope, from stored :func:`headline_counts`."""
+    kind = F.col("kind")
+    known = counts.filter((kind == "state") & F.col("value").isNotNull())
+    states = S.top_values(scoped_agg(known, ["value"], [F.sum("n").alias("users")]), "value", 3).select("scope", "store_id", "rank", F.col("value").alias("v"), F.lit("state").alias("kind"))
+    stats = I.interest_statistics(counts.filter(kind == "interest").select("store_id", F.col("value").alias("interest"), "score", "n"))
+    high = I.high_value(stats, 2).select("scope", "store_id", "rank", F.col("interest").alias("v"), F.lit("high_value").alias("kind"))
+    emerging = I.emerging(stats, min_users=50, k=1).select("scope", "store_id", "rank", F.col("interest").alias("v"), F.lit("emerging").alias("kind"))
+    pick = lambda name, rank: F.max(F.when((kind == name) & (F.col("rank") == rank), F.col("v"))).alias(f"{name}_{rank}")
+    wide = states.unionByName(high).unionByName(emerging).groupBy("scope", "store_id").agg(
+        *(pick("state", i) for i in (1, 2, 3)), *(pick("high_value", i) for i in (1, 2)), pick("emerging", 1)
+    )
+    mean = F.try_divide(F.sum("income"), F.sum("known"))
+    scopes = scoped_agg(counts, [], [F.when(mean > 0, mean).alias("mean_income")])
+    return join_scopes(scopes, wide, "left").select(
+        "scope", "store_id", "state_1", "state_2", "state_3", "high_value_1", "high_value_2", "emerging_1", "mean_income"
+    )

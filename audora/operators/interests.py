@@ -22,7 +22,8 @@ from audora.operators.scopes import join_scopes, scope_rows, scoped_agg, top_k
 # Paths under interests that are bookkeeping, not interests.
 INTEREST_SKIP = (f"{VENDOR_A_PREFIX}.interests.id", f"{VENDOR_A_PREFIX}.interests.created_at")
 
-def _is_interest_path(path: Column) -> Column:
+def is_interest_path(path: Column) -> Column:
+    """Whether a flattened vendor A path holds an interest score."""
     return path.contains("interests.") & ~path.isin(*INTEREST_SKIP)
 
 
@@ -38,14 +39,14 @@ def interest_scores(matches: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     named in ``keep`` come last.
     """
     base = with_attributes(matches.select("record_id", "external_store_id", "payload", *keep), flat=True)
-    leaves = with_leaf_nodes(base, "attrs", VENDOR_A_PREFIX, keep_leaf=_is_interest_path).select(
+    leaves = with_leaf_nodes(base, "attrs", VENDOR_A_PREFIX, keep_leaf=is_interest_path).select(
         "record_id",
         F.col("external_store_id").alias("store_id"),
         *keep,
         F.explode_outer("_nodes").alias("n"),
     ).filter(F.col("n").isNotNull())
     path = F.col("n.path")
-    hits = leaves.filter(_is_interest_path(path))
+    hits = leaves.filter(is_interest_path(path))
     scored = hits.select(
         "record_id",
         "store_id",
@@ -56,6 +57,12 @@ def interest_scores(matches: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return scored.select("record_id", "store_id", "interest_key", T.interest_label(F.col("interest_key")).alias("interest"), "score", *keep)
 
 
+def person_scores(nodes: str = "_nodes") -> Column:
+    """``array<struct<interest, score>>``: what :func:`interest_scores` gives for one row, from its flattened interests."""
+    scored = F.transform(nodes, lambda n: F.struct(T.interest_label(T.last_segment(n["path"])).alias("interest"), J.json_number(n["node"]).alias("score")))
+    return F.filter(scored, lambda s: s["score"].isNotNull())
+
+
 def score_counts(scores: DataFrame) -> DataFrame:
     """``n`` scores for each store, interest and score: all that statistics need, in far fewer rows."""
     return scores.groupBy("store_id", "interest", "score").agg(F.count(F.lit(1)).alias("n"))
@@ -206,7 +213,7 @@ def interest_signals(matches: DataFrame) -> DataFrame:
     non-blank item of the interests list, labelled by its trimmed text; niche:
     any non-blank leaf under enthusiast niches, labelled by its trimmed text.
     """
-    base = with_parsed(matches.select("record_id", "external_store_id", "payload"), "B", flat=True)
+    base = with_parsed(matches.select("record_id", "external_store_id", "payload"), "B", flat=True, spelled=True)
     leaves = with_leaf_nodes(base, "doc", "", keep_leaf=_is_signal_path).select(
         "record_id",
         F.col("external_store_id").alias("store_id"),

@@ -18,7 +18,7 @@ from audora.functions import json as J
 VENDOR_A_PREFIX = "data.document.attributes"
 
 
-def with_parsed(df: DataFrame, vendor: str, payload_col: str = "payload", flat: bool = False) -> DataFrame:
+def with_parsed(df: DataFrame, vendor: str, payload_col: str = "payload", flat: bool = False, spelled: bool = False) -> DataFrame:
     """Add ``doc`` (the parsed object, NULL unless ok) and ``parse_status``.
 
     parse_status is ``null`` (no payload), ``malformed`` (not strict JSON),
@@ -26,11 +26,11 @@ def with_parsed(df: DataFrame, vendor: str, payload_col: str = "payload", flat:
     payload that is a JSON string is decoded once more and the result judged.
     Each step is its own projection so the payload is parsed exactly once.
 
-    With ``flat``, numbers become strings of the same spelling, and ``nesting`` tells how
-    deep ``doc`` is nested, for :func:`with_leaf_nodes`.
+    With ``flat``, ``nesting`` tells how deep ``doc`` is nested, for :func:`with_leaf_nodes`.
+    With ``spelled``, numbers become strings, so that ``1.50`` doesn't turn into ``1.5``.
     """
     payload = F.col(payload_col)
-    parse = (lambda t: J.parse_strict(J.quoted_numbers(t))) if flat else J.parse_strict
+    parse = (lambda t: J.parse_strict(J.quoted_numbers(t))) if spelled else J.parse_strict
     staged = df.withColumn("_v0", parse(payload))
     text = payload
     if vendor.upper() == "B":
@@ -53,17 +53,17 @@ def with_parsed(df: DataFrame, vendor: str, payload_col: str = "payload", flat:
     return out.drop("_v0", "_inner")
 
 
-def with_attributes(df: DataFrame, payload_col: str = "payload", flat: bool = False) -> DataFrame:
+def with_attributes(df: DataFrame, payload_col: str = "payload", flat: bool = False, spelled: bool = False) -> DataFrame:
     """Vendor A: add ``attrs`` (the attributes object or NULL), ``envelope`` and ``attribute_keys``.
 
     ``document`` is entered when that key exists, then ``attributes`` when that
     key exists. A present key with a null value counts as present, so it leads
     to no attributes. envelope: ``document.attributes``, ``document``,
     ``attributes``, ``bare`` or ``none``. Every intermediate is a column of
-    its own, so no sub-document is extracted or expanded twice. ``flat`` as in
-    :func:`with_parsed`.
+    its own, so no sub-document is extracted or expanded twice. ``flat`` and
+    ``spelled`` as in :func:`with_parsed`.
     """
-    s = with_parsed(df, "A", payload_col, flat)
+    s = with_parsed(df, "A", payload_col, flat, spelled)
     s = s.withColumn("_docv", J.get(F.col("doc"), ["document"]))
     s = s.withColumn("_d", F.coalesce(F.col("_docv"), F.col("doc")))
     s = s.withColumn("_dm", J.as_object(F.col("_d")))
@@ -169,13 +169,13 @@ def flatten_leaves(df: DataFrame, root_col: str, keep: list[str], prefix: str, w
 
 def flatten_vendor_a(matches: DataFrame) -> DataFrame:
     """Vendor A leaves of the attributes object, paths prefixed ``data.document.attributes``."""
-    base = with_attributes(matches.select("record_id", "external_store_id", "payload"), flat=True)
+    base = with_attributes(matches.select("record_id", "external_store_id", "payload"), flat=True, spelled=True)
     return flatten_leaves(base, "attrs", ["record_id", "external_store_id"], VENDOR_A_PREFIX)
 
 
 def flatten_vendor_b(matches: DataFrame, with_jpath: bool = False) -> DataFrame:
     """Vendor B leaves of the whole (decoded) payload object, unprefixed."""
-    base = with_parsed(matches.select("record_id", "external_store_id", "payload"), "B", flat=True)
+    base = with_parsed(matches.select("record_id", "external_store_id", "payload"), "B", flat=True, spelled=True)
     return flatten_leaves(base, "doc", ["record_id", "external_store_id"], "", with_jpath)
 
 

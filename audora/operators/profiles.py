@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from audora.functions import json as J
 from audora.functions import text as T
-from audora.operators.payload import flatten_vendor_b, with_attributes, with_parsed
+from audora.operators.interests import is_interest_path, person_scores
+from audora.operators.payload import VENDOR_A_PREFIX, flatten_vendor_b, with_attributes, with_leaf_nodes, with_parsed
 
 # --------------------------------------------------------------------------- vendor A
 
@@ -58,15 +59,19 @@ def with_normal_gender(profile: DataFrame) -> DataFrame:
     return profile.withColumn("gender", T.normalize_gender(F.col("gender")))
 
 
-def profile_a(matches: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def profile_a(matches: DataFrame, keep: Sequence[str] = (), scores: bool = False) -> DataFrame:
     """One typed row per vendor A match row, rows without attributes included.
 
     Text fields are the JSON string values unchanged; numbers follow the
     tolerant rule of :func:`audora.functions.json.json_number`; ``home_owner``
     only from a JSON boolean; ``marital`` is labelled (Not disclosed when absent).
-    Columns of ``matches`` named in ``keep`` come last.
+    Columns of ``matches`` named in ``keep`` come last. With ``scores``, the person's
+    interests follow as ``array<struct<interest, score>>``, from the same parse.
     """
-    base = with_attributes(matches.select("record_id", "email", "external_store_id", "payload", *keep))
+    base = with_attributes(matches.select("record_id", "email", "external_store_id", "payload", *keep), flat=scores)
+    if scores:
+        base = with_leaf_nodes(base, "attrs", VENDOR_A_PREFIX, keep_leaf=is_interest_path).withColumn("scores", person_scores())
+        keep = [*keep, "scores"]
     a = F.col("attrs")
     strings = [J.json_string(J.get(a, path)).alias(name) for name, path in VENDOR_A_STRINGS.items()]
     numbers = {name: J.json_number(J.get(a, path)) for name, path in VENDOR_A_NUMBERS.items()}

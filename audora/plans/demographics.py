@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from audora.functions import json as J
 from audora.functions import text as T
 from audora.operators import demographics as D
-from audora.operators import interests as I
 from audora.operators import payload as PL
 from audora.operators import profiles as PR
 from audora.operators import stats as S
-from audora.operators.scopes import join_scopes, scoped_agg
+from audora.operators.scopes import scoped_agg
 from audora.session import materialize
 from audora.sources import inputs
 
@@ -34,10 +33,8 @@ def _per_vendor(spark: SparkSession, base: str, build) -> DataFrame:
 
 def audience_summary(spark: SparkSession, base: str) -> DataFrame:
     """Users, states, cities, mean income and interests with data, per vendor and scope."""
-    m = inputs.matches(spark, base, "A")
-    a = D.summary(PR.profile_a(m), "A", I.interest_scores(m))
-    b = D.summary(_profile_b(spark, base), "B")
-    return a.unionByName(b)
+    a = D.headline_counts(PR.profile_a(inputs.matches(spark, base, "A"), scores=True))
+    return D.summary(a, "A").unionByName(D.summary(D.headline_counts(_profile_b(spark, base)), "B"))
 
 
 def geo_concentration(spark: SparkSession, base: str) -> DataFrame:
@@ -185,25 +182,6 @@ def targeting_facts(spark: SparkSession, base: str) -> DataFrame:
     Top three states, the two highest-value interests, the first emerging
     interest (at least 50 users) and the mean income when it is positive.
     """
-    m = inputs.matches(spark, base, "A")
-    # Read twice: a row per scope and interest.
-    return facts_per_scope(PR.profile_a(m), materialize(I.interest_statistics(I.interest_scores(m))))
-
-
-def facts_per_scope(prof: DataFrame, stats: DataFrame) -> DataFrame:
-    """The targeting facts from vendor A's profiles and interest statistics."""
-    states = D.top_shares(prof, "state", 3).select("scope", "store_id", F.col("rank"), F.col("state").alias("v"), F.lit("state").alias("kind"))
-    hv = I.high_value(stats, 2).select("scope", "store_id", "rank", F.col("interest").alias("v"), F.lit("high_value").alias("kind"))
-    em = I.emerging(stats, min_users=50, k=1).select("scope", "store_id", "rank", F.col("interest").alias("v"), F.lit("emerging").alias("kind"))
-    facts = states.unionByName(hv).unionByName(em)
-    wide = facts.groupBy("scope", "store_id").agg(
-        *[F.max(F.when((F.col("kind") == "state") & (F.col("rank") == i), F.col("v"))).alias(f"state_{i}") for i in (1, 2, 3)],
-        *[F.max(F.when((F.col("kind") == "high_value") & (F.col("rank") == i), F.col("v"))).alias(f"high_value_{i}") for i in (1, 2)],
-        F.max(F.when(F.col("kind") == "emerging", F.col("v"))).alias("emerging_1"),
-    )
-    scopes = scoped_agg(prof, [], [F.avg("income").alias("_mean")])
-    out = join_scopes(scopes, wide, "left")
-    return out.select(
-        "scope", "store_id", "state_1", "state_2", "state_3", "high_value_1", "high_value_2", "emerging_1",
-        F.when(F.col("_mean") > 0, F.col("_mean")).alias("mean_income"),
-    )
+    counts = D.headline_counts(PR.profile_a(inputs.matches(spark, base, "A"), scores=True))
+    # Several facts read these counts, which are far fewer than the rows.
+    return D.targeting_facts(materialize(counts))

@@ -20,7 +20,8 @@ from audora.operators import demographics as D
 from audora.operators import interests as I
 from audora.operators import profiles as PR
 from audora.operators import stats as S
-from audora.plans.demographics import facts_per_scope, has_wealth_bounds, wealth_counts
+from audora.plans.demographics import has_wealth_bounds, wealth_counts
+from audora.operators.scopes import scope_rows
 from audora.session import checkpoint_root, materialize
 from audora.sources import inputs, sinks
 
@@ -54,13 +55,14 @@ def audience_report_a(spark: SparkSession, base: str) -> DataFrame:
     high-value, emerging, mass-market, score histogram) plus the targeting facts.
     """
     m = inputs.matches(spark, base, "A")
-    prof = materialize(PR.profile_a(m))
-    scores = materialize(I.score_counts(I.interest_scores(m)))
+    prof = materialize(PR.profile_a(m, scores=True))
+    counts = materialize(D.headline_counts(prof))
+    scores = counts.filter("kind = 'interest'").select("store_id", F.col("value").alias("interest"), "score", "n")
     stats = materialize(I.interest_statistics(scores))
-    rows = I.match_rows(m)
+    rows = scope_rows(prof)
     c = F.col
     parts = [
-        _lines(D.summary(prof, "A", scores), "summary", F.lit("audience"),
+        _lines(D.summary(counts, "A"), "summary", F.lit("audience"),
                {"users": c("users"), "states": c("states"), "cities": c("cities"), "mean_income": c("mean_income"), "interests": c("interests")}),
         _lines(D.top_shares(prof, "state", 15), "top_states", c("state"), {"users": c("users"), "pct_of_total": c("pct_of_total")}, c("rank")),
         _lines(D.top_shares(prof, "city", 15), "top_cities", c("city"), {"users": c("users"), "pct_of_total": c("pct_of_total")}, c("rank")),
@@ -90,7 +92,7 @@ def audience_report_a(spark: SparkSession, base: str) -> DataFrame:
         _lines(I.mass_market(stats, 5), "mass_market_interests", c("interest"), {"users": c("users"), "mean_score": c("mean_score")}, c("rank")),
         _lines(I.score_histogram(scores), "interest_score_histogram", c("bin"), {"scores": c("scores"), "pooled_mean": c("pooled_mean")}, c("bin")),
     ]
-    facts = facts_per_scope(prof, stats)
+    facts = D.targeting_facts(counts)
     names = [n for n in facts.columns if n not in ("scope", "store_id", "mean_income")]
     parts += [_lines(facts.filter(c(n).isNotNull()), "targeting", F.lit(n), {"mean_income": c("mean_income")}, text=c(n)) for n in names]
     return _union(parts)
@@ -107,7 +109,7 @@ def audience_report_b(spark: SparkSession, base: str) -> DataFrame:
     signals = materialize(I.mention_counts(I.interest_signals(m)))
     c = F.col
     parts = [
-        _lines(D.summary(prof, "B"), "summary", F.lit("audience"), {"users": c("users"), "states": c("states"), "cities": c("cities")}),
+        _lines(D.summary(D.headline_counts(prof), "B"), "summary", F.lit("audience"), {"users": c("users"), "states": c("states"), "cities": c("cities")}),
         _lines(D.top_shares(prof, "state", 15), "top_states", c("state"), {"users": c("users"), "pct_of_total": c("pct_of_total")}, c("rank")),
         _lines(D.top_shares(prof, "city", 15), "top_cities", c("city"), {"users": c("users"), "pct_of_total": c("pct_of_total")}, c("rank")),
         _lines(D.value_shares(prof, "gender"), "gender", c("gender"), {"users": c("users"), "pct_of_known": c("pct_of_known"), "pct_of_total": c("pct_of_total")}),
