@@ -92,7 +92,7 @@ def with_attributes(df: DataFrame, payload_col: str = "payload", flat: bool = Fa
 
 # --------------------------------------------------------------------------- flatten
 
-def _expand(n: Column, with_jpath: bool) -> Column:
+def _expand(n: Column, with_jpath: bool, positions: bool) -> Column:
     """Children of one node, or the node itself marked as a leaf.
 
     Objects give ``path.key`` (just ``key`` under an empty prefix), arrays give
@@ -111,7 +111,7 @@ def _expand(n: Column, with_jpath: bool) -> Column:
     def item(e: Column, i: Column) -> Column:
         idx = F.concat(F.lit("["), i.cast("string"), F.lit("]"))
         return F.struct(
-            F.concat(n["path"], idx).alias("path"),
+            F.concat(n["path"], idx if positions else F.lit("[]")).alias("path"),
             (F.concat(n["jpath"], idx) if with_jpath else n["jpath"]).alias("jpath"),
             e.alias("node"),
             F.lit(False).alias("leaf"),
@@ -134,6 +134,7 @@ def with_leaf_nodes(
     out_col: str = "_nodes",
     with_jpath: bool = False,
     keep_leaf: Callable[[Column], Column] | None = None,
+    positions: bool = True,
 ) -> DataFrame:
     """Add ``out_col``: every leaf under ``root_col`` as ``array<struct<path, jpath, node, leaf>>``.
 
@@ -148,12 +149,13 @@ def with_leaf_nodes(
     ``keep_leaf`` (a predicate on the path) drops leaves as soon as they are
     found: a leaf's path never changes, so a leaf that fails it can never be
     wanted, and later levels no longer carry it. Containers are always kept.
+    Without ``positions``, all items of an array have the same path, ``path[]``.
     """
     root = F.col(root_col)
     start = F.array(F.struct(F.lit(prefix).alias("path"), F.lit("$").alias("jpath"), root.alias("node"), F.lit(False).alias("leaf")))
 
     def grow(nodes: Column, _: Column) -> Column:
-        grown = F.flatten(F.transform(nodes, lambda n: F.when(n["leaf"], F.array(n)).otherwise(_expand(n, with_jpath))))
+        grown = F.flatten(F.transform(nodes, lambda n: F.when(n["leaf"], F.array(n)).otherwise(_expand(n, with_jpath, positions))))
         return F.filter(grown, lambda n: ~n["leaf"] | keep_leaf(n["path"])) if keep_leaf else grown
 
     leaves = F.aggregate(F.sequence(F.lit(0), F.col("nesting")), start, grow)
@@ -179,6 +181,21 @@ def flatten_vendor_b(matches: DataFrame, with_jpath: bool = False) -> DataFrame:
     return flatten_leaves(base, "doc", ["record_id", "external_store_id"], "", with_jpath)
 
 
+def path_catalogue(matches: DataFrame, vendor: str) -> DataFrame:
+    """``path``, ``jpath`` and ``rows``: every leaf path of a vendor's payloads, and in how many rows it occurs.
+
+    ``jpath`` reads the leaf from the parsed payload (for vendor A, from its attributes).
+    Keys with dots can give one path two ``jpath``, each with its own rows.
+    """
+    rows = matches.select("payload")
+    if vendor.upper() == "A":
+        nodes = with_leaf_nodes(with_attributes(rows, flat=True), "attrs", VENDOR_A_PREFIX, with_jpath=True)
+    else:
+        nodes = with_leaf_nodes(with_parsed(rows, "B", flat=True), "doc", "", with_jpath=True)
+    leaves = nodes.select(F.explode_outer("_nodes").alias("n")).filter(F.col("n").isNotNull())
+    return leaves.groupBy("n.path", "n.jpath").agg(F.count(F.lit(1)).alias("rows"))
+
+
 def widen(flat: DataFrame, keys: list[str], paths: list[str]) -> DataFrame:
     """One wide row per ``keys`` with one column per path, in the order of ``paths``."""
     return flat.groupBy(*keys).pivot("path", paths).agg(F.first("value"))

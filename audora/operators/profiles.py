@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from audora.functions import json as J
 from audora.functions import text as T
 from audora.operators.interests import is_interest_path, person_scores
-from audora.operators.payload import VENDOR_A_PREFIX, flatten_vendor_b, with_attributes, with_leaf_nodes, with_parsed
+from audora.operators.payload import VENDOR_A_PREFIX, path_catalogue, with_attributes, with_leaf_nodes, with_parsed
 
 # --------------------------------------------------------------------------- vendor A
 
@@ -141,45 +141,42 @@ class Resolved:
     jpath: str
 
 
-def _is_leaf_present(v: Column) -> Column:
-    return v.isNotNull() & ~J.is_container(v)
-
-
 def resolve_vendor_b(
     matches: DataFrame,
     candidates: dict[str, list[str]] | None = None,
     fallbacks: dict[str, str] | None = None,
 ) -> dict[str, Resolved | None]:
-    """Choose, once per table, the path that feeds each field.
+    """Choose, once per table, the path that feeds each field; see :func:`choose_paths`."""
+    return choose_paths(path_catalogue(matches, "B"), candidates, fallbacks)
+
+
+def choose_paths(
+    catalogue: DataFrame,
+    candidates: dict[str, list[str]] | None = None,
+    fallbacks: dict[str, str] | None = None,
+) -> dict[str, Resolved | None]:
+    """The path that feeds each field, from the :func:`path_catalogue` of a whole table.
 
-    A candidate counts when it is a leaf (JSON null included) in at least one
-    row of the whole table. The presence test is one aggregate over all rows;
-    its one-row result is the only thing brought to the driver. A fallback
-    flattens the payloads only when every candidate of its field is absent.
+    A candidate counts when it is a leaf (JSON null included) in at least one row. Where
+    none is, a field may fall back to the smallest path that contains a text. At most one
+    row per candidate and fallback comes to the driver.
     """
     candidates = candidates or VENDOR_B_CANDIDATES
     fallbacks = VENDOR_B_FALLBACKS if fallbacks is None else fallbacks
-    flat = sorted({p for paths in candidates.values() for p in paths})
-    docs = with_parsed(matches.select("payload"), "B")
-    aliases = {p: f"c{i}" for i, p in enumerate(flat)}
-    row = docs.agg(
-        *[F.max(_is_leaf_present(J.get(F.col("doc"), flat_path_keys(p))).cast("int")).alias(aliases[p]) for p in flat]
-    ).first()
-    present = {p: bool(row[aliases[p]]) for p in flat} if row is not None else {p: False for p in flat}
+    plain = {p: J.variant_path(flat_path_keys(p)) for paths in candidates.values() for p in paths}
+    found: dict[str, str] = {}
+    for r in catalogue.filter(F.col("path").isin(list(plain))).groupBy("path").agg(F.min("jpath").alias("least"), F.collect_set(F.when(F.col("jpath").isin(list(plain.values())), F.col("jpath"))).alias("plain")).collect():
+        # A key with dots can look like a nested one, which goes first.
+        found[r.path] = plain[r.path] if plain[r.path] in r.plain else r.least
     chosen: dict[str, Resolved | None] = {}
     for field, paths in candidates.items():
-        hit = next((p for p in paths if present[p]), None)
-        chosen[field] = Resolved(hit, J.variant_path(flat_path_keys(hit))) if hit else None
+        hit = next((p for p in paths if p in found), None)
+        chosen[field] = Resolved(hit, found[hit]) if hit else None
     missing = {f: s for f, s in fallbacks.items() if chosen.get(f) is None}
     if missing:
-        leaves = flatten_vendor_b(matches.select("record_id", "external_store_id", "payload"), with_jpath=True)
-        best = leaves.agg(
-            *[F.min_by(F.struct("path", "jpath"), F.when(F.col("path").contains(s), F.col("path"))).alias(f)
-              for f, s in missing.items()]
-        ).first()
+        best = catalogue.agg(*[F.min(F.when(F.col("path").contains(s), F.struct("path", "jpath"))).alias(f) for f, s in missing.items()]).first()
         for f in missing:
-            hit = best[f] if best is not None else None
-            chosen[f] = Resolved(hit["path"], hit["jpath"]) if hit is not None else None
+            chosen[f] = Resolved(best[f]["path"], best[f]["jpath"]) if best[f] is not None else None
     return chosen
 
 

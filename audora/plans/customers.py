@@ -9,20 +9,21 @@ from audora.operators import customers as C
 from audora.operators import interests as I
 from audora.operators import profiles as PR
 from audora.operators import tagging as G
+from audora.plans.catalogue import profile_b
 from audora.session import materialize
 from audora.sources import inputs
 
 
 def unified_customers(spark: SparkSession, base: str) -> DataFrame:
     """Both vendors' answers merged into one record per email, across all stores."""
-    a, b = inputs.matches(spark, base, "A", timed=True), inputs.matches(spark, base, "B", timed=True)
-    return C.unify(PR.profile_a(a, keep=["created_at"]), PR.profile_b(b, keep=["created_at"]))
+    a = PR.profile_a(inputs.matches(spark, base, "A", timed=True), keep=["created_at"])
+    return C.unify(a, profile_b(spark, base, keep=["created_at"], timed=True))
 
 
 def vendor_field_agreement(spark: SparkSession, base: str) -> DataFrame:
     """Per store, the share of shared emails on which both vendors give the same gender, state or city."""
     a = PR.profile_a(inputs.matches(spark, base, "A"))
-    b = PR.profile_b(inputs.matches(spark, base, "B")).withColumn("state", F.col("state_compare"))
+    b = profile_b(spark, base).withColumn("state", F.col("state_compare"))
     return C.field_agreement(PR.with_normal_gender(a), PR.with_normal_gender(b))
 
 

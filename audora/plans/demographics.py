@@ -12,6 +12,7 @@ from audora.operators import payload as PL
 from audora.operators import profiles as PR
 from audora.operators import stats as S
 from audora.operators.scopes import scoped_agg
+from audora.plans.catalogue import profile_b
 from audora.session import materialize
 from audora.sources import inputs
 
@@ -20,13 +21,9 @@ def _profile_a(spark: SparkSession, base: str) -> DataFrame:
     return PR.profile_a(inputs.matches(spark, base, "A"))
 
 
-def _profile_b(spark: SparkSession, base: str) -> DataFrame:
-    return PR.profile_b(inputs.matches(spark, base, "B"))
-
-
 def _per_vendor(spark: SparkSession, base: str, build) -> DataFrame:
     a = build(_profile_a(spark, base)).withColumn("vendor", F.lit("A"))
-    b = build(_profile_b(spark, base)).withColumn("vendor", F.lit("B"))
+    b = build(profile_b(spark, base)).withColumn("vendor", F.lit("B"))
     out = a.unionByName(b)
     return out.select("vendor", *[c for c in out.columns if c != "vendor"])
 
@@ -34,7 +31,7 @@ def _per_vendor(spark: SparkSession, base: str, build) -> DataFrame:
 def audience_summary(spark: SparkSession, base: str) -> DataFrame:
     """Users, states, cities, mean income and interests with data, per vendor and scope."""
     a = D.headline_counts(PR.profile_a(inputs.matches(spark, base, "A"), scores=True))
-    return D.summary(a, "A").unionByName(D.summary(D.headline_counts(_profile_b(spark, base)), "B"))
+    return D.summary(a, "A").unionByName(D.summary(D.headline_counts(profile_b(spark, base)), "B"))
 
 
 def geo_concentration(spark: SparkSession, base: str) -> DataFrame:
@@ -50,7 +47,7 @@ def gender_distribution(spark: SparkSession, base: str) -> DataFrame:
 def marital_distribution(spark: SparkSession, base: str) -> DataFrame:
     """Marital status counts: labelled for vendor A, raw non-blank values for vendor B."""
     a = D.distribution(_profile_a(spark, base), "marital").withColumn("vendor", F.lit("A"))
-    b = D.distribution(_profile_b(spark, base), "marital", keep=T.has_text(F.col("marital"))).withColumn("vendor", F.lit("B"))
+    b = D.distribution(profile_b(spark, base), "marital", keep=T.has_text(F.col("marital"))).withColumn("vendor", F.lit("B"))
     return a.unionByName(b).select("vendor", "scope", "store_id", "marital", "users")
 
 
@@ -71,12 +68,12 @@ def party_distribution(spark: SparkSession, base: str) -> DataFrame:
 
 def home_tenure_distribution(spark: SparkSession, base: str) -> DataFrame:
     """Vendor B rows per owner/renter code and scope."""
-    return D.tenure_distribution(_profile_b(spark, base))
+    return D.tenure_distribution(profile_b(spark, base))
 
 
 def name_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Vendor B rows with and without a usable name per scope."""
-    return D.names(_profile_b(spark, base))
+    return D.names(profile_b(spark, base))
 
 
 def affluence_rates(spark: SparkSession, base: str) -> DataFrame:
@@ -103,7 +100,7 @@ def money_histogram(spark: SparkSession, base: str, bins: int = 30) -> DataFrame
 
 def age_histogram(spark: SparkSession, base: str) -> DataFrame:
     """Vendor B ages per scope in bins whose number follows the age span."""
-    hist = S.equal_width_histogram(_profile_b(spark, base).select("store_id", "age"), "age", D.age_bins)
+    hist = S.equal_width_histogram(profile_b(spark, base).select("store_id", "age"), "age", D.age_bins)
     return hist.select("scope", "store_id", "bin", "bin_lo", "bin_hi", "users")
 
 
@@ -142,7 +139,7 @@ def wealth_counts(profile: DataFrame, has_wealth: bool) -> DataFrame:
 
 def financial_bands(spark: SparkSession, base: str, k: int = 12) -> DataFrame:
     """Top vendor B income and net-worth bands per scope."""
-    return D.bands(_profile_b(spark, base), k)
+    return D.bands(profile_b(spark, base), k)
 
 
 def income_by_tenure(spark: SparkSession, base: str) -> DataFrame:

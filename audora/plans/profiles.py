@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from audora.functions import text as T
 from audora.operators import payload as PL
 from audora.operators import profiles as PR
+from audora.operators.drift import field_shares
 from audora.operators.scopes import scoped_agg
+from audora.plans.catalogue import payload_paths, profile_b
 from audora.session import materialize
 from audora.sources import inputs
 
@@ -58,14 +60,15 @@ def widen_paths(spark: SparkSession, base: str) -> DataFrame:
     """
     flat = materialize(flatten_paths(spark, base))
     keys = ["vendor", "record_id", "email", "external_store_id"]
-    paths = [r.path for r in flat.select("path").distinct().orderBy("path").collect() if r.path not in keys[2:]]
+    known = payload_paths(spark, base, "A").unionByName(payload_paths(spark, base, "B")).select("path").distinct()
+    paths = [r.path for r in known.orderBy("path").collect() if r.path not in keys[2:]]
     wide = PL.widen(flat, keys[:2], paths).toDF(*keys[:2], *PL.column_names(paths, keys))
     return _both_vendors(spark, base).select(*keys).join(wide, keys[:2], "left")
 
 
 def resolve_fields(spark: SparkSession, base: str) -> DataFrame:
     """The payload path chosen for each vendor B field, decided once for the whole table."""
-    chosen = PR.resolve_vendor_b(inputs.matches(spark, base, "B"))
+    chosen = PR.choose_paths(payload_paths(spark, base, "B"))
     rows = [(field, r.path if r else None) for field, r in chosen.items()]
     return spark.createDataFrame(rows, "field string, path string")
 
@@ -77,7 +80,7 @@ def profile_table_a(spark: SparkSession, base: str) -> DataFrame:
 
 def profile_table_b(spark: SparkSession, base: str) -> DataFrame:
     """Typed vendor B profile, one row per match row, fields resolved per table."""
-    return PR.profile_b(inputs.matches(spark, base, "B")).select(*PR.PROFILE_B_COLUMNS)
+    return profile_b(spark, base).select(*PR.PROFILE_B_COLUMNS)
 
 
 def coerce_numeric(spark: SparkSession, base: str) -> DataFrame:
@@ -88,14 +91,14 @@ def coerce_numeric(spark: SparkSession, base: str) -> DataFrame:
 def normalize_gender(spark: SparkSession, base: str) -> DataFrame:
     """Both vendors' gender as Male, Female, NULL or the untouched original."""
     a = PR.profile_a(inputs.matches(spark, base, "A")).select(F.lit("A").alias("vendor"), "record_id", F.col("gender").alias("raw"))
-    b = PR.profile_b(inputs.matches(spark, base, "B")).select(F.lit("B").alias("vendor"), "record_id", F.col("gender").alias("raw"))
+    b = profile_b(spark, base).select(F.lit("B").alias("vendor"), "record_id", F.col("gender").alias("raw"))
     both = a.unionByName(b)
     return both.withColumn("gender", T.normalize_gender(F.col("raw")))
 
 
 def parse_money_band(spark: SparkSession, base: str) -> DataFrame:
     """The number behind each distinct vendor B income or net-worth band label."""
-    prof = PR.profile_b(inputs.matches(spark, base, "B"))
+    prof = profile_b(spark, base)
     bands = prof.select(F.explode(F.array("income", "net_worth")).alias("band")).filter(F.col("band").isNotNull()).distinct()
     return bands.select("band", T.money_band_value(F.col("band")).alias("value"))
 
@@ -157,24 +160,17 @@ def scope_record_counts(spark: SparkSession, base: str) -> DataFrame:
 def dataset_overview(spark: SparkSession, base: str) -> DataFrame:
     """Per vendor: rows, number of flattened columns and number of stores.
 
-    Rows, store ids and flattened paths go through one tagged union and one
-    aggregate, so the distinct counts share a single shuffle.
+    Columns are the catalogue's paths and the table's own email and store id; payloads
+    aren't parsed again.
     """
-    parts = []
-    for v in ("A", "B"):
-        m = inputs.matches(spark, base, v)
-        flat = PL.flatten_vendor_a(m) if v == "A" else PL.flatten_vendor_b(m)
-        parts.append(m.select(F.lit(v).alias("vendor"), F.lit(True).alias("is_row"), "external_store_id", F.lit(None).cast("string").alias("path")))
-        parts.append(flat.select(F.lit(v).alias("vendor"), F.lit(False).alias("is_row"), F.lit(None).cast("string").alias("external_store_id"), "path"))
-    fixed = spark.createDataFrame(
-        [(v, False, None, c) for v in ("A", "B") for c in ("email", "external_store_id")],
-        "vendor string, is_row boolean, external_store_id string, path string",
-    )
-    tagged = parts[0]
-    for p in [*parts[1:], fixed]:
-        tagged = tagged.unionByName(p)
-    return tagged.groupBy("vendor").agg(
-        F.count_if("is_row").alias("rows"),
-        F.count_distinct("path").alias("columns"),
-        F.count_distinct("external_store_id").alias("stores"),
-    )
+    own = F.array(F.lit("email"), F.lit("external_store_id"))
+    paths = [payload_paths(spark, base, v).select(F.lit(v).alias("vendor"), "path") for v in ("A", "B")]
+    columns = paths[0].unionByName(paths[1]).filter(~F.array_contains(own, F.col("path"))).groupBy("vendor").agg(F.count_distinct("path").alias("paths"))
+    rows = _both_vendors(spark, base).groupBy("vendor").agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("external_store_id").alias("stores"))
+    known = spark.createDataFrame([("A",), ("B",)], "vendor string").join(rows, "vendor", "left").join(columns, "vendor", "left").fillna(0)
+    return known.select("vendor", "rows", (F.col("paths") + F.size(own)).alias("columns"), "stores")
+
+
+def payload_drift(spark: SparkSession, base: str) -> DataFrame:
+    """How often each payload field occurs in each vendor's answers of each month, by type."""
+    return field_shares(*(inputs.matches(spark, base, v, timed=True) for v in ("A", "B")))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from audora.functions import text as T
 from audora.operators import profiles as PR
 from audora.operators import reconcile as R
+from audora.plans.catalogue import profile_b
 from audora.session import materialize
 from audora.sources import inputs
 
@@ -23,9 +24,7 @@ def _match_rows(spark: SparkSession, base: str) -> DataFrame:
 
 def _profiles(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     a = PR.profile_a(inputs.matches(spark, base, "A"))
-    mb = inputs.matches(spark, base, "B")
-    b = PR.profile_b(mb, PR.resolve_vendor_b(mb, fallbacks=COMPARE_FALLBACKS))
-    return a, b
+    return a, profile_b(spark, base, fallbacks=COMPARE_FALLBACKS)
 
 
 def compare_record_counts(spark: SparkSession, base: str) -> DataFrame:

@@ -20,6 +20,7 @@ from audora.operators import demographics as D
 from audora.operators import interests as I
 from audora.operators import profiles as PR
 from audora.operators import stats as S
+from audora.plans.catalogue import profile_b
 from audora.plans.demographics import has_wealth_bounds, wealth_counts
 from audora.operators.scopes import scope_rows
 from audora.session import checkpoint_root, materialize
@@ -104,9 +105,8 @@ def audience_report_b(spark: SparkSession, base: str) -> DataFrame:
     Sections: summary, geography, gender, age histogram, names, marital,
     home tenure, income and net-worth bands, and interest signals.
     """
-    m = inputs.matches(spark, base, "B")
-    prof = materialize(PR.profile_b(m))
-    signals = materialize(I.mention_counts(I.interest_signals(m)))
+    prof = materialize(profile_b(spark, base))
+    signals = materialize(I.mention_counts(I.interest_signals(inputs.matches(spark, base, "B"))))
     c = F.col
     parts = [
         _lines(D.summary(D.headline_counts(prof), "B"), "summary", F.lit("audience"), {"users": c("users"), "states": c("states"), "cities": c("cities")}),
