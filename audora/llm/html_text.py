@@ -37,6 +37,16 @@ _APART_NAMES = re.compile(
     r"modal|nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])",
     re.IGNORECASE,
 )
+# Inside an article, only what is clearly no part of it is set apart: these classes and ids,
+# and classes that name a control. A section may well be about search, cookies or sharing.
+_PART = r"(?:[_-](?:area|bar|block|box|buttons?|container|form|link|links|list|section|slot|thread|unit|widget|wrapper|\d+))*"
+_INSIDE = re.compile(
+    rf"(?<!\S)(?:ads?|advert|advertisement|advertising|comments?|commentlist|consent|disqus|newsletter|popup|promo|promotion|replies|sidebar|sponsor|sponsored|subscribe|"
+    rf"(?:cookies?|privacy|site|page)[_-](?:banner|consent|notice)){_PART}(?!\S)",
+    re.IGNORECASE,
+)
+_CONTROL = re.compile(rf"(?<!\S)(?:banner|breadcrumbs?|menu|modal|nav|navbar|navigation|notice|related|search|share|sharing|social|toolbar|widget){_PART}(?!\S)", re.IGNORECASE)
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # These are closed by the next of their kind.
 _CLOSED_BY = {"p": BLOCKS - {"br"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 # An element that holds more than this share of a page's text is its layout, whatever its name.
@@ -47,6 +57,14 @@ _SPACE = re.compile(r"\s+")
 PROSE = 40
 
 
+def _named_apart(tag: str, attrs: list[tuple[str, str | None]], inside: bool) -> bool:
+    """Whether names tell that an element, perhaps inside an article, is no content. A heading's or paragraph's id is only a link's target."""
+    names = [(k, v) for k, v in attrs if v and (k in ("class", "role") or k == "id" and tag != "p" and tag not in HEADINGS)]
+    if not inside:
+        return any(_APART_NAMES.search(f" {v}") for _, v in names)
+    return any(_INSIDE.search(v) or k != "id" and _CONTROL.search(v) for k, v in names)
+
+
 @dataclass
 class Line:
     """One block of text: what holds it (outermost first), and the tags in and right before it."""
@@ -89,7 +107,7 @@ class _Lines(HTMLParser):
             if tag == "header":  # an article's own header holds its title
                 apart = all(name != "article" for name, _, _ in self._open)
             if attrs and not apart and tag not in ("html", "body", "article", "main"):
-                apart = any(k in ("class", "id", "role") and v and _APART_NAMES.search(f" {v}") for k, v in attrs)
+                apart = _named_apart(tag, attrs, any(name in ("article", "main") for name, _, _ in self._open))
                 named = apart
             self._count += 1
             if named or tag == "form":

@@ -24,7 +24,15 @@ from audora.llm.hashing import DistinctBins, ngram_bins
 SIZES = (1, 2, 3)
 BITS = 16
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTERLIKE = re.compile(r"[^\W\d_]")  # also finds characters such as ² and ½
+
+#: Training rows that each of the most frequent languages has at least, if there are as many.
+LEAST_ROWS, LANGUAGES = 64, 256
+
+
+def has_letter(text: str) -> bool:
+    """Whether a text holds a letter of any script."""
+    return any(found[0].isalpha() for found in _LETTERLIKE.finditer(text))
 
 
 @dataclass(frozen=True)
@@ -49,7 +57,8 @@ def fit(texts: DataFrame, max_rows: int = 4_096) -> LanguageModel:
     """Learn from ``texts(text, lang)``; rows with a null in either, or without a letter, are left out.
 
     Document frequencies use every row. At most about ``max_rows`` distinct texts, chosen by
-    a hash, train the weights in one task; a fifth of them sets the temperature.
+    a hash, train the weights in one task, besides some of each rare language; a fifth of
+    them sets the temperature.
     Without any row the model knows no language and every text is undetermined.
     """
     spark = texts.sparkSession
@@ -78,7 +87,11 @@ def fit(texts: DataFrame, max_rows: int = 4_096) -> LanguageModel:
         return pd.DataFrame({"languages": [languages], "weights": [weights.ravel()], "temperature": [_temperature(data[:held], weights)]})
 
     # Copies share a hash, so each text is taken once: a group of any size adds one row.
-    sample = rows.where(hash_share(F.col("text"), total, max_rows)).distinct().mapInArrow(vectors, "lang string, bins array<int>, tfidf array<float>")
+    rare = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).where(F.col("count") * max_rows < LEAST_ROWS * total).collect()
+    chosen = hash_share(F.col("text"), total, max_rows)
+    for r in rare:
+        chosen |= (F.col("lang") == r["lang"]) & hash_share(F.col("text"), r["count"], LEAST_ROWS)
+    sample = rows.where(chosen).distinct().mapInArrow(vectors, "lang string, bins array<int>, tfidf array<float>")
     # One task for all: the sample is bounded.
     fitted = sample.groupBy().applyInPandas(trained, "languages array<string>, weights array<float>, temperature double").first()
     if fitted is None:
@@ -123,7 +136,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", out: str
         for texts in batches:
             found = []
             for t in texts:
-                if not t or not languages or not _LETTER.search(t):
+                if not t or not languages or not has_letter(t):
                     found.append((UNDETERMINED, 1.0))
                     continue
                 bins, values = _vector(t, idf)

@@ -81,12 +81,19 @@ _NAMED = [
     *((label, short, rf"(?:gnu )?{short}(?: ?v?\d(?: \d)*)?") for label, short in ABBREVIATED.items()),
 ]
 
+# Names that are ordinary words, or things without a license. Only a word for license, a
+# version after a license's verb, or that verb itself makes a license of them.
+ORDINARY = {"apache", "artistic", "boost", "isc", "openssl", "php", "postgresql", "python", "ruby", "sleepycat", "vim", "w3c", "zlib"}
+# "Python license plates" and the like are no licenses.
+_LICENSE = r" licen[sc]e(?! (?:plates?|keys?|fees?|numbers?|servers?|tests?|exams?|holders?) )"
+
 # How a text states a license, strongest first; {} stands for a name.
 STATEMENTS = [
-    r"(?:licensed|released|distributed|published|available|provided) under (?:the )?(?:terms of )?(?:the )?{}(?: licen[sc]e)?(?: (?:version |v)?\d(?: \d)*)?",
-    r"(?:subject to|governed by|covered by) (?:the )?(?:terms of )?(?:the )?{}(?: licen[sc]e)?",
+    rf"licensed under (?:the )?(?:terms of )?(?:the )?{{}}(?:{_LICENSE})?(?: (?:version |v)?\d(?: \d)*)?",
+    rf"(?:released|distributed|published|available|provided) under (?:the )?(?:terms of )?(?:the )?{{}}(?:{_LICENSE})?(?: (?:version |v)?\d(?: \d)*)?",
+    rf"(?:subject to|governed by|covered by) (?:the )?(?:terms of )?(?:the )?{{}}(?:{_LICENSE})?",
     r"spdx licen[sc]e identifier {}(?: \d)*",
-    r"{} licen[sc]e(?: (?:version |v)?\d(?: \d)*)?",
+    rf"{{}}{_LICENSE}(?: (?:version |v)?\d(?: \d)*)?",
     r"licen[sc]e {}(?: \d)*",
 ]
 
@@ -122,9 +129,16 @@ class Rule:
     pattern: str
 
 
+def _stated(place: int, statement: str, name: str) -> str:
+    """A statement's pattern for one name; between a weaker verb and an ordinary word, the license must be named as such."""
+    if place in (1, 2) and name in ORDINARY:
+        statement = statement.replace(f"(?:{_LICENSE})?", _LICENSE)
+    return statement.format(name)
+
+
 RULES = [
     *(Rule(label, keyword, text) for label, keyword, text in TEXTS),
-    *(Rule(label, keyword, statement.format(name)) for statement in STATEMENTS for label, keyword, name in _NAMED),
+    *(Rule(label, keyword, _stated(place, statement, name)) for place, statement in enumerate(STATEMENTS) for label, keyword, name in _NAMED),
 ]
 
 # Without one of these no rule can match.

@@ -64,3 +64,17 @@ def test_rules_recognise_poor_texts(spark):
     assert all(r.kept != r.poor for r in judged)
     assert quality_rules.learn(found.where("not poor").drop("doc_id")) == []
     assert quality_rules.learn(found.limit(0).drop("doc_id")) == []
+
+
+def test_only_letters_make_a_language():
+    assert [language.has_letter(t) for t in ["5²", "½ ①", "42_", "日", "x5", "é"]] == [False, False, False, True, True, True]
+
+
+def test_rare_languages_are_learned(spark):
+    """One made-up language with 40 of 6,000 rows, while about 300 rows are drawn for training."""
+    common = [(f"{prose(i, 12)}", "en") for i in range(6000)]
+    rare = [(prose(i, 12, "zuk vrij ploeg kxal qem wijf boxt hoeq"), "xx") for i in range(40)]
+    model = language.fit(spark.createDataFrame(common + rare, "text string, lang string"), max_rows=300)
+    assert model.languages == ["en", "xx"]
+    found = language.identify(frame(spark, [prose(99, 12), prose(99, 12, "zuk vrij ploeg kxal qem wijf boxt hoeq")]), model).orderBy("doc_id").collect()
+    assert [r.language.lang for r in found] == ["en", "xx"]

@@ -47,6 +47,10 @@ PAGES = {
     f"<div class='sidebar-left'><article><p>{LONG}</p></article><div class='related'><article>{OTHER[:90]}</article></div></div>": LONG,
     f"<form><div id='nav-layout'><p>{LONG}</p><p>{OTHER}</p></div></form>": f"{LONG}\n\n{OTHER}",
     f"<main><div class='menu-open'><p>{LONG}</p></div></main>": LONG,
+    f"<article><p>{LONG}</p><h2 id='related-work'>Related</h2><h2 id='search'>Search</h2><h3 id='comments-in-python'>Comments</h3><h2 id='social-history'>History</h2>"
+    f"<div class='share-price'>Up</div><section id='cookies'><h2>Cookies</h2><p>{OTHER}</p></section><div class='ad'>Buy</div><div class='share-buttons'>Share</div>"
+    f"<div id='comments'>Nice</div><div class='cookie-banner'>Yes</div><form>f</form></article>": f"{LONG}\n\nRelated\n\nSearch\n\nComments\n\nHistory\n\nUp\n\nCookies\n\n{OTHER}",
+    f"<div><h1 id='menu'>Menus</h1><p id='notice'>{LONG}</p><p>{OTHER}</p></div>": f"Menus\n\n{LONG}\n\n{OTHER}",
     f"<article><p>One line.</p></article><div class='cookie-notice'>{OTHER}</div>": "One line.",
     "<article><p>One.</article>": "One.",
     "": "",

@@ -151,3 +151,17 @@ def test_every_match_holds_its_keyword():
         for text in texts:
             assert rule.keyword in text, (rule, text)
             assert license_scan._ANY.search(text.encode()), (rule, text)
+
+
+#: Made-up sentences that name no license, though they hold words of rules.
+NO_LICENSE = [
+    "The album was released under Boost last year.", "Classes are provided under Python 3 and later.", "The cliff is covered by Ruby falls.", "A python license plate hung on the wall.",
+    "Talks are held under the MIT dome.", "The region is covered by Apache helicopters.", "The driver lost her license in Boston.", "Published under PHP in the yearbook.", "Your license key is printed below.",
+]
+
+
+def test_sentences_without_a_license_give_none(spark):
+    found = license_scan.scan(frame(spark, NO_LICENSE)).collect()
+    assert [(r.text, [x.label for x in r.licenses.licenses]) for r in found if r.licenses.licenses] == []
+    named = ["Released under the Boost license.", "Licensed under Python 2.0.", "Covered by the Ruby licence", "Distributed under MIT."]
+    assert [[x.label for x in r.licenses.licenses] for r in license_scan.scan(frame(spark, named)).orderBy("doc_id").collect()] == [["boost"], ["psf"], ["ruby"], ["mit"]]
