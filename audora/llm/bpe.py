@@ -30,8 +30,8 @@ ENCODED = "ids array<int>, text string"
 #: Characters of a text that is encoded in one piece, and of the pieces of a longer one.
 PIECE = 65_536
 
-#: Words kept with their tokens by each task.
-KEPT_WORDS = 250_000
+#: Bytes of words that each task keeps with their tokens, about.
+KEPT_BYTES = 48 * 1024 * 1024
 
 #: ``(start, end, id)`` of tokens in order.
 Spans = list[tuple[int, int, int]]
@@ -79,11 +79,13 @@ class Codec:
         self._spelling = {c: spell(chr(c))[0][0] for c in range(0x80, LATIN_END)}
         self._texts: dict[str, str] = {}
         self._ids = _Tokens(self._learn)
+        self._held = 0
         self._model = self.tokenizer.model
 
     def _learn(self, word: str) -> bytes:
         tokens = self._model.tokenize(word if word.isascii() else word.translate(self._spelling))
         self._texts[word] = " ".join([t.value for t in tokens])
+        self._held += 300 + 4 * len(word) + 4 * len(tokens)
         return array("i", [t.id for t in tokens]).tobytes()
 
     def decode(self, ids: Iterable[int]) -> str:
@@ -102,9 +104,10 @@ class Codec:
         if _BEYOND_LATIN(text) or not unicodedata.is_normalized("NFC", text) or any(s in text for s in self.special):
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
             return np.array(ids, np.int32), self.decode(ids)
-        if len(self._ids) > KEPT_WORDS:
+        if self._held > KEPT_BYTES:
             self._ids.clear()
             self._texts.clear()
+            self._held = 0
         words = self._words(text.lower())
         ids = np.frombuffer(b"".join(map(self._ids.__getitem__, words)), np.int32)
         return ids, " ".join(map(self._texts.__getitem__, words)) if self.tokenizer.decoder is None else self.decode(ids.tolist())
@@ -180,17 +183,30 @@ def encode(docs: DataFrame, tokenizer: str | None = None, text: str = "text", ou
         codec = Codec(definition.value)
         for batch in batches:
             for key, t in zip(batch["key"], batch["text"], strict=True):
-                rows = [(key, a, t[a:b], unsplit) for a, b, unsplit in codec.cuts(t, piece)]
-                yield pd.DataFrame(rows, columns=["key", "first", "part", "unsplit"])
+                found = codec.cuts(t, piece)
+                follows = [unsplit for _, _, unsplit in found[1:]] + [False]
+                rows = [(key, a, t[a:b], before, before or after) for (a, b, before), after in zip(found, follows, strict=True)]
+                yield pd.DataFrame(rows, columns=["key", "first", "part", "unsplit", "placed"])
+
+    @F.pandas_udf("ids array<int>, starts array<int>, ends array<int>")
+    def tokens(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        codec = Codec(definition.value)
+        for parts, placed in batches:
+            # Only pieces to be joined inside text need their tokens' places.
+            rows = [tuple(zip(*[(i, a, b) for a, b, i in codec.spans(t)], strict=True)) or ([], [], []) if p else (codec.encode(t)[0], None, None) for t, p in zip(parts, placed, strict=True)]
+            yield pd.DataFrame(rows, columns=["ids", "starts", "ends"])
 
     def joined(pieces: pd.DataFrame) -> pd.DataFrame:
         codec, ids, run = Codec(definition.value), [], []
         for row in pieces.sort_values("first").itertuples():
-            if not row.unsplit and run:
+            if run and not row.unsplit:
                 ids += _tree(codec, run)
                 run = []
-            run.append((row.part, row.ids))
-        ids += _tree(codec, run)
+            if row.placed:
+                run.append((row.part, list(zip(row.starts.tolist(), row.ends.tolist(), row.ids.tolist(), strict=True))))
+            else:
+                ids += row.ids.tolist()
+        ids += _tree(codec, run) if run else []
         return pd.DataFrame({"key": [pieces["key"].iloc[0]], "ids": [ids], "decoded": [codec.decode(ids)]})
 
     out_of_place = docs.drop(out)
@@ -198,21 +214,19 @@ def encode(docs: DataFrame, tokenizer: str | None = None, text: str = "text", ou
     short = out_of_place.where(~is_long).withColumn(out, whole(F.col(text)))
     key = F.sha2(F.col(text), 256)
     texts = out_of_place.where(is_long).select(key.alias("key"), F.col(text).alias("text"))
-    pieces = texts.groupBy("key").agg(F.first("text").alias("text")).mapInPandas(cut, "key string, first long, part string, unsplit boolean")
-    encoded = pieces.repartition("key", "first").withColumn("ids", whole(F.col("part"))["ids"])
+    pieces = texts.groupBy("key").agg(F.first("text").alias("text")).mapInPandas(cut, "key string, first long, part string, unsplit boolean, placed boolean")
+    encoded = pieces.repartition("key", "first").withColumn("tokens", tokens("part", "placed")).select("key", "first", "part", "unsplit", "tokens.*")
     encoded = encoded.groupBy("key").applyInPandas(joined, "key string, ids array<int>, decoded string")
     encoded = encoded.select(F.col("key").alias("__text_key"), F.struct("ids", F.col("decoded").alias("text")).alias(out))
     long = out_of_place.where(is_long).withColumn("__text_key", key).join(encoded, "__text_key").drop("__text_key")
     return short.unionByName(long)
 
 
-def _tree(codec: Codec, run: list[tuple[str, np.ndarray]]) -> list[int]:
+def _tree(codec: Codec, run: list[tuple[str, Spans]]) -> list[int]:
     """Tokens of consecutive pieces without white space at their joins, joined two by two."""
-    if len(run) == 1:
-        return run[0][1].tolist()
     text, level, first = "".join(part for part, _ in run), [], 0
-    for part, _ in run:
-        level.append((first, first + len(part), codec.spans(part, first)))
+    for part, spans in run:
+        level.append((first, first + len(part), [(first + a, first + b, i) for a, b, i in spans]))
         first += len(part)
     while len(level) > 1:
         pairs = [(low, high, codec.join(text, a, b, low, cut, high)) for (low, cut, a), (_, high, b) in zip(level[::2], level[1::2], strict=False)]

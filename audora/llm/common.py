@@ -13,7 +13,7 @@ from audora.session import checkpoint_root
 BROADCAST_ROWS = 1_000_000
 
 #: Arrow batches of texts stay below this many bytes, whatever the texts' lengths.
-BATCH_BYTES = 16 * 1024 * 1024
+BATCH_BYTES = 4 * 1024 * 1024
 
 
 def bound_batches(spark: SparkSession) -> None:

@@ -57,7 +57,7 @@ def test_unsplit_text_joins_exactly(tokenizer):
         for start, end, unsplit in codec.cuts(text, size):
             if run and not unsplit:
                 ids, run = ids + bpe._tree(codec, run), []
-            run.append((text[start:end], codec.encode(text[start:end])[0]))
+            run.append((text[start:end], codec.spans(text[start:end])))
         assert ids + bpe._tree(codec, run) == tokenizer.encode(text, add_special_tokens=False).ids
 
 
