@@ -215,7 +215,7 @@ def encode(docs: DataFrame, tokenizer: str | None = None, text: str = "text", ou
     key = F.sha2(F.col(text), 256)
     texts = out_of_place.where(is_long).select(key.alias("key"), F.col(text).alias("text"))
     pieces = texts.groupBy("key").agg(F.first("text").alias("text")).mapInPandas(cut, "key string, first long, part string, unsplit boolean, placed boolean")
-    encoded = pieces.repartition("key", "first").withColumn("tokens", tokens("part", "placed")).select("key", "first", "part", "unsplit", "tokens.*")
+    encoded = pieces.repartition("key", "first").withColumn("tokens", tokens("part", "placed")).select("key", "first", "part", "unsplit", "placed", "tokens.*")
     encoded = encoded.groupBy("key").applyInPandas(joined, "key string, ids array<int>, decoded string")
     encoded = encoded.select(F.col("key").alias("__text_key"), F.struct("ids", F.col("decoded").alias("text")).alias(out))
     long = out_of_place.where(is_long).withColumn("__text_key", key).join(encoded, "__text_key").drop("__text_key")
