@@ -8,7 +8,8 @@ holds a large part of all rows still spreads over many tasks.
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -146,14 +147,14 @@ def related_interests(scores: DataFrame, rows: DataFrame) -> DataFrame:
     return found.select("scope", "store_id", "interest_a", "interest_b", "a_users", "b_users", "both_users", lift.alias("lift"))
 
 
-def lookalikes(people: DataFrame, interest: str | None, vocabulary: int = 500) -> DataFrame:
+def lookalikes(people: DataFrame, interest: str | None, features: int = 1 << 18) -> DataFrame:
     """How much each match row's other interests resemble those of rows with a high score for ``interest``.
 
     ``people`` holds ``record_id`` and ``scores``, an array of ``interest, score``.
     Rows whose own score is unknown are candidates; a fifth of the others is held
-    out and the rest trains a logistic regression on the score and the presence of
-    the ``vocabulary`` most frequent other interests. Without both high and lower
-    scores to learn from, every likeness is 0.5.
+    out and the rest trains a logistic regression on the presence and the whole score of
+    every other interest, hashed to ``features`` sparse features. Without both high and
+    lower scores to learn from, every likeness is 0.5.
     """
     score_of = lambda label: F.array_max(F.filter("scores", lambda s: s["interest"] == label)["score"])
     high = score_of(F.lit(interest).cast("string")) >= HIGH_SCORE
@@ -163,13 +164,9 @@ def lookalikes(people: DataFrame, interest: str | None, vocabulary: int = 500) -
     seen = train.agg(F.bool_or("high"), F.bool_and("high")).first()
     if not seen[0] or seen[1]:
         return rows.select("record_id", "role", "high", F.lit(0.5).alias("likeness"))
-    named = train.select(F.explode(F.array_distinct(F.col("scores")["interest"])).alias("label")).filter(F.col("label") != interest)
-    top = named.groupBy("label").count().orderBy(F.desc("count"), "label").limit(vocabulary).collect()
-    labels = F.array(*[F.lit(r.label) for r in top]).cast("array<string>")
-    known = F.transform(labels, score_of)
-    features = F.concat(
-        F.transform(known, lambda s: F.coalesce(s, F.lit(0.0))), F.transform(known, lambda s: s.isNotNull().cast("double")), F.array(F.lit(0.0))
-    )
-    rows = rows.withColumn("features", array_to_vector(features)).withColumn("label", F.col("high").cast("double"))
+    others = F.filter("scores", lambda s: s["interest"] != interest)
+    words = F.concat(F.transform(others, lambda s: s["interest"]), F.transform(others, lambda s: F.concat_ws("=", s["interest"], F.floor(s["score"]).cast("string"))))
+    rows = HashingTF(numFeatures=features, binary=True, inputCol="words", outputCol="features").transform(rows.withColumn("words", words))
+    rows = rows.withColumn("label", F.col("high").cast("double"))
     model = LogisticRegression(regParam=0.001, maxIter=50).fit(rows.filter("role = 'train'").select("features", "label"))
     return model.transform(rows).select("record_id", "role", "high", vector_to_array("probability")[1].alias("likeness"))
