@@ -31,7 +31,7 @@ ENCODED = "ids array<int>, text string"
 PIECE = 65_536
 
 #: Bytes of words that each task keeps with their tokens, about.
-KEPT_BYTES = 48 * 1024 * 1024
+KEPT_BYTES = 16 * 1024 * 1024
 
 #: ``(start, end, id)`` of tokens in order.
 Spans = list[tuple[int, int, int]]
@@ -70,7 +70,8 @@ class Codec:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        split, spelling = json.loads(definition)["pre_tokenizer"]["pretokenizers"]
+        # The part's own state; the whole definition would take much memory to parse again.
+        split, spelling = json.loads(self.tokenizer.pre_tokenizer.__getstate__())["pretokenizers"]
         pattern = split["pattern"]["Regex"]
         for kind in "LN":
             pattern = pattern.replace(rf"\p{{{kind}}}", "".join(c for c in map(chr, range(LATIN_END)) if unicodedata.category(c)[0] == kind))
@@ -84,7 +85,8 @@ class Codec:
 
     def _learn(self, word: str) -> bytes:
         tokens = self._model.tokenize(word if word.isascii() else word.translate(self._spelling))
-        self._texts[word] = " ".join([t.value for t in tokens])
+        text = " ".join([t.value for t in tokens])
+        self._texts[word] = word if text == word else text
         self._held += 300 + 4 * len(word) + 4 * len(tokens)
         return array("i", [t.id for t in tokens]).tobytes()
 

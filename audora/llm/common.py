@@ -16,8 +16,13 @@ BROADCAST_ROWS = 1_000_000
 BATCH_BYTES = 4 * 1024 * 1024
 
 
+#: Rows of a batch at most.
+BATCH_ROWS = 1_000
+
+
 def bound_batches(spark: SparkSession) -> None:
-    """Limit Arrow batches by bytes, so that a run of very long texts can't fill a worker."""
+    """Limit Arrow batches by bytes and rows, so that a run of very long texts can't fill a worker."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
