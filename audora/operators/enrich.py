@@ -42,6 +42,16 @@ def pending_emails(roster: DataFrame, profiles: DataFrame, start: int | None = N
     return first.join(stored, "email", "left_anti")
 
 
+def answered_emails(roster: DataFrame, profiles: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Email of each roster row that has no profile yet but a successful answer, repeats included.
+
+    It keeps nothing from row to row, so the roster may be a stream.
+    """
+    email = roster.select(T.email_for_enrichment(F.col("customer_email")).alias("email")).filter(F.col("email") != "")
+    answered = lookups.filter(F.col("http_status") == HTTP_OK).select("email")
+    return email.join(profiles.select("email"), "email", "left_anti").join(answered, "email", "left_semi")
+
+
 def latest_answers(lookups: DataFrame) -> DataFrame:
     """Per email, the answer of its latest successful lookup.
 

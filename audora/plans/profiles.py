@@ -10,7 +10,7 @@ from audora.operators import payload as PL
 from audora.operators import profiles as PR
 from audora.operators.drift import field_shares
 from audora.operators.scopes import scoped_agg
-from audora.plans.catalogue import payload_paths, profile_b
+from audora.plans.catalogue import payload_paths, profile_b, profiles_by_store
 from audora.session import materialize
 from audora.sources import inputs
 
@@ -116,11 +116,14 @@ def store_slug(spark: SparkSession, base: str) -> DataFrame:
 
 
 def filter_segment(spark: SparkSession, base: str, field: str = "state", value: str = "CA") -> DataFrame:
-    """Vendor A profiles of one segment, such as one state or one store."""
+    """Vendor A profiles of one segment, such as one state or one store, from the stored profiles."""
     if field not in ("state", "store_id"):
         raise ValueError("field must be 'state' or 'store_id'")
-    prof = PR.profile_a(inputs.matches(spark, base, "A"))
-    return prof.filter(F.col(field) == F.lit(value)).select("record_id", "email", "store_id", "state")
+    if field == "store_id":
+        segment = profiles_by_store(spark, base, value)
+    else:
+        segment = profiles_by_store(spark, base).filter(F.col("state") == value)
+    return segment.select("record_id", "email", "store_id", "state")
 
 
 def scan_profile_documents(spark: SparkSession, base: str) -> DataFrame:

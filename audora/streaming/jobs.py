@@ -9,7 +9,8 @@ in a checkpoint folder, so it can be stopped and restarted at any point:
   rows are always counted; each micro-batch rewrites its own output folder;
 * enrichment and tagging use ``foreachBatch`` writing a folder named by the
   batch id, so a batch replayed after a restart overwrites its own output
-  instead of appending twice.
+  instead of appending twice. Enrichment keeps the emails it has stored in state;
+  tagging goes on from its last snapshot.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from audora.operators import interests as I
 from audora.operators import profiles as PR
 from audora.operators import tagging as G
 from audora.operators.scopes import SCOPE_COLS
-from audora.session import path_exists
+from audora.sources.buckets import read_buckets, write_buckets
 from audora.sources.tables import LOOKUP_SCHEMA, MATCH_SCHEMA, PROFILE_SCHEMA, ROSTER_TEXT_SCHEMA
 
 ROSTER_SCHEMA = T.StructType([T.StructField("row_no", T.LongType()), *ROSTER_TEXT_SCHEMA.fields])
@@ -153,24 +154,20 @@ def start_enrichment(
 ) -> StreamingQuery:
     """Enrich roster rows as they arrive; each new profile is stored exactly once.
 
-    A batch stores its pending emails that are in neither the base profile
-    table nor the output of earlier batches. Its rows go to the folder of its
-    batch id, so a replay after a restart rewrites the same rows.
+    Spark's state holds the emails enriched so far, so no batch reads what earlier
+    ones wrote. An email enters it with its first successful answer only: one whose
+    lookups failed is tried again when the roster names it again. A batch's rows go
+    to the folder of its batch id, so a replay after a restart rewrites the same rows.
     """
-    base_profiles = spark.read.schema(PROFILE_SCHEMA).parquet(profiles_path).select("email")
+    profiles = spark.read.schema(PROFILE_SCHEMA).parquet(profiles_path)
     lookups = spark.read.schema(LOOKUP_SCHEMA).parquet(lookups_path)
 
-    def enrich_batch(batch: DataFrame, batch_id: int) -> None:
-        stored = base_profiles
-        if path_exists(spark, output_dir):
-            earlier = spark.read.parquet(output_dir).filter(F.col("batch") < batch_id).select("email")
-            stored = stored.unionByName(earlier)
-        pending = E.pending_emails(batch, stored.select("email"))
-        new = E.new_profiles(pending, lookups, F.current_timestamp())
-        new.write.mode("overwrite").parquet(f"{output_dir}/batch={batch_id}")
+    def store(batch: DataFrame, batch_id: int) -> None:
+        E.new_profiles(batch, lookups, F.current_timestamp()).write.mode("overwrite").parquet(f"{output_dir}/batch={batch_id}")
 
     roster = read_roster_stream(spark, roster_dir, max_files_per_trigger)
-    writer = roster.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(enrich_batch)
+    new = E.answered_emails(roster, profiles, lookups).dropDuplicates(["email"])
+    writer = new.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(store)
     return _trigger(writer, available_now, interval).start()
 
 
@@ -193,14 +190,21 @@ def start_tagging(
     state. Roster rows arrive in order: a later non-blank value replaces an earlier
     one, and every snapshot equals one run over all rows seen so far. A batch that
     is repeated after a restart reads the same snapshot again.
+
+    Snapshots lie in buckets by email, so only the first batch shuffles the profiles.
     """
     cleaned = G.clean_roster(read_roster_stream(spark, roster_dir, max_files_per_trigger))
 
     def snapshot(batch: DataFrame, batch_id: int) -> None:
-        before = f"{snapshots_dir}/batch={batch_id - 1}" if batch_id else profiles_path
-        profiles = spark.read.schema(PROFILE_SCHEMA).parquet(before)
+        session = batch.sparkSession
+        # A query keeps its first number of shuffle partitions for good, restarts included.
+        buckets = int(session.conf.get("spark.sql.shuffle.partitions"))
+        if batch_id:
+            profiles = read_buckets(session, f"{snapshots_dir}/batch={batch_id - 1}", PROFILE_SCHEMA, "email", buckets)
+        else:
+            profiles = session.read.schema(PROFILE_SCHEMA).parquet(profiles_path)
         out = G.apply_store_info(profiles, G.latest_store_info(batch), F.current_timestamp())
-        out.write.mode("overwrite").parquet(f"{snapshots_dir}/batch={batch_id}")
+        write_buckets(out, f"{snapshots_dir}/batch={batch_id}", "email", buckets)
 
     writer = cleaned.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(snapshot)
     return _trigger(writer, available_now, interval).start()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from audora.plans import catalogue, profiles
 
@@ -51,3 +52,20 @@ def test_monthly_shares_of_fields(spark, folder):
         (prefix + "family.sizes[]", "number", 1): (1, 1, 100.0, None), (prefix + "family.sizes[]", "number", 3): (1, 0, 0.0, 100.0),
     }
     assert got["B", "fullcontact.details.age", "number", 1][1] == 1
+
+
+def test_a_store_is_read_from_its_own_files(spark, tmp_path):
+    stores = ["0012", "12", "a/b=c", "", None, " 12"]
+    rows = [(i, "x@example.com", '{"state": "%s"}' % "CN"[i % 2], s) for i, s in enumerate(stores * 3)]
+    spark.createDataFrame(rows, "record_id long, email string, response_json string, external_store_id string").write.parquet(str(tmp_path / "matches_a.parquet"))
+    folder, everyone = str(tmp_path), {(i, s) for i, _, _, s in rows}
+    assert {(r.record_id, r.store_id) for r in catalogue.profiles_by_store(spark, folder).collect()} == everyone
+    for store in stores[:4]:
+        segment = profiles.filter_segment(spark, folder, "store_id", store)
+        assert {(r.record_id, r.store_id) for r in segment.collect()} == {(i, s) for i, s in everyone if s == store}
+        read = segment.select("store_id", F.input_file_name().alias("file")).groupBy("file").agg(F.count_distinct("store_id")).collect()
+        assert read and all(n == 1 for _, n in read)
+        plan = segment._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [isnotnull(store_folder" in plan and "parse_json" not in plan
+    assert profiles.filter_segment(spark, folder, "state", "C").count() == 9
+    assert profiles.filter_segment(spark, folder, "store_id", "13").count() == 0
