@@ -12,6 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from audora.functions import json as J
 
@@ -26,7 +27,7 @@ def with_parsed(df: DataFrame, vendor: str, payload_col: str = "payload", flat:
     payload that is a JSON string is decoded once more and the result judged.
     Each step is its own projection so the payload is parsed exactly once.
 
-    With ``flat``, ``nesting`` tells how deep ``doc`` is nested, for :func:`with_leaf_nodes`.
+    With ``flat``, ``nesting`` tells how deep ``doc`` is nested at most, for :func:`with_leaf_nodes`.
     With ``spelled``, numbers become strings, so that ``1.50`` doesn't turn into ``1.5``.
     """
     payload = F.col(payload_col)
@@ -66,32 +67,31 @@ def with_attributes(df: DataFrame, payload_col: str = "payload", flat: bool = Fa
     s = with_parsed(df, "A", payload_col, flat, spelled)
     s = s.withColumn("_docv", J.get(F.col("doc"), ["document"]))
     s = s.withColumn("_d", F.coalesce(F.col("_docv"), F.col("doc")))
-    s = s.withColumn("_dm", J.as_object(F.col("_d")))
-    s = s.withColumn("_d_ok", F.coalesce(F.size(F.col("_dm")) > 0, F.lit(False)))
-    s = s.withColumn("_has_attr", F.col("_d_ok") & F.map_contains_key(F.col("_dm"), "attributes"))
-    s = s.withColumn(
-        "_a", F.when(F.col("_has_attr"), F.element_at(F.col("_dm"), F.lit("attributes"))).when(F.col("_d_ok"), F.col("_d"))
-    )
-    s = s.withColumn("_am", J.as_object(F.col("_a")))
+    s = s.withColumn("_attr", J.get(F.col("_d"), ["attributes"]))
+    s = s.withColumn("_a", F.coalesce(F.col("_attr"), F.when(F.size(J.as_object(F.col("_d"))) > 0, F.col("_d"))))
+    s = s.withColumn("_a", F.when(J.is_object(F.col("_a")), F.col("_a")))
     has_doc = F.col("_docv").isNotNull()
     envelope = (
-        F.when(F.col("_am").isNull(), "none")
-        .when(has_doc & F.col("_has_attr"), "document.attributes")
+        F.when(F.col("_a").isNull(), "none")
+        .when(has_doc & F.col("_attr").isNotNull(), "document.attributes")
         .when(has_doc, "document")
-        .when(F.col("_has_attr"), "attributes")
+        .when(F.col("_attr").isNotNull(), "attributes")
         .otherwise("bare")
     )
     s = s.select(
         *[c for c in s.columns if not c.startswith("_") and c != "doc"],
         envelope.alias("envelope"),
-        F.when(F.col("_am").isNotNull(), F.col("_a")).alias("attrs"),
-        F.coalesce(F.size(F.col("_am")), F.lit(0)).cast("bigint").alias("attribute_keys"),
+        F.col("_a").alias("attrs"),
+        F.coalesce(F.size(J.as_object(F.col("_a"))), F.lit(0)).cast("bigint").alias("attribute_keys"),
     )
     return s
 
 
 # --------------------------------------------------------------------------- flatten
 
+_NODES = "array<struct<path: string, jpath: string, node: variant, leaf: boolean>>"
+
+
 def _expand(n: Column, with_jpath: bool, positions: bool) -> Column:
     """Children of one node, or the node itself marked as a leaf.
 
@@ -148,37 +148,64 @@ def with_leaf_nodes(
 
     ``keep_leaf`` (a predicate on the path) drops leaves as soon as they are
     found: a leaf's path never changes, so a leaf that fails it can never be
-    wanted, and later levels no longer carry it. Containers are always kept.
+    wanted. Containers are always kept. Leaves that were found are set aside, so
+    that later levels only go through what is still to be expanded.
     Without ``positions``, all items of an array have the same path, ``path[]``.
     """
     root = F.col(root_col)
-    start = F.array(F.struct(F.lit(prefix).alias("path"), F.lit("$").alias("jpath"), root.alias("node"), F.lit(False).alias("leaf")))
+    first = F.array(F.struct(F.lit(prefix).alias("path"), F.lit("$").alias("jpath"), root.alias("node"), F.lit(False).alias("leaf")))
+    start = F.struct(F.array().cast(_NODES).alias("leaves"), first.cast(_NODES).alias("level"))
+
+    def with_found(acc: Column) -> Column:
+        return F.concat(acc["leaves"], F.filter(acc["level"], lambda n: n["leaf"] & keep_leaf(n["path"]) if keep_leaf else n["leaf"]))
 
-    def grow(nodes: Column, _: Column) -> Column:
-        grown = F.flatten(F.transform(nodes, lambda n: F.when(n["leaf"], F.array(n)).otherwise(_expand(n, with_jpath, positions))))
-        return F.filter(grown, lambda n: ~n["leaf"] | keep_leaf(n["path"])) if keep_leaf else grown
+    def grow(acc: Column, _: Column) -> Column:
+        inner = F.filter(acc["level"], lambda n: ~n["leaf"])
+        below = F.flatten(F.transform(inner, lambda n: _expand(n, with_jpath, positions)))
+        return F.when(F.size(acc["level"]) == 0, acc).otherwise(F.struct(with_found(acc).alias("leaves"), below.alias("level")))
 
-    leaves = F.aggregate(F.sequence(F.lit(0), F.col("nesting")), start, grow)
+    leaves = F.aggregate(F.sequence(F.lit(0), F.col("nesting")), start, grow, with_found)
     return df.withColumn(out_col, F.when(root.isNotNull(), leaves))
 
 
-def flatten_leaves(df: DataFrame, root_col: str, keep: list[str], prefix: str, with_jpath: bool = False) -> DataFrame:
-    """One row per leaf: ``keep`` columns plus ``path``, ``jpath`` and ``value``."""
+def with_leaves(df: DataFrame, root_col: str, prefix: str, with_jpath: bool = False) -> DataFrame:
+    """Add ``leaves``: every leaf under ``root_col`` as ``array<struct<path, jpath, value>>``; NULL without a root.
+
+    ``df`` is parsed with ``flat`` and ``spelled``, so a leaf's value is its text as it is.
+    """
     nodes = with_leaf_nodes(df, root_col, prefix, with_jpath=with_jpath)
-    leaves = nodes.select(*keep, F.explode_outer("_nodes").alias("leaf")).filter(F.col("leaf").isNotNull())
-    return leaves.select(*keep, F.col("leaf.path").alias("path"), F.col("leaf.jpath").alias("jpath"), J.leaf_text(F.col("leaf.node")).alias("value"))
+    texts = F.transform("_nodes", lambda n: F.struct(n["path"].alias("path"), n["jpath"].alias("jpath"), F.try_variant_get(n["node"], "$", "string").alias("value")))
+    return nodes.withColumn("leaves", texts).drop("_nodes")
+
+
+def leaves_of(matches: DataFrame, vendor: str, with_jpath: bool = False) -> DataFrame:
+    """Match rows with their flattened payload in ``leaves`` (see :func:`with_leaves`) instead of the payload.
+
+    Vendor A's leaves are those of the attributes object, with paths prefixed
+    ``data.document.attributes``; vendor B's are those of the whole (decoded) payload
+    object, unprefixed.
+    """
+    if vendor.upper() == "A":
+        rows = with_leaves(with_attributes(matches, flat=True, spelled=True), "attrs", VENDOR_A_PREFIX, with_jpath)
+    else:
+        rows = with_leaves(with_parsed(matches, "B", flat=True, spelled=True), "doc", "", with_jpath)
+    return rows.select(*[c for c in matches.columns if c != "payload"], "leaves")
+
+
+def _one_row_each(rows: DataFrame) -> DataFrame:
+    """One row per leaf: ``record_id, external_store_id, path, jpath, value``."""
+    leaves = rows.select("record_id", "external_store_id", F.explode_outer("leaves").alias("leaf")).filter(F.col("leaf").isNotNull())
+    return leaves.select("record_id", "external_store_id", "leaf.path", "leaf.jpath", "leaf.value")
 
 
 def flatten_vendor_a(matches: DataFrame) -> DataFrame:
     """Vendor A leaves of the attributes object, paths prefixed ``data.document.attributes``."""
-    base = with_attributes(matches.select("record_id", "external_store_id", "payload"), flat=True, spelled=True)
-    return flatten_leaves(base, "attrs", ["record_id", "external_store_id"], VENDOR_A_PREFIX)
+    return _one_row_each(leaves_of(matches, "A"))
 
 
 def flatten_vendor_b(matches: DataFrame, with_jpath: bool = False) -> DataFrame:
     """Vendor B leaves of the whole (decoded) payload object, unprefixed."""
-    base = with_parsed(matches.select("record_id", "external_store_id", "payload"), "B", flat=True, spelled=True)
-    return flatten_leaves(base, "doc", ["record_id", "external_store_id"], "", with_jpath)
+    return _one_row_each(leaves_of(matches, "B", with_jpath))
 
 
 def path_catalogue(matches: DataFrame, vendor: str) -> DataFrame:
@@ -192,13 +219,32 @@ def path_catalogue(matches: DataFrame, vendor: str) -> DataFrame:
         nodes = with_leaf_nodes(with_attributes(rows, flat=True), "attrs", VENDOR_A_PREFIX, with_jpath=True)
     else:
         nodes = with_leaf_nodes(with_parsed(rows, "B", flat=True), "doc", "", with_jpath=True)
-    leaves = nodes.select(F.explode_outer("_nodes").alias("n")).filter(F.col("n").isNotNull())
+    paths = F.transform("_nodes", lambda n: F.struct(n["path"].alias("path"), n["jpath"].alias("jpath")))
+    leaves = nodes.select(F.explode_outer(paths).alias("n")).filter(F.col("n").isNotNull())
     return leaves.groupBy("n.path", "n.jpath").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def widen(flat: DataFrame, keys: list[str], paths: list[str]) -> DataFrame:
-    """One wide row per ``keys`` with one column per path, in the order of ``paths``."""
-    return flat.groupBy(*keys).pivot("path", paths).agg(F.first("value"))
+    """One wide row per ``keys`` with one column per path, in the order of ``paths``.
+
+    ``flat`` holds one row per leaf, or one row per payload with all its ``leaves`` (see
+    :func:`leaves_of`); those are widened where they are, without a shuffle. The work
+    grows with the number of leaves and columns, not with their product.
+    """
+    if "leaves" not in flat.columns:
+        flat = flat.groupBy(*keys).agg(F.collect_list(F.struct("path", "value")).alias("leaves"))
+    # Keys with dots can give several leaves one path. Such rows are sorted, and the first value of each path counts.
+    repeated = F.size(F.array_distinct(F.col("leaves")["path"])) < F.size("leaves")
+    rows = flat.select(*keys, "leaves", repeated.alias("repeated"))
+    with_value = F.filter("leaves", lambda n: n["value"].isNotNull())
+    rows = rows.withColumn("leaves", F.when(F.col("repeated"), F.array_sort(with_value)).otherwise(F.col("leaves")))
+    firsts = F.filter("leaves", lambda n, i: ~n["path"].eqNullSafe(F.get("leaves", i - 1)["path"]))
+    leaves = F.when(F.col("repeated"), firsts).otherwise(F.col("leaves"))
+    columns = T.StructType([T.StructField(p, T.StringType()) for p in paths])
+    # No path may pass for the column in which Spark keeps unreadable records.
+    unused = "_" * (1 + max(map(len, paths), default=0))
+    wide = F.from_json(F.to_json(F.map_from_arrays(leaves["path"], leaves["value"])), columns, {"columnNameOfCorruptRecord": unused})
+    return rows.select(*keys, wide.alias("wide")).select(*keys, "wide.*")
 
 
 def column_names(paths: list[str], taken: list[str]) -> list[str]:

@@ -11,7 +11,6 @@ from audora.operators import profiles as PR
 from audora.operators.drift import field_shares
 from audora.operators.scopes import scoped_agg
 from audora.plans.catalogue import payload_paths, profile_b, profiles_by_store
-from audora.session import materialize
 from audora.sources import inputs
 
 
@@ -58,12 +57,11 @@ def widen_paths(spark: SparkSession, base: str) -> DataFrame:
     name. Of paths that differ only in case, the later ones in order are named
     ``path~2``, ``path~3`` and so on, since Spark's column names ignore case.
     """
-    flat = materialize(flatten_paths(spark, base))
     keys = ["vendor", "record_id", "email", "external_store_id"]
     known = payload_paths(spark, base, "A").unionByName(payload_paths(spark, base, "B")).select("path").distinct()
     paths = [r.path for r in known.orderBy("path").collect() if r.path not in keys[2:]]
-    wide = PL.widen(flat, keys[:2], paths).toDF(*keys[:2], *PL.column_names(paths, keys))
-    return _both_vendors(spark, base).select(*keys).join(wide, keys[:2], "left")
+    a, b = (PL.leaves_of(inputs.matches(spark, base, v), v).withColumn("vendor", F.lit(v)) for v in ("A", "B"))
+    return PL.widen(a.unionByName(b), keys, paths).toDF(*keys, *PL.column_names(paths, keys))
 
 
 def resolve_fields(spark: SparkSession, base: str) -> DataFrame:

@@ -33,3 +33,23 @@ def test_number_text(spark):
     rows = spark.createDataFrame([(n,) for n in numbers], "n string")
     found = rows.select("n", J.leaf_text(F.try_parse_json("n")).alias("text")).collect()
     assert [r.text for r in found] == [r.n for r in found]
+
+
+def test_payloads_are_widened_where_they_are(spark, tmp_path):
+    """Each match row keeps its own values, and none is shuffled or sorted. The payloads are made up."""
+    a = [(1, '{"golf": 7.50, "a.b": null, "a": {"b": "x \\"y\\" \\u00e9\\n"}}'), (1, '{"golf": "seven", "_corrupt_record": true}'), (2, "[1"), (3, None)]
+    b = [(1, '{"a.b": "first", "a": {"b": "second"}, "email": "inner", "Golf": [[], 1e3]}')]
+    for name, rows in (("matches_a", a), ("matches_b", b)):
+        rows = [(i, f"{i}@example.com", p, "s") for i, p in rows]
+        spark.createDataFrame(rows, "record_id long, email string, response_json string, external_store_id string").write.parquet(str(tmp_path / f"{name}.parquet"))
+    wide = profiles.widen_paths(spark, str(tmp_path))
+    plan = wide._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Sort" not in plan
+    found = sorted((r.vendor, r.record_id, r.email, *sorted((c, v) for c, v in r.asDict().items() if c.startswith(("data.", "a.", "Golf")) and v is not None)) for r in wide.collect())
+    p = f"{payload.VENDOR_A_PREFIX}."
+    assert found[:4] == [
+        ("A", 1, "1@example.com", (p + "_corrupt_record", "true"), (p + "golf", "seven")),
+        ("A", 1, "1@example.com", (p + "a.b", 'x "y" é\n'), (p + "golf", "7.50")),
+        ("A", 2, "2@example.com"), ("A", 3, "3@example.com"),
+    ]
+    assert found[4][:3] == ("B", 1, "1@example.com") and found[4][-1][0] == "a.b" and found[4][-1][1] in ("first", "second") and found[4][3] == ("Golf[1]", "1e3")
