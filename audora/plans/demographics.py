@@ -119,8 +119,15 @@ def wealth_brackets(spark: SparkSession, base: str) -> DataFrame:
     return wealth_counts(PR.profile_a(m), has_wealth_bounds(m))
 
 
-def has_wealth_bounds(matches: DataFrame) -> bool:
-    """Whether both wealth bounds occur as leaves anywhere in vendor A's table."""
+def has_wealth_bounds(matches: DataFrame, profile: DataFrame | None = None) -> bool:
+    """Whether both wealth bounds occur as leaves anywhere in vendor A's table.
+
+    A stored ``profile`` of the table that has numbers for both settles it without parsing the payloads.
+    """
+    if profile is not None:
+        known = profile.agg(F.count("wealth_lo").alias("lo"), F.count("wealth_hi").alias("hi")).first()
+        if known["lo"] and known["hi"]:
+            return True
     attrs = PL.with_attributes(matches.select("payload"))
     bounds = [J.get(F.col("attrs"), ["family", "estimated_wealth", i]) for i in (0, 1)]
     row = attrs.agg(*[F.max(F.when(b.isNotNull() & ~J.is_container(b), 1)).alias(f"w{i}") for i, b in enumerate(bounds)]).first()

@@ -3,8 +3,8 @@
 A report is one long table of ``section, scope, store_id, item, rank,
 metric, value, text`` lines, so every section (whatever its own columns) can
 be written, read back and filtered the same way. The shared profile is
-checkpointed once and every section reads it, instead of each section
-parsing the payloads again.
+stored once by column and every section reads the columns it needs, instead of
+each section parsing the payloads again.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from audora.operators import stats as S
 from audora.plans.catalogue import profile_b
 from audora.plans.demographics import has_wealth_bounds, wealth_counts
 from audora.operators.scopes import scope_rows
-from audora.session import checkpoint_root, materialize
+from audora.session import checkpoint_root, materialize, materialize_columns
 from audora.sources import inputs, sinks
 
 REPORT_COLUMNS = ["section", "scope", "store_id", "item", "rank", "metric", "value", "text"]
@@ -56,7 +56,7 @@ def audience_report_a(spark: SparkSession, base: str) -> DataFrame:
     high-value, emerging, mass-market, score histogram) plus the targeting facts.
     """
     m = inputs.matches(spark, base, "A")
-    prof = materialize(PR.profile_a(m, scores=True))
+    prof = materialize_columns(PR.profile_a(m, scores=True))
     counts = materialize(D.headline_counts(prof))
     scores = counts.filter("kind = 'interest'").select("store_id", F.col("value").alias("interest"), "score", "n")
     stats = materialize(I.interest_statistics(scores))
@@ -78,7 +78,7 @@ def audience_report_a(spark: SparkSession, base: str) -> DataFrame:
         _lines(D.money_statistics(prof), "money_stats", c("measure"), {"n": c("n"), "mean": c("mean"), "q1": c("q1"), "median": c("median"), "q3": c("q3")}),
         _lines(S.bracket_counts(prof.select("store_id", "income"), "income", D.INCOME_EDGES, D.INCOME_LABELS),
                "income_brackets", c("bracket"), {"users": c("users")}, c("bracket_no")),
-        _lines(wealth_counts(prof, has_wealth_bounds(m)), "wealth_brackets", c("bracket"), {"users": c("users")}, c("bracket_no"), c("basis")),
+        _lines(wealth_counts(prof, has_wealth_bounds(m, prof)), "wealth_brackets", c("bracket"), {"users": c("users")}, c("bracket_no"), c("basis")),
         _lines(S.equal_width_histogram(D.money_long(prof), "value", 30, group_cols=["measure"]), "money_histogram", c("measure"),
                {"bin_lo": c("bin_lo"), "bin_hi": c("bin_hi"), "users": c("users")}, c("bin")),
         _lines(stats, "interest_stats", c("interest"),
@@ -105,7 +105,7 @@ def audience_report_b(spark: SparkSession, base: str) -> DataFrame:
     Sections: summary, geography, gender, age histogram, names, marital,
     home tenure, income and net-worth bands, and interest signals.
     """
-    prof = materialize(profile_b(spark, base))
+    prof = materialize_columns(profile_b(spark, base))
     signals = materialize(I.mention_counts(I.interest_signals(inputs.matches(spark, base, "B"))))
     c = F.col
     parts = [

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in this package expects: UTC timestamps, adaptive query
@@ -69,6 +71,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialize_columns(df: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but stored by column, for steps that each read a few columns of many."""
+    path = f"{checkpoint_root(df.sparkSession)}/columns/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, through the Hadoop file system of the path."""
     jvm = spark.sparkContext._jvm
